@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetline.config import DEFAULT_CONFIG, FleetConfig
-from fleetline.operators import quality
+from fleetline.operators import monitoring, quality, reports, sketches, trips
 from fleetline.plans.model import FleetModel
 from fleetline.sources.schema_check import source_schema_check as _schema_check
 
@@ -150,3 +150,177 @@ def master_key_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
             "trips": (s.trips, "trip_id"),
         }
     )
+
+
+def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts of every source, intermediate and output table of one run."""
+    from fleetline.plans.model import table_row_counts as _counts
+
+    return _counts(model(spark, source_dir))
+
+
+# -- reports --------------------------------------------------------------------
+
+
+def vehicle_daily_distance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each vehicle travelled each calendar day, ignoring GPS glitches."""
+    return reports.vehicle_daily_distance(model(spark, source_dir).telemetry_with_metrics)
+
+
+def gps_jump_rate_by_vehicle(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each vehicle's clean pings that are GPS jumps, to find faulty trackers."""
+    m = model(spark, source_dir)
+    return reports.gps_jump_rate_by_vehicle(m.telemetry_with_metrics, m.cfg)
+
+
+def speed_histogram_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reported speeds per vehicle type in 10 km/h bins."""
+    m = model(spark, source_dir)
+    return reports.speed_histogram_by_type(m.clean_telemetry, m.dim_vehicle, m.cfg)
+
+
+def vehicle_type_overspeed_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of clean pings above the limit per limited vehicle type."""
+    m = model(spark, source_dir)
+    return reports.vehicle_type_overspeed_rate(m.clean_telemetry, m.dim_vehicle, m.speed_limits, m.cfg)
+
+
+def customer_daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer and day: active vehicles, distance, hours and anomalies."""
+    m = model(spark, source_dir)
+    return reports.customer_daily_summary(m.fact_daily_vehicle_summary, m.dim_vehicle)
+
+
+def customer_overspeed_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Overspeeding records per thousand km driven, per customer."""
+    m = model(spark, source_dir)
+    return reports.customer_overspeed_rate(m.fact_daily_vehicle_summary, m.anomalies, m.dim_vehicle)
+
+
+def driver_anomaly_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per driver: anomaly counts by type and severity."""
+    return reports.driver_anomaly_scorecard(model(spark, source_dir).anomalies)
+
+
+def anomaly_hour_weekday_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Anomaly counts by type, weekday and hour, for a heat map."""
+    return reports.anomaly_hour_weekday_matrix(model(spark, source_dir).anomalies)
+
+
+def anomaly_severity_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily anomaly counts by type and severity with vehicles and duration."""
+    return reports.anomaly_severity_daily(model(spark, source_dir).anomalies)
+
+
+def top_overspeeding_vehicles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten vehicles with the most overspeeding records on each day."""
+    return reports.top_overspeeding_vehicles(model(spark, source_dir).anomalies)
+
+
+def idle_hotspots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Map cells where vehicles idle excessively."""
+    return reports.idle_hotspots(model(spark, source_dir).excessive_idling_events)
+
+
+def fleet_utilization_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fleet-wide daily totals and idle share."""
+    return reports.fleet_utilization_daily(model(spark, source_dir).fact_daily_vehicle_summary)
+
+
+def vehicle_weekly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per vehicle and ISO week: days, distance, hours, trips and anomalies."""
+    m = model(spark, source_dir)
+    return reports.vehicle_weekly_summary(m.telemetry_with_metrics, m.anomalies)
+
+
+def vehicle_cumulative_distance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running odometer per vehicle over its days with telemetry."""
+    return reports.vehicle_cumulative_distance(model(spark, source_dir).fact_daily_vehicle_summary)
+
+
+def vehicle_last_known_position(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest clean position and state of every vehicle."""
+    return reports.vehicle_last_known_position(model(spark, source_dir).clean_telemetry)
+
+
+def anomalies_per_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per trip: anomaly counts by type and the time of the first anomaly."""
+    return reports.anomalies_per_trip(model(spark, source_dir).anomalies)
+
+
+# -- trips and drivers ----------------------------------------------------------
+
+
+def trip_schedule_adherence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Start and end delay of each planned trip against its telemetry."""
+    return trips.trip_schedule_adherence(model(spark, source_dir).fact_trip_summary)
+
+
+def planned_trips_without_telemetry(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trip plans for which no clean ping was received."""
+    m = model(spark, source_dir)
+    return trips.planned_trips_without_telemetry(m.clean_trips, m.clean_telemetry)
+
+
+def unplanned_trip_telemetry(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips seen in clean pings that have no usable plan."""
+    m = model(spark, source_dir)
+    return trips.unplanned_trip_telemetry(m.trip_stats, m.clean_trips)
+
+
+def trip_detour_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Driven distance against straight-line distance per trip."""
+    m = model(spark, source_dir)
+    return trips.trip_detour_ratio(m.telemetry_with_metrics, m.cfg)
+
+
+def driver_trip_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per driver: trips, distance and idle time over the trips they started."""
+    return trips.driver_trip_totals(model(spark, source_dir).trip_stats)
+
+
+def driver_daily_hours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per driver and day: engine-on hours and distance."""
+    return trips.driver_daily_hours(model(spark, source_dir).telemetry_with_metrics)
+
+
+# -- monitoring and sketches ----------------------------------------------------
+
+
+def device_health_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per reporting vehicle id: raw tracker fault counts before cleaning."""
+    return monitoring.device_health_report(model(spark, source_dir).sources.telemetry)
+
+
+def late_arriving_pings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per event day: how many raw pings landed late."""
+    m = model(spark, source_dir)
+    return monitoring.late_arriving_pings(m.sources.telemetry, m.cfg.late_after_secs)
+
+
+def ingestion_lag_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate ingestion-lag quantiles per event day."""
+    return monitoring.ingestion_lag_quantiles(model(spark, source_dir).sources.telemetry)
+
+
+def orphan_vehicle_pings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unregistered vehicle ids reporting pings, with volumes and time range."""
+    m = model(spark, source_dir)
+    return monitoring.orphan_vehicle_pings(m.sources.telemetry, m.sources.vehicles, m.cfg)
+
+
+def driver_vehicle_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Driver and vehicle pairs in clean pings that the driver master does not pair."""
+    m = model(spark, source_dir)
+    return monitoring.driver_vehicle_mismatch(m.clean_telemetry, m.sources.drivers, m.cfg)
+
+
+def approx_speed_percentiles_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate moving-speed percentiles per vehicle type."""
+    m = model(spark, source_dir)
+    return sketches.approx_speed_percentiles_by_type(m.clean_telemetry, m.dim_vehicle, m.cfg)
+
+
+def approx_active_vehicles_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct active vehicles and drivers per day."""
+    return sketches.approx_active_vehicles_daily(model(spark, source_dir).clean_telemetry)

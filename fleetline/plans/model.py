@@ -200,3 +200,44 @@ class FleetModel:
         for df in self._persisted:
             df.unpersist()
         self._persisted.clear()
+
+
+ROW_COUNT_TABLES = (
+    ("telemetry_events", lambda m: m.sources.telemetry),
+    ("vehicles", lambda m: m.sources.vehicles),
+    ("drivers", lambda m: m.sources.drivers),
+    ("customers", lambda m: m.sources.customers),
+    ("trips", lambda m: m.sources.trips),
+    ("clean_telemetry", lambda m: m.clean_telemetry),
+    ("dim_vehicle", lambda m: m.dim_vehicle),
+    ("dim_driver", lambda m: m.dim_driver),
+    ("dim_customer", lambda m: m.dim_customer),
+    ("clean_trips", lambda m: m.clean_trips),
+    ("dim_date", lambda m: m.dim_date),
+    ("telemetry_with_metrics", lambda m: m.telemetry_with_metrics),
+    ("overspeeding_events", lambda m: m.overspeeding_events),
+    ("gps_jump_events", lambda m: m.gps_jump_events),
+    ("excessive_idling_events", lambda m: m.excessive_idling_events),
+    ("fact_anomaly_events", lambda m: m.anomalies),
+    ("fact_trip_summary", lambda m: m.fact_trip_summary),
+    ("fact_daily_vehicle_summary", lambda m: m.fact_daily_vehicle_summary),
+    ("gps_jump_rows", lambda m: m.gps_jump_events),
+)
+
+
+def table_row_counts(m: FleetModel) -> DataFrame:
+    """Row counts of every source, intermediate and output table of one run.
+
+    The numbered anomaly fact has exactly the rows of the stacked detectors,
+    so it is counted before numbering.  Each count is a one-row aggregate;
+    shared inputs are read once when the model is persisted.
+    """
+    from pyspark.sql import functions as F
+
+    out = None
+    for name, get in ROW_COUNT_TABLES:
+        row = get(m).agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(
+            F.lit(name).alias("table_name"), "row_count"
+        )
+        out = row if out is None else out.unionByName(row)
+    return out
