@@ -116,12 +116,17 @@ def idle_episodes_detail(
         "longitude",
         SLICE,
     )
-    idle = previous_values(idle, "vehicle_id", order, ["event_timestamp"], prefix="_pi_")
+    # Clean pings always carry a vehicle id, so plain equi-joins suffice.
+    idle = previous_values(
+        idle, "vehicle_id", order, ["event_timestamp"], prefix="_pi_", key_may_be_null=False
+    )
     starts = F.col("_pi_event_timestamp").isNull() | (
         elapsed_seconds(F.col("_pi_event_timestamp"), F.col("event_timestamp"))
         > cfg.idle_gap_secs
     )
-    idle = running_sum(idle, "vehicle_id", order, starts.cast("long"), "episode_num")
+    idle = running_sum(
+        idle, "vehicle_id", order, starts.cast("long"), "episode_num", key_may_be_null=False
+    )
     first = F.min(
         F.struct(
             "event_timestamp", "event_id", "driver_id", "trip_id", "latitude", "longitude"
@@ -149,7 +154,11 @@ def idle_episodes_detail(
 
 def idle_episodes(metrics_sliced: DataFrame, cfg: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """All idle episodes before the duration filter, flagged when excessive."""
-    ep = idle_episodes_detail(metrics_sliced, cfg)
+    return idle_episodes_from_detail(idle_episodes_detail(metrics_sliced, cfg), cfg)
+
+
+def idle_episodes_from_detail(ep: DataFrame, cfg: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The public idle-episode columns of :func:`idle_episodes_detail` output."""
     return ep.select(
         "vehicle_id",
         "episode_num",
@@ -169,9 +178,14 @@ def excessive_idling_events(
     Records are numbered 1..N by vehicle_id (byte order) then start_time; the
     event id is ``IDLE_`` and the number padded to 7 digits, growing beyond.
     """
-    ep = idle_episodes_detail(metrics_sliced, cfg).where(
-        F.col("duration_secs") > cfg.excessive_idle_secs
-    )
+    return excessive_idling_from_detail(spark, idle_episodes_detail(metrics_sliced, cfg), cfg)
+
+
+def excessive_idling_from_detail(
+    spark: SparkSession, detail: DataFrame, cfg: FleetConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Excessive-idling records from :func:`idle_episodes_detail` output."""
+    ep = detail.where(F.col("duration_secs") > cfg.excessive_idle_secs)
     numbered = number_rows(
         ep,
         [F.col("vehicle_id").asc(), F.col("start_time").asc()],

@@ -27,6 +27,7 @@ def with_metrics_sliced(clean: DataFrame, cfg: FleetConfig = DEFAULT_CONFIG) ->
         order=PING_ORDER,
         values=["latitude", "longitude", "event_timestamp"],
         prefix="_p_",
+        key_may_be_null=False,  # clean pings always carry a vehicle id
     )
     raw_dist = F.when(
         F.col("prev_lat").isNotNull(),

@@ -23,12 +23,29 @@ def add_time_slice(df: DataFrame, ts_col: str, width_secs: int) -> DataFrame:
     return df.withColumn(SLICE, floor_div(epoch_seconds(ts_col), width_secs))
 
 
+def _join_on_key_and_slice(
+    rows: DataFrame, per_slice: DataFrame, key: str, key_may_be_null: bool
+) -> DataFrame:
+    """Left join a per-slice table (keyed ``_ck``, ``_cs``) back onto the rows.
+
+    With ``key_may_be_null`` the key comparison is null-safe, so rows with a
+    null key keep their carry.  Without it the join keys are exactly the
+    window's partitioning columns, and the rows are not shuffled again.
+    """
+    if key_may_be_null:
+        cond = rows[key].eqNullSafe(per_slice["_ck"]) & (rows[SLICE] == per_slice["_cs"])
+        return rows.join(per_slice, cond, "left").drop("_ck", "_cs")
+    renamed = per_slice.withColumnRenamed("_ck", key).withColumnRenamed("_cs", SLICE)
+    return rows.join(renamed, [key, SLICE], "left")
+
+
 def previous_values(
     df: DataFrame,
     key: str,
     order: list[str],
     values: list[str],
     prefix: str = "prev_",
+    key_may_be_null: bool = True,
 ) -> DataFrame:
     """Add ``prefix + v`` holding ``v`` of the previous row of the same key.
 
@@ -48,9 +65,10 @@ def previous_values(
     fields += [F.col(v).alias("_v_" + v) for v in values]
     last = df.groupBy(key, SLICE).agg(F.max(F.struct(*fields)).alias("_last"))
     per_key = Window.partitionBy(key).orderBy(SLICE)
-    carry = last.select(key, SLICE, F.lag("_last").over(per_key).alias("_carry"))
-
-    out = out.join(carry, [key, SLICE], "left")
+    carry = last.select(
+        F.col(key).alias("_ck"), F.col(SLICE).alias("_cs"), F.lag("_last").over(per_key).alias("_carry")
+    )
+    out = _join_on_key_and_slice(out, carry, key, key_may_be_null)
     for v in values:
         out = out.withColumn(
             prefix + v,
@@ -67,6 +85,7 @@ def running_sum(
     order: list[str],
     value: Column,
     out_col: str,
+    key_may_be_null: bool = True,
 ) -> DataFrame:
     """Add ``out_col``: the sum of ``value`` over the key's rows up to this one.
 
@@ -87,12 +106,12 @@ def running_sum(
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     offsets = totals.select(
-        key,
-        SLICE,
+        F.col(key).alias("_ck"),
+        F.col(SLICE).alias("_cs"),
         F.coalesce(F.sum("_slice_total").over(before), F.lit(0)).alias("_offset"),
     )
     return (
-        tmp.join(offsets, [key, SLICE], "left")
+        _join_on_key_and_slice(tmp, offsets, key, key_may_be_null)
         .withColumn(out_col, (F.col("_offset") + F.col("_within")).cast("long"))
         .drop("_v", "_within", "_offset")
     )

@@ -11,13 +11,13 @@ from __future__ import annotations
 from datetime import datetime
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetline.config import DEFAULT_CONFIG, FleetConfig
 from fleetline.operators import anomalies as an
 from fleetline.operators import cleaning, dimensions, facts, motion, quality
 from fleetline.operators.sequence import SLICE
+from fleetline.plans.staging import Stager
 from fleetline.sources.tables import FleetSources, load_sources
 
 PUBLISHED_TABLES = (
@@ -41,12 +41,13 @@ class FleetModel:
         sources: FleetSources,
         cfg: FleetConfig = DEFAULT_CONFIG,
         processed_at: str | None = None,
+        stage_shared: bool = True,
     ):
         self.spark = spark
         self.sources = sources
         self.cfg = cfg
         self.processed_at = processed_at or datetime.now().isoformat()
-        self._persisted: list[DataFrame] = []
+        self.stager = Stager(spark, enabled=stage_shared)
 
     @classmethod
     def from_dir(
@@ -61,7 +62,8 @@ class FleetModel:
 
     @cached_property
     def clean_telemetry(self) -> DataFrame:
-        return cleaning.keep_earliest_per_event(self.valid_pings)
+        """Clean pings, computed once per run (see :mod:`fleetline.plans.staging`)."""
+        return self.stager.stage(cleaning.keep_earliest_per_event(self.valid_pings), "clean_telemetry")
 
     @cached_property
     def dim_vehicle(self) -> DataFrame:
@@ -86,7 +88,10 @@ class FleetModel:
     # -- motion -------------------------------------------------------------
     @cached_property
     def metrics_sliced(self) -> DataFrame:
-        return motion.with_metrics_sliced(self.clean_telemetry, self.cfg)
+        """Metrics with their time slice, computed once per run."""
+        return self.stager.stage(
+            motion.with_metrics_sliced(self.clean_telemetry, self.cfg), "telemetry_with_metrics"
+        )
 
     @cached_property
     def telemetry_with_metrics(self) -> DataFrame:
@@ -109,19 +114,27 @@ class FleetModel:
     def gps_jump_events(self) -> DataFrame:
         return an.gps_jump_events(self.telemetry_with_metrics, self.cfg)
 
+    @cached_property
+    def idle_detail(self) -> DataFrame:
+        """Idle episodes with their first ping's attributes, computed once per run."""
+        return self.stager.stage(an.idle_episodes_detail(self.metrics_sliced, self.cfg), "idle_episodes")
+
     @cached_property
     def idle_episodes(self) -> DataFrame:
-        return an.idle_episodes(self.metrics_sliced, self.cfg)
+        return an.idle_episodes_from_detail(self.idle_detail, self.cfg)
 
     @cached_property
     def excessive_idling_events(self) -> DataFrame:
-        return an.excessive_idling_events(self.spark, self.metrics_sliced, self.cfg)
+        return an.excessive_idling_from_detail(self.spark, self.idle_detail, self.cfg)
 
     @cached_property
     def anomalies(self) -> DataFrame:
-        """The three detectors stacked, before numbering."""
-        return an.all_anomalies(
-            self.overspeeding_events, self.gps_jump_events, self.excessive_idling_events
+        """The three detectors stacked, before numbering; computed once per run."""
+        return self.stager.stage(
+            an.all_anomalies(
+                self.overspeeding_events, self.gps_jump_events, self.excessive_idling_events
+            ),
+            "anomalies",
         )
 
     @cached_property
@@ -183,24 +196,9 @@ class FleetModel:
         """The eight published tables, by name."""
         return {name: getattr(self, name) for name in PUBLISHED_TABLES}
 
-    def persist_shared(self, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> "FleetModel":
-        """Pin the tables that many outputs read: clean pings, metrics, anomalies.
-
-        Call :meth:`release` after the outputs are written.
-        """
-        for name in ("clean_telemetry", "metrics_sliced", "anomalies"):
-            df = getattr(self, name).persist(level)
-            self._persisted.append(df)
-        # Derived views must be rebuilt on top of the persisted frames.
-        for name in ("telemetry_with_metrics",):
-            self.__dict__.pop(name, None)
-        return self
-
     def release(self) -> None:
-        for df in self._persisted:
-            df.unpersist()
-        self._persisted.clear()
-
+        """Drop in-memory copies of shared tables once the outputs are written."""
+        self.stager.release()
 
 ROW_COUNT_TABLES = (
     ("telemetry_events", lambda m: m.sources.telemetry),

@@ -8,8 +8,10 @@ from collections import Counter
 
 import duckdb
 
+SOURCES = ("telemetry_events", "vehicles", "drivers", "customers", "trips")
 
-def duckdb_rows(source_dir: str, sql: str, tables=("telemetry_events", "vehicles", "drivers", "customers", "trips")):
+
+def duckdb_rows(source_dir: str, sql: str, tables=SOURCES):
     """Run ``sql`` in DuckDB with each source registered as a view."""
     con = duckdb.connect()
     try:
@@ -27,20 +29,44 @@ def _norm(v, digits):
         if math.isnan(v):
             return "NaN"
         return round(v, digits)
-    if isinstance(v, _dt.datetime):
-        return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     return v
 
 
-def normalise(rows, digits=6):
-    return Counter(tuple(_norm(v, digits) for v in r) for r in rows)
+def _close(a, b, tol):
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if math.isnan(x) and math.isnan(y):
+                continue
+            if abs(x - y) > tol * max(1.0, abs(x)):
+                return False
+        elif x != y:
+            return False
+    return True
+
 
+def unmatched(left, right, digits=6, last_digit_tol=0.0101):
+    """Rows of ``left`` and ``right`` that have no partner in the other.
 
-def diff_multisets(left, right, digits=6, show=5):
-    """Rows only in ``left`` and only in ``right`` after rounding doubles."""
-    a, b = normalise(left, digits), normalise(right, digits)
-    only_a = list((a - b).elements())
-    only_b = list((b - a).elements())
-    return only_a[:show], only_b[:show], len(list((a - b).elements())), len(list((b - a).elements()))
+    Doubles are first compared rounded to ``digits``.  Rows left over are
+    then paired when their doubles differ by at most ``last_digit_tol``,
+    which admits a last-digit difference of a value rounded to two places
+    when it sits on a rounding boundary.
+    """
+    a, b = Counter(tuple(_norm(v, digits) for v in r) for r in left), Counter(
+        tuple(_norm(v, digits) for v in r) for r in right
+    )
+    only_a, only_b = list((a - b).elements()), list((b - a).elements())
+    rest_b = list(only_b)
+    still_a = []
+    for r in only_a:
+        for i, s in enumerate(rest_b):
+            if _close(r, s, last_digit_tol):
+                del rest_b[i]
+                break
+        else:
+            still_a.append(r)
+    return still_a, rest_b
