@@ -324,3 +324,71 @@ def approx_speed_percentiles_by_type(spark: SparkSession, source_dir: str) -> Da
 def approx_active_vehicles_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate distinct active vehicles and drivers per day."""
     return sketches.approx_active_vehicles_daily(model(spark, source_dir).clean_telemetry)
+
+
+# -- publishing -----------------------------------------------------------------
+
+
+def _output_dir(spark: SparkSession, name: str) -> str:
+    from fleetline.plans.publish import default_output_root
+
+    return f"{default_output_root(spark)}/{name}"
+
+
+def warehouse_publish(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the eight output tables to the shared warehouse folder, replacing the last run."""
+    from fleetline.plans.publish import publish_warehouse
+
+    m = model(spark, source_dir)
+    return publish_warehouse(spark, m.published(), _output_dir(spark, "fleet_warehouse"))
+
+
+def bi_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export the eight output tables as CSV with a header, for BI import."""
+    from fleetline.plans.publish import export_csv
+
+    m = model(spark, source_dir)
+    return export_csv(spark, m.published(), _output_dir(spark, "fleet_csv_export"))
+
+
+def fleet_warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full refresh of the fleet star schema: eight tables, CSV export and clean/quarantine tables."""
+    from fleetline.plans.refresh import refresh
+
+    return refresh(
+        spark,
+        source_dir,
+        warehouse_dir=_output_dir(spark, "fleet_refresh"),
+        csv_dir=_output_dir(spark, "fleet_refresh_csv"),
+    )
+
+
+# -- incremental upkeep ---------------------------------------------------------
+
+ARRIVAL_BATCHES = 4
+
+
+def _incremental(spark: SparkSession, source_dir: str, name: str, facts: bool):
+    from fleetline.plans.incremental import IncrementalFleet, arrival_cuts, incremental_root
+
+    s = model(spark, source_dir).sources
+    inc = IncrementalFleet(
+        spark, incremental_root(spark, name), s.vehicles, s.drivers, s.customers, s.trips
+    )
+    inc.run(s.telemetry, arrival_cuts(s.telemetry, ARRIVAL_BATCHES), facts=facts)
+    return inc
+
+
+def clean_telemetry_incremental_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean pings kept current by merging raw pings arrival batch by batch."""
+    return _incremental(spark, source_dir, "clean_merge", facts=False).clean()
+
+
+def daily_summary_incremental_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily vehicle fact kept current by upserting only the vehicle-days a batch changes."""
+    return _incremental(spark, source_dir, "daily_upsert", facts=True).daily()
+
+
+def trip_summary_incremental_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trip fact kept current by rewriting only the trips a batch changes."""
+    return _incremental(spark, source_dir, "trip_upsert", facts=True).trip_fact()

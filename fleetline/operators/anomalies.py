@@ -193,11 +193,7 @@ def excessive_idling_from_detail(
         slices_for(spark, cfg.numbering_slices),
     )
     d = F.col("duration_secs")
-    severity = (
-        F.when(d < cfg.idle_medium_secs, F.lit("LOW"))
-        .when(d < cfg.idle_high_secs, F.lit("MEDIUM"))
-        .otherwise(F.lit("HIGH"))
-    )
+    severity = idle_severity(d, cfg)
     return _record(
         numbered,
         "EXCESSIVE_IDLING",
@@ -209,6 +205,15 @@ def excessive_idling_from_detail(
     )
 
 
+def idle_severity(duration, cfg: FleetConfig = DEFAULT_CONFIG):
+    """LOW below ``idle_medium_secs``, MEDIUM below ``idle_high_secs``, else HIGH."""
+    return (
+        F.when(duration < cfg.idle_medium_secs, F.lit("LOW"))
+        .when(duration < cfg.idle_high_secs, F.lit("MEDIUM"))
+        .otherwise(F.lit("HIGH"))
+    )
+
+
 def all_anomalies(overspeeding: DataFrame, jumps: DataFrame, idling: DataFrame) -> DataFrame:
     """The three detectors stacked; a ping may appear under two types."""
     return (

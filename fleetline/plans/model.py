@@ -42,7 +42,11 @@ class FleetModel:
         cfg: FleetConfig = DEFAULT_CONFIG,
         processed_at: str | None = None,
         stage_shared: bool = True,
+        clean: DataFrame | None = None,
     ):
+        """``clean`` supplies already-clean pings, as incremental jobs do."""
+        if clean is not None:
+            self.__dict__["clean_telemetry"] = clean
         self.spark = spark
         self.sources = sources
         self.cfg = cfg

@@ -20,11 +20,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str | None:
-    """The session's shared checkpoint folder, if it names one."""
-    root = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder the session names, if any.
+
+    The configured ``spark.checkpoint.dir`` is preferred over the context's
+    checkpoint folder, which Spark suffixes with a per-session id, so that
+    published output lands in the same place run after run.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root
-    return spark.conf.get("spark.checkpoint.dir", None) or None
+    return spark.sparkContext.getCheckpointDir() or None
 
 
 class Stager:
