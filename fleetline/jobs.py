@@ -392,3 +392,10 @@ def daily_summary_incremental_upsert(spark: SparkSession, source_dir: str) -> Da
 def trip_summary_incremental_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trip fact kept current by rewriting only the trips a batch changes."""
     return _incremental(spark, source_dir, "trip_upsert", facts=True).trip_fact()
+
+
+def ping_states(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Idle, stopped, running and on-trip flags of each clean ping."""
+    from fleetline.operators.motion import ping_states as _states
+
+    return _states(model(spark, source_dir).clean_telemetry)

@@ -72,3 +72,18 @@ def telemetry_with_metrics(clean: DataFrame, cfg: FleetConfig = DEFAULT_CONFIG)
     whose implied speed is above the jump threshold (NaN included) become 0.
     """
     return with_metrics_sliced(clean, cfg).drop(SLICE)
+
+
+def ping_states(clean: DataFrame) -> DataFrame:
+    """Driving-state flags of each clean ping; ignition text is matched exactly."""
+    from fleetline.functions.states import is_idle, is_running, is_stopped, on_trip
+
+    return clean.select(
+        "event_id",
+        "vehicle_id",
+        "event_timestamp",
+        is_running().alias("is_running"),
+        is_idle().alias("is_idle"),
+        is_stopped().alias("is_stopped"),
+        on_trip().alias("on_trip"),
+    )

@@ -19,6 +19,7 @@ CASES = {
     "clean_trips": (jobs.clean_trips, star.CLEAN_TRIPS_SQL),
     "dim_date": (jobs.dim_date, star.DIM_DATE_SQL),
     "telemetry_with_metrics": (jobs.telemetry_with_metrics, star.TELEMETRY_WITH_METRICS_SQL),
+    "ping_states": (jobs.ping_states, star.PING_STATES_SQL),
     "vehicle_speed_limits": (jobs.vehicle_speed_limits, star.VEHICLE_SPEED_LIMITS_SQL),
     "overspeeding_events": (jobs.overspeeding_events, star.OVERSPEEDING_EVENTS_SQL),
     "gps_jump_events": (jobs.gps_jump_events, star.GPS_JUMP_EVENTS_SQL),
