@@ -131,7 +131,7 @@ def source_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
 def telemetry_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every raw ping the cleaning drops, with all reasons that apply."""
     m = model(spark, source_dir)
-    return quality.telemetry_quarantine(m.sources.telemetry, m.sources.vehicles, m.cfg)
+    return quality.telemetry_quarantine(m.sources.telemetry, m.sources.vehicles, m.cfg, known=m.known_vehicle_ids)
 
 
 def duplicate_event_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -62,15 +62,21 @@ def _record(df: DataFrame, anomaly_type: str, severity, start, end, duration, ev
 
 
 def overspeeding_events(
-    metrics: DataFrame, limits_per_vehicle: DataFrame, cfg: FleetConfig = DEFAULT_CONFIG
+    metrics: DataFrame,
+    limits_per_vehicle: DataFrame,
+    cfg: FleetConfig = DEFAULT_CONFIG,
+    checked: bool = False,
 ) -> DataFrame:
     """One record per ping and limit row of its vehicle with speed above the limit.
 
     Exactly at the limit is legal; above ``high_threshold_kmph`` is HIGH.
     The per-vehicle limit table is master-sized and broadcast after a size
-    check, so pings are never shuffled for this join.
+    check, so pings are never shuffled for this join; ``checked`` says the
+    caller has already made that check.
     """
-    limits = bounded_broadcast(limits_per_vehicle, cfg.broadcast_row_limit)
+    limits = (
+        limits_per_vehicle if checked else bounded_broadcast(limits_per_vehicle, cfg.broadcast_row_limit)
+    )
     hits = metrics.join(limits, "vehicle_id", "inner").where(
         F.col("speed_kmph") > F.col("threshold")
     )

@@ -31,14 +31,16 @@ def registry_ids(vehicles: DataFrame) -> DataFrame:
 
 
 def valid_pings(
-    raw: DataFrame, vehicles: DataFrame, cfg: FleetConfig = DEFAULT_CONFIG
+    raw: DataFrame, vehicles: DataFrame, cfg: FleetConfig = DEFAULT_CONFIG, ids: DataFrame | None = None
 ) -> DataFrame:
     """Raw rows passing every check, before deduplication.
 
     The null and speed checks are pushed into the Parquet scan; registration
     is a semi join on the exact id, so registry repeats never multiply pings.
+    ``ids`` may carry registry ids already prepared for the join.
     """
-    ids = bounded_broadcast(registry_ids(vehicles), cfg.broadcast_row_limit)
+    if ids is None:
+        ids = bounded_broadcast(registry_ids(vehicles), cfg.broadcast_row_limit)
     return raw.where(has_required_fields() & has_valid_speed()).join(
         ids, "vehicle_id", "left_semi"
     )

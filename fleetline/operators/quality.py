@@ -1,7 +1,7 @@
 """Audit counts, the data-quality log and views of the rejected rows.
 
-Counts are one-row aggregates, one pass per source; they are combined with
-scalar subqueries rather than joins.
+Counts are one-row aggregates, one pass per source, combined by stacking and
+folding the rows rather than by joins.
 """
 
 from __future__ import annotations
@@ -15,74 +15,84 @@ from fleetline.operators.joins import bounded_broadcast
 from fleetline.schemas import CLEAN_COLUMNS, RAW_TELEMETRY_SCHEMA
 
 
-def count_rows(df: DataFrame) -> Column:
-    """Scalar subquery: the number of rows of ``df``."""
-    return df.agg(F.count(F.lit(1)).alias("n")).scalar()
+def known_vehicle_ids(vehicles: DataFrame, cfg: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Distinct registry ids flagged ``_known``, broadcast when provably small."""
+    known = registry_ids(vehicles).distinct().withColumn("_known", F.lit(True))
+    return bounded_broadcast(known, cfg.broadcast_row_limit)
 
 
-def with_registry_flag(raw: DataFrame, vehicles: DataFrame, cfg: FleetConfig) -> DataFrame:
+def with_registry_flag(raw: DataFrame, vehicles: DataFrame, cfg: FleetConfig, known=None) -> DataFrame:
     """Raw rows plus ``_known``: the vehicle id is exactly a registry id.
 
     Registry ids are made distinct first so the left join never multiplies.
     """
-    known = registry_ids(vehicles).distinct().withColumn("_known", F.lit(True))
-    return raw.join(bounded_broadcast(known, cfg.broadcast_row_limit), "vehicle_id", "left").withColumn(
+    if known is None:
+        known = known_vehicle_ids(vehicles, cfg)
+    return raw.join(known, "vehicle_id", "left").withColumn(
         "_known", F.coalesce(F.col("_known"), F.lit(False))
     )
 
 
+def _one_row(named: dict[str, DataFrame]) -> DataFrame:
+    """Combine one-row, one-column aggregates into a single row.
+
+    The rows are stacked and folded with ``max`` per name: one tiny shuffle,
+    no join and no scalar subquery job per value.
+    """
+    stacked = None
+    for name, df in named.items():
+        part = df.select(F.lit(name).alias("_name"), F.col(df.columns[0]).cast("long").alias("_value"))
+        stacked = part if stacked is None else stacked.unionByName(part)
+    return stacked.agg(
+        *[F.max(F.when(F.col("_name") == n, F.col("_value"))).alias(n) for n in named]
+    )
+
+
 def telemetry_fault_counts(
-    raw: DataFrame, vehicles: DataFrame, cfg: FleetConfig = DEFAULT_CONFIG
+    raw: DataFrame, vehicles: DataFrame, cfg: FleetConfig = DEFAULT_CONFIG, known=None
 ) -> DataFrame:
-    """One row of raw ping fault counts, each fault counted on its own.
+    """Per-fault counts over raw pings, one aggregate pass.
 
     ``orphan_records`` follows SQL ``NOT IN``: non-null ids absent from the
     registry, and 0 as soon as the registry holds a null id.
     """
-    flagged = with_registry_flag(raw, vehicles, cfg)
-    registry_has_null = vehicles.agg(
-        F.coalesce(F.max(F.col("vehicle_id").isNull()), F.lit(False)).alias("x")
-    ).scalar()
+    flagged = with_registry_flag(raw, vehicles, cfg, known)
     unknown = F.col("vehicle_id").isNotNull() & ~F.col("_known")
     valid = has_required_fields() & has_valid_speed() & F.col("_known")
-    agg = flagged.agg(
+    return flagged.agg(
         F.count(F.lit(1)).alias("raw_records"),
         F.count_if(~has_required_fields()).alias("null_field_records"),
         F.count_if(F.col("speed_kmph") < 0).alias("negative_speed_records"),
         F.count_if(F.col("speed_kmph").isNull()).alias("null_speed_records"),
-        F.count_if(unknown).alias("_unknown"),
+        F.count_if(unknown).alias("unknown_vehicle_records"),
         F.count_if(valid).alias("valid_records"),
     )
-    return agg.select(
-        F.col("raw_records").cast("long"),
-        F.col("null_field_records").cast("long"),
-        F.col("negative_speed_records").cast("long"),
-        F.col("null_speed_records").cast("long"),
-        F.when(registry_has_null, F.lit(0)).otherwise(F.col("_unknown")).cast("long").alias("orphan_records"),
-        F.col("valid_records").cast("long"),
-    )
 
 
 def telemetry_reject_counts(
-    raw: DataFrame, vehicles: DataFrame, clean: DataFrame, cfg: FleetConfig = DEFAULT_CONFIG
+    raw: DataFrame, vehicles: DataFrame, clean: DataFrame, cfg: FleetConfig = DEFAULT_CONFIG, known=None
 ) -> DataFrame:
     """Fault counts with clean rows, removed and residual reported duplicates."""
-    faults = telemetry_fault_counts(raw, vehicles, cfg)
-    out = faults.withColumn("clean_records", count_rows(clean).cast("long"))
-    return out.select(
-        "raw_records",
-        "null_field_records",
-        "negative_speed_records",
-        "null_speed_records",
-        "orphan_records",
-        "valid_records",
-        "clean_records",
+    faults = telemetry_fault_counts(raw, vehicles, cfg, known)
+    parts = {c: faults.select(c) for c in faults.columns}
+    parts["registry_null_ids"] = vehicles.agg(F.count_if(F.col("vehicle_id").isNull()))
+    parts["clean_records"] = clean.agg(F.count(F.lit(1)))
+    row = _one_row(parts)
+    orphan = F.when(F.col("registry_null_ids") > 0, F.lit(0)).otherwise(F.col("unknown_vehicle_records"))
+    return row.select(
+        F.col("raw_records"),
+        F.col("null_field_records"),
+        F.col("negative_speed_records"),
+        F.col("null_speed_records"),
+        orphan.cast("long").alias("orphan_records"),
+        F.col("valid_records"),
+        F.col("clean_records"),
         (F.col("valid_records") - F.col("clean_records")).alias("duplicates_removed"),
         F.greatest(
             F.col("raw_records")
             - F.col("negative_speed_records")
             - F.col("null_field_records")
-            - F.col("orphan_records")
+            - orphan
             - F.col("clean_records"),
             F.lit(0),
         )
@@ -94,16 +104,33 @@ def telemetry_reject_counts(
 MASTERS = ("vehicles", "drivers", "customers", "trips")
 
 
-def master_reject_counts(raw_and_clean: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
-    """Raw, kept and rejected rows per master, in the order of ``MASTERS``."""
+MASTER_REQUIRED = {
+    "vehicles": ("vehicle_id", "vehicle_type"),
+    "drivers": ("driver_id",),
+    "customers": ("customer_id",),
+    "trips": ("trip_id", "vehicle_id"),
+}
+
+
+def _required(cols) -> Column:
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    return cond
+
+
+def master_reject_counts(masters: dict[str, DataFrame]) -> DataFrame:
+    """Raw, kept and rejected rows per master, each master counted in one pass.
+
+    Kept rows are those the dimension (or clean trip) table keeps: every
+    required key field present.
+    """
     base = None
     for name in MASTERS:
-        raw, clean = raw_and_clean[name]
-        row = raw.agg(F.count(F.lit(1)).cast("long").alias("raw_records")).select(
-            F.lit(name).alias("source"),
-            "raw_records",
-            count_rows(clean).cast("long").alias("clean_records"),
-        )
+        row = masters[name].agg(
+            F.count(F.lit(1)).cast("long").alias("raw_records"),
+            F.count_if(_required(MASTER_REQUIRED[name])).cast("long").alias("clean_records"),
+        ).select(F.lit(name).alias("source"), "raw_records", "clean_records")
         base = row if base is None else base.unionByName(row)
     return base.withColumn(
         "rejected_records", F.col("raw_records") - F.col("clean_records")
@@ -119,33 +146,27 @@ SOURCE_FILES = {
 }
 
 
-def data_quality_log(
-    raw_counts: dict[str, Column],
-    rejects: DataFrame,
-    master_counts: DataFrame,
-    processed_at: str,
-) -> DataFrame:
+def data_quality_log(rejects: DataFrame, master_counts: DataFrame, processed_at: str) -> DataFrame:
     """The thirteen audit rows: five extracts, four telemetry checks, four masters.
 
-    ``raw_counts`` maps each source to a scalar count; ``rejects`` is the
-    one-row telemetry reject summary and ``master_counts`` the four-row master
-    summary.  ``processed_at`` is one ISO timestamp text for the whole run.
+    ``rejects`` is the one-row telemetry reject summary and ``master_counts``
+    the four-row master summary; ``processed_at`` is one ISO timestamp text
+    for the whole run.  Everything comes from those two small tables.
     """
-    tel = raw_counts["telemetry_events"]
+    tel_file = SOURCE_FILES["telemetry_events"]
+    master_file = {m: SOURCE_FILES[m] for m in MASTERS}
 
-    def row(source_file, stage, total, rejected, reason):
+    def row(source_file, stage, total, rejected, reason, order):
         return F.struct(
-            F.lit(source_file).alias("source_file"),
+            source_file.alias("source_file"),
             F.lit(stage).alias("stage"),
             total.cast("long").alias("total_records"),
             rejected.cast("long").alias("rejected_records"),
             reason.alias("rejection_reason"),
+            F.lit(order).alias("_o"),
         )
 
-    extract = [
-        row(SOURCE_FILES[s], "EXTRACT", raw_counts[s], F.lit(0), F.lit(""))
-        for s in SOURCE_FILES
-    ]
+    tel_total = F.col("raw_records")
     checks = [
         ("CLEAN - null fields", "null_field_records", "null vehicle/timestamp/GPS"),
         ("CLEAN - negative speed", "negative_speed_records", "negative speed_kmph"),
@@ -154,46 +175,31 @@ def data_quality_log(
     ]
     telemetry_rows = rejects.select(
         F.inline(
-            F.array(*[row(SOURCE_FILES["telemetry_events"], st, tel, F.col(c), F.lit(r)) for st, c, r in checks])
+            F.array(
+                row(F.lit(tel_file), "EXTRACT", tel_total, F.lit(0), F.lit(""), 0),
+                *[
+                    row(F.lit(tel_file), st, tel_total, F.col(c), F.lit(r), 10 + i)
+                    for i, (st, c, r) in enumerate(checks)
+                ],
+            )
         )
     )
-    head = rejects.select(F.inline(F.array(*extract)))
-    masters = master_counts.select(
-        F.when(F.col("source") == "vehicles", F.lit("vehicles.csv"))
-        .when(F.col("source") == "drivers", F.lit("drivers.csv"))
-        .when(F.col("source") == "customers", F.lit("customers.csv"))
-        .otherwise(F.lit("trips.csv"))
-        .alias("source_file"),
-        F.lit("CLEAN").alias("stage"),
-        F.col("raw_records").alias("total_records"),
-        F.col("rejected_records"),
-        F.when(F.col("rejected_records") > 0, F.lit("null key fields"))
-        .otherwise(F.lit(""))
-        .alias("rejection_reason"),
-        F.when(F.col("source") == "vehicles", 1)
-        .when(F.col("source") == "drivers", 2)
-        .when(F.col("source") == "customers", 3)
-        .otherwise(4)
-        .alias("_o"),
-    )
-    head = head.withColumn(
-        "_o",
-        F.when(F.col("source_file") == "telemetry_events.parquet", -9)
-        .when(F.col("source_file") == "vehicles.csv", -8)
-        .when(F.col("source_file") == "drivers.csv", -7)
-        .when(F.col("source_file") == "customers.csv", -6)
-        .otherwise(-5),
-    )
-    telemetry_rows = telemetry_rows.withColumn(
-        "_o",
-        F.when(F.col("stage") == "CLEAN - null fields", -4)
-        .when(F.col("stage") == "CLEAN - negative speed", -3)
-        .when(F.col("stage") == "CLEAN - orphan vehicles", -2)
-        .otherwise(-1),
+    file_of = F.lit(None).cast("string")
+    order_of = F.lit(None).cast("int")
+    for i, m in enumerate(MASTERS):
+        file_of = F.when(F.col("source") == m, F.lit(master_file[m])).otherwise(file_of)
+        order_of = F.when(F.col("source") == m, F.lit(i)).otherwise(order_of)
+    reason = F.when(F.col("rejected_records") > 0, F.lit("null key fields")).otherwise(F.lit(""))
+    master_rows = master_counts.select(
+        F.inline(
+            F.array(
+                row(file_of, "EXTRACT", F.col("raw_records"), F.lit(0), F.lit(""), 1 + order_of),
+                row(file_of, "CLEAN", F.col("raw_records"), F.col("rejected_records"), reason, 20 + order_of),
+            )
+        )
     )
     return (
-        head.unionByName(telemetry_rows)
-        .unionByName(masters)
+        telemetry_rows.unionByName(master_rows)
         .orderBy("_o")
         .drop("_o")
         .withColumn("processed_at", F.lit(processed_at))
@@ -201,7 +207,7 @@ def data_quality_log(
 
 
 def telemetry_quarantine(
-    raw: DataFrame, vehicles: DataFrame, cfg: FleetConfig = DEFAULT_CONFIG
+    raw: DataFrame, vehicles: DataFrame, cfg: FleetConfig = DEFAULT_CONFIG, known=None
 ) -> DataFrame:
     """Every raw row the cleaning drops, with all reasons that apply.
 
@@ -213,7 +219,9 @@ def telemetry_quarantine(
     single hot key is needed.
     """
     all_cols = RAW_TELEMETRY_SCHEMA.names
-    flagged = with_registry_flag(raw, vehicles, cfg)
+    if known is None:
+        known = known_vehicle_ids(vehicles, cfg)
+    flagged = with_registry_flag(raw, vehicles, cfg, known)
     valid_cond = has_required_fields() & has_valid_speed() & F.col("_known")
     order = ["event_timestamp"] + [c for c in CLEAN_COLUMNS if c != "event_timestamp"] + ["ingested_at"]
     kept = (
@@ -230,7 +238,7 @@ def telemetry_quarantine(
         .agg(F.sum("_w").alias("_n"))
         .where(F.col("_n") > 0)
     )
-    remaining = with_registry_flag(remaining, vehicles, cfg)
+    remaining = with_registry_flag(remaining, vehicles, cfg, known)
     reasons = F.array_compact(
         F.array(
             F.when(~has_required_fields(), F.lit("null_fields")),

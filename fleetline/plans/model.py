@@ -60,9 +60,21 @@ class FleetModel:
         return cls(spark, load_sources(spark, source_dir), cfg, **kw)
 
     # -- cleaning -----------------------------------------------------------
+    @cached_property
+    def registry(self) -> DataFrame:
+        """Registry ids for the semi join, broadcast when provably small (decided once)."""
+        from fleetline.operators.joins import bounded_broadcast
+
+        return bounded_broadcast(cleaning.registry_ids(self.sources.vehicles), self.cfg.broadcast_row_limit)
+
+    @cached_property
+    def known_vehicle_ids(self) -> DataFrame:
+        """Distinct registry ids flagged known, for audit counts (decided once)."""
+        return quality.known_vehicle_ids(self.sources.vehicles, self.cfg)
+
     @cached_property
     def valid_pings(self) -> DataFrame:
-        return cleaning.valid_pings(self.sources.telemetry, self.sources.vehicles, self.cfg)
+        return cleaning.valid_pings(self.sources.telemetry, self.sources.vehicles, self.cfg, ids=self.registry)
 
     @cached_property
     def clean_telemetry(self) -> DataFrame:
@@ -112,7 +124,10 @@ class FleetModel:
 
     @cached_property
     def overspeeding_events(self) -> DataFrame:
-        return an.overspeeding_events(self.telemetry_with_metrics, self.vehicle_speed_limits, self.cfg)
+        from fleetline.operators.joins import bounded_broadcast
+
+        limits = bounded_broadcast(self.vehicle_speed_limits, self.cfg.broadcast_row_limit)
+        return an.overspeeding_events(self.telemetry_with_metrics, limits, self.cfg, checked=True)
 
     @cached_property
     def gps_jump_events(self) -> DataFrame:
@@ -166,33 +181,21 @@ class FleetModel:
     @cached_property
     def telemetry_reject_counts(self) -> DataFrame:
         return quality.telemetry_reject_counts(
-            self.sources.telemetry, self.sources.vehicles, self.clean_telemetry, self.cfg
+            self.sources.telemetry, self.sources.vehicles, self.clean_telemetry, self.cfg,
+            known=self.known_vehicle_ids,
         )
 
     @cached_property
     def master_reject_counts(self) -> DataFrame:
         s = self.sources
         return quality.master_reject_counts(
-            {
-                "vehicles": (s.vehicles, self.dim_vehicle),
-                "drivers": (s.drivers, self.dim_driver),
-                "customers": (s.customers, self.dim_customer),
-                "trips": (s.trips, self.clean_trips),
-            }
+            {"vehicles": s.vehicles, "drivers": s.drivers, "customers": s.customers, "trips": s.trips}
         )
 
     @cached_property
     def data_quality_log(self) -> DataFrame:
-        s = self.sources
-        counts = {
-            "telemetry_events": quality.count_rows(s.telemetry),
-            "vehicles": quality.count_rows(s.vehicles),
-            "drivers": quality.count_rows(s.drivers),
-            "customers": quality.count_rows(s.customers),
-            "trips": quality.count_rows(s.trips),
-        }
         return quality.data_quality_log(
-            counts, self.telemetry_reject_counts, self.master_reject_counts, self.processed_at
+            self.telemetry_reject_counts, self.master_reject_counts, self.processed_at
         )
 
     # -- whole run ----------------------------------------------------------

@@ -31,7 +31,7 @@ def refresh(
     summary = publish_warehouse(spark, tables, warehouse_dir)
     # Clean pings and the rows cleaning dropped, side by side.
     m.clean_telemetry.write.mode("overwrite").parquet(f"{warehouse_dir}/clean_telemetry")
-    telemetry_quarantine(m.sources.telemetry, m.sources.vehicles, cfg).write.mode(
+    telemetry_quarantine(m.sources.telemetry, m.sources.vehicles, cfg, known=m.known_vehicle_ids).write.mode(
         "overwrite"
     ).parquet(f"{warehouse_dir}/telemetry_quarantine")
     if csv_dir:
