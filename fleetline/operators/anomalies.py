@@ -177,18 +177,18 @@ def idle_episodes_from_detail(ep: DataFrame, cfg: FleetConfig = DEFAULT_CONFIG)
 
 
 def excessive_idling_events(
-    spark: SparkSession, metrics_sliced: DataFrame, cfg: FleetConfig = DEFAULT_CONFIG
+    spark: SparkSession, metrics_sliced: DataFrame, cfg: FleetConfig = DEFAULT_CONFIG, materialize=None
 ) -> DataFrame:
     """One record per idle episode longer than ``excessive_idle_secs``.
 
     Records are numbered 1..N by vehicle_id (byte order) then start_time; the
     event id is ``IDLE_`` and the number padded to 7 digits, growing beyond.
     """
-    return excessive_idling_from_detail(spark, idle_episodes_detail(metrics_sliced, cfg), cfg)
+    return excessive_idling_from_detail(spark, idle_episodes_detail(metrics_sliced, cfg), cfg, materialize)
 
 
 def excessive_idling_from_detail(
-    spark: SparkSession, detail: DataFrame, cfg: FleetConfig = DEFAULT_CONFIG
+    spark: SparkSession, detail: DataFrame, cfg: FleetConfig = DEFAULT_CONFIG, materialize=None
 ) -> DataFrame:
     """Excessive-idling records from :func:`idle_episodes_detail` output."""
     ep = detail.where(F.col("duration_secs") > cfg.excessive_idle_secs)
@@ -197,6 +197,7 @@ def excessive_idling_from_detail(
         [F.col("vehicle_id").asc(), F.col("start_time").asc()],
         "_n",
         slices_for(spark, cfg.numbering_slices),
+        materialize,
     )
     d = F.col("duration_secs")
     severity = idle_severity(d, cfg)
@@ -245,7 +246,7 @@ ANOMALY_ORDER = [
 
 
 def fact_anomaly_events(
-    spark: SparkSession, anomalies: DataFrame, cfg: FleetConfig = DEFAULT_CONFIG
+    spark: SparkSession, anomalies: DataFrame, cfg: FleetConfig = DEFAULT_CONFIG, materialize=None
 ) -> DataFrame:
     """Anomalies numbered 1..N by start time, type, vehicle and event id.
 
@@ -257,6 +258,7 @@ def fact_anomaly_events(
         [F.col(c).asc_nulls_first() for c in ANOMALY_ORDER],
         "anomaly_id",
         slices_for(spark, cfg.numbering_slices),
+        materialize,
     )
     st = F.col("start_time")
     return numbered.select(

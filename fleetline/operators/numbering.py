@@ -12,6 +12,9 @@ order: ties on the whole sort key may take their numbers in any order.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,8 +26,16 @@ def number_rows(
     order: list[Column],
     out_col: str,
     slices: int,
+    materialize: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Add ``out_col`` (long) numbering the rows 1..N by ``order``."""
+    """Add ``out_col`` (long) numbering the rows 1..N by ``order``.
+
+    The sliced, position-tagged rows are materialised once (by
+    ``materialize``, else persisted) before the per-slice counts are taken,
+    so the counts and the numbered rows come from the same range
+    partitioning: range bounds are sampled, and two separate evaluations of
+    a shuffled input could otherwise cut different slices.
+    """
     ranged = df.repartitionByRange(max(int(slices), 1), *order).sortWithinPartitions(
         *order
     )
@@ -34,6 +45,7 @@ def number_rows(
     ).withColumn(
         "_pos", F.col("_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
     )
+    tagged = materialize(tagged) if materialize else tagged.persist(StorageLevel.MEMORY_AND_DISK)
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(

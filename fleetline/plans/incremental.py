@@ -295,6 +295,8 @@ def number_stored_anomalies(spark: SparkSession, records: DataFrame, cfg: FleetC
     numbered = number_rows(
         idle, [F.col("vehicle_id").asc(), F.col("start_time").asc()], "_n", slices_for(spark, cfg.numbering_slices)
     ).withColumn("event_id", F.format_string("IDLE_%07d", F.col("_n")))
+    # The stacked records are numbered again by start time; each numbering
+    # materialises its own tagged input, so the shuffled union is safe.
     stacked = other.select(ANOMALY_COLUMNS).unionByName(numbered.select(ANOMALY_COLUMNS))
     return fact_anomaly_events(spark, stacked, cfg)
 
@@ -305,19 +307,21 @@ def arrival_cuts(raw: DataFrame, batches: int) -> list:
     Taken from an approximate quantile sketch (one small aggregate); the
     last cut is the exact maximum so the whole table is covered.
     """
+    import datetime as dt
+
+    from fleetline.functions.timeparts import epoch_micros
+
     qs = [i / batches for i in range(1, batches)]
     row = raw.agg(
-        F.percentile_approx(F.col("ingested_at").cast("timestamp").cast("double"), qs, 1000).alias("q")
+        F.percentile_approx(epoch_micros("ingested_at"), qs, 1000).alias("q")
         if qs
         else F.lit(None).alias("q"),
         F.max("ingested_at").alias("hi"),
     ).collect()[0]
     cuts = []
     if row.q:
-        import datetime as dt
-
         for v in row.q:
-            cuts.append(dt.datetime(1970, 1, 1) + dt.timedelta(seconds=v))
+            cuts.append(dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=int(v)))
     if row.hi is not None:
         cuts.append(row.hi)
     return sorted(set(cuts))

@@ -144,7 +144,9 @@ class FleetModel:
 
     @cached_property
     def excessive_idling_events(self) -> DataFrame:
-        return an.excessive_idling_from_detail(self.spark, self.idle_detail, self.cfg)
+        return an.excessive_idling_from_detail(
+            self.spark, self.idle_detail, self.cfg, lambda df: self.stager.stage(df, "idle_numbering")
+        )
 
     @cached_property
     def anomalies(self) -> DataFrame:
@@ -158,7 +160,9 @@ class FleetModel:
 
     @cached_property
     def fact_anomaly_events(self) -> DataFrame:
-        return an.fact_anomaly_events(self.spark, self.anomalies, self.cfg)
+        return an.fact_anomaly_events(
+            self.spark, self.anomalies, self.cfg, lambda df: self.stager.stage(df, "anomaly_numbering")
+        )
 
     # -- facts --------------------------------------------------------------
     @cached_property

@@ -43,9 +43,15 @@ class Stager:
         self.persisted: list[DataFrame] = []
 
     def stage(self, df: DataFrame, name: str) -> DataFrame:
-        """``df`` computed once: a written table when possible, else persisted."""
+        """``df`` computed once: a written table when possible, else persisted.
+
+        A disabled stager still persists, since callers rely on the result
+        being computed once.
+        """
         if not self.enabled:
-            return df
+            kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+            self.persisted.append(kept)
+            return kept
         if self.run_dir is None:
             kept = df.persist(StorageLevel.MEMORY_AND_DISK)
             self.persisted.append(kept)
