@@ -111,7 +111,7 @@ class FleetModel:
 
     @cached_property
     def telemetry_with_metrics(self) -> DataFrame:
-        return self.metrics_sliced.drop(SLICE)
+        return self.metrics_sliced.drop(SLICE, "_episode")
 
     # -- anomalies ----------------------------------------------------------
     @cached_property

@@ -62,3 +62,25 @@ def test_number_rows_is_gap_free_and_ordered(spark):
         assert [r.n for r in rows] == list(range(1, len(rows) + 1))
         keys = [(r.t, r.e or "") for r in rows]
         assert keys == sorted(keys)
+
+
+def test_slice_width_does_not_change_metrics_or_episodes(spark, data_root):
+    import os
+    from dataclasses import replace
+
+    from fleetline.config import DEFAULT_CONFIG
+    from fleetline.plans.model import FleetModel
+
+    folder = os.path.join(data_root, "sf0.001")
+
+    def tables(width):
+        m = FleetModel.from_dir(spark, folder, replace(DEFAULT_CONFIG, sequence_bucket_secs=width),
+                                stage_shared=False)
+        metrics = sorted(map(tuple, m.telemetry_with_metrics.collect()), key=repr)
+        episodes = sorted(map(tuple, m.idle_episodes.collect()), key=repr)
+        m.release()
+        return metrics, episodes
+
+    wide = tables(10 ** 9)
+    for width in (60, 300):
+        assert tables(width) == wide, width
