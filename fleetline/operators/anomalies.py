@@ -105,28 +105,8 @@ def idle_episodes_detail(
     ``idle_gap_secs`` whole seconds after the previous idle ping; moving or
     parked pings in between do not end an episode.  Both the previous idle
     ping and the running episode count use the time-sliced sequence helpers,
-    and ``metrics_sliced`` already carries the slice column.  When it also
-    carries ``_episode`` (as :func:`fleetline.operators.motion.with_metrics_sliced`
-    output does), the episodes are simply grouped from it.
+    and ``metrics_sliced`` already carries the slice column.
     """
-    first = F.min(
-        F.struct(
-            "event_timestamp", "event_id", "driver_id", "trip_id", "latitude", "longitude"
-        )
-    )
-    if "_episode" in metrics_sliced.columns:
-        # Episode numbers already assigned in the metrics window pass.
-        episodes = (
-            metrics_sliced.where(F.col("_episode").isNotNull())
-            .groupBy("vehicle_id", F.col("_episode").alias("episode_num"))
-            .agg(
-                F.min("event_timestamp").alias("start_time"),
-                F.max("event_timestamp").alias("end_time"),
-                F.count(F.lit(1)).alias("idle_pings"),
-                first.alias("_first"),
-            )
-        )
-        return _episode_columns(episodes)
     if SLICE not in metrics_sliced.columns:
         metrics_sliced = add_time_slice(
             metrics_sliced, "event_timestamp", cfg.sequence_bucket_secs
@@ -153,16 +133,17 @@ def idle_episodes_detail(
     idle = running_sum(
         idle, "vehicle_id", order, starts.cast("long"), "episode_num", key_may_be_null=False
     )
+    first = F.min(
+        F.struct(
+            "event_timestamp", "event_id", "driver_id", "trip_id", "latitude", "longitude"
+        )
+    )
     episodes = idle.groupBy("vehicle_id", "episode_num").agg(
         F.min("event_timestamp").alias("start_time"),
         F.max("event_timestamp").alias("end_time"),
         F.count(F.lit(1)).alias("idle_pings"),
         first.alias("_first"),
     )
-    return _episode_columns(episodes)
-
-
-def _episode_columns(episodes: DataFrame) -> DataFrame:
     return episodes.select(
         "vehicle_id",
         F.col("episode_num").cast("long").alias("episode_num"),

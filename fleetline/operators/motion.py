@@ -2,106 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetline.config import DEFAULT_CONFIG, FleetConfig
 from fleetline.functions.geo import haversine_km, implied_speed_kmph
-from fleetline.functions.states import is_idle
 from fleetline.functions.timeparts import elapsed_seconds
-from fleetline.operators.sequence import SLICE, add_time_slice
+from fleetline.operators.sequence import SLICE, add_time_slice, previous_values
 from fleetline.schemas import METRIC_COLUMNS
 
 PING_ORDER = ["event_timestamp", "event_id"]
 
 
-EPISODE = "_episode"
-
-
 def with_metrics_sliced(clean: DataFrame, cfg: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Metrics plus the internal ``_slice`` and ``_episode`` columns, in one window pass.
-
-    Per (vehicle_id, time slice), ordered by (event_timestamp, event_id),
-    one window computes the previous ping and, for idle pings (ignition
-    'ON', speed 0), the previous idle ping and the running count of episode
-    starts inside the slice.  A per-slice summary (last ping, first and last
-    idle time, starts inside the slice), ordered per vehicle, carries these
-    across slice boundaries: the first ping of a slice takes the previous
-    slice's last ping, the first idle ping compares with the last idle time
-    before the slice, and each slice's episode numbers start after the
-    starts of all earlier slices.  ``_episode`` is the idle ping's episode
-    number (1, 2, ... per vehicle), null for other pings.
+    """Metrics plus the internal ``_slice`` column.
 
-    The result stays hash-partitioned on (vehicle_id, _slice).
+    The result stays hash-partitioned on (vehicle_id, _slice), so the idle
+    session windows downstream reuse that partitioning without a new shuffle.
     """
     sliced = add_time_slice(clean, "event_timestamp", cfg.sequence_bucket_secs)
-    ts = F.col("event_timestamp")
-    w = Window.partitionBy("vehicle_id", SLICE).orderBy(*PING_ORDER)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    rows = (
-        sliced.withColumn("_idle", is_idle())
-        .withColumn("_lag_lat", F.lag("latitude").over(w))
-        .withColumn("_lag_lon", F.lag("longitude").over(w))
-        .withColumn("_lag_ts", F.lag("event_timestamp").over(w))
-        .withColumn("_rn", F.row_number().over(w))
-        .withColumn("_idle_before", F.last(F.when(F.col("_idle"), ts), ignorenulls=True).over(before))
-    )
-    internal = (
-        F.col("_idle")
-        & F.col("_idle_before").isNotNull()
-        & (elapsed_seconds(F.col("_idle_before"), ts) > cfg.idle_gap_secs)
-    )
-    rows = rows.withColumn("_start_in", internal.cast("long")).withColumn(
-        "_starts_upto", F.sum("_start_in").over(upto)
-    )
-
-    last = F.struct(
-        ts.alias("_o0"),
-        F.col("event_id").alias("_o1"),
-        F.col("latitude").alias("lat"),
-        F.col("longitude").alias("lon"),
-        ts.alias("ts"),
-    )
-    summary = rows.groupBy("vehicle_id", SLICE).agg(
-        F.max(last).alias("_last"),
-        F.min(F.when(F.col("_idle"), ts)).alias("_first_idle"),
-        F.max(F.when(F.col("_idle"), ts)).alias("_last_idle"),
-        F.sum("_start_in").alias("_starts_in"),
-    )
-    per_vehicle = Window.partitionBy("vehicle_id").orderBy(SLICE)
-    earlier = per_vehicle.rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(
-        "vehicle_id",
-        SLICE,
-        "_first_idle",
-        "_starts_in",
-        F.lag("_last").over(per_vehicle).alias("_carry"),
-        F.last("_last_idle", ignorenulls=True).over(earlier).alias("_carry_idle"),
-    )
-    first_starts = F.col("_first_idle").isNotNull() & (
-        F.col("_carry_idle").isNull()
-        | (elapsed_seconds(F.col("_carry_idle"), F.col("_first_idle")) > cfg.idle_gap_secs)
-    )
-    carry = carry.withColumn("_first_start", first_starts.cast("long")).withColumn(
-        "_offset",
-        F.coalesce(F.sum(F.col("_starts_in") + F.col("_first_start")).over(earlier), F.lit(0)),
-    ).drop("_first_idle", "_starts_in", "_carry_idle")
-
-    joined = rows.join(carry, ["vehicle_id", SLICE], "left")
-    first = F.col("_rn") == 1
-    out = (
-        joined.withColumn("prev_lat", F.when(first, F.col("_carry.lat")).otherwise(F.col("_lag_lat")))
-        .withColumn("prev_lon", F.when(first, F.col("_carry.lon")).otherwise(F.col("_lag_lon")))
-        .withColumn("prev_ts", F.when(first, F.col("_carry.ts")).otherwise(F.col("_lag_ts")))
-        .withColumn(
-            EPISODE,
-            F.when(
-                F.col("_idle"),
-                (F.col("_offset") + F.col("_first_start") + F.col("_starts_upto")).cast("long"),
-            ),
-        )
+    lagged = previous_values(
+        sliced,
+        key="vehicle_id",
+        order=PING_ORDER,
+        values=["latitude", "longitude", "event_timestamp"],
+        prefix="_p_",
+        key_may_be_null=False,  # clean pings always carry a vehicle id
     )
     raw_dist = F.when(
         F.col("prev_lat").isNotNull(),
@@ -113,12 +39,18 @@ def with_metrics_sliced(clean: DataFrame, cfg: FleetConfig = DEFAULT_CONFIG) ->
             cfg.earth_radius_km,
         ),
     )
-    out = out.withColumn("raw_dist_km", raw_dist).withColumn(
-        "time_to_prev_secs",
-        F.when(
-            F.col("prev_ts").isNotNull(),
-            elapsed_seconds(F.col("prev_ts"), F.col("event_timestamp")),
-        ).cast("long"),
+    out = (
+        lagged.withColumnRenamed("_p_latitude", "prev_lat")
+        .withColumnRenamed("_p_longitude", "prev_lon")
+        .withColumnRenamed("_p_event_timestamp", "prev_ts")
+        .withColumn("raw_dist_km", raw_dist)
+        .withColumn(
+            "time_to_prev_secs",
+            F.when(
+                F.col("prev_ts").isNotNull(),
+                elapsed_seconds(F.col("prev_ts"), F.col("event_timestamp")),
+            ).cast("long"),
+        )
     )
     out = out.withColumn(
         "calc_speed_kmph",
@@ -129,7 +61,7 @@ def with_metrics_sliced(clean: DataFrame, cfg: FleetConfig = DEFAULT_CONFIG) ->
             F.col("raw_dist_km")
         ),
     )
-    return out.select(*METRIC_COLUMNS, SLICE, EPISODE)
+    return out.select(*METRIC_COLUMNS, SLICE)
 
 
 def telemetry_with_metrics(clean: DataFrame, cfg: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -139,7 +71,7 @@ def telemetry_with_metrics(clean: DataFrame, cfg: FleetConfig = DEFAULT_CONFIG)
     of the same vehicle, even across trips and midnights.  Distances of pings
     whose implied speed is above the jump threshold (NaN included) become 0.
     """
-    return with_metrics_sliced(clean, cfg).drop(SLICE, EPISODE)
+    return with_metrics_sliced(clean, cfg).drop(SLICE)
 
 
 def ping_states(clean: DataFrame) -> DataFrame:
