@@ -1,9 +1,11 @@
 """All tables of one fleet run, built lazily from the five sources.
 
 ``FleetModel`` wires the operators together once, so every query and the
-full refresh share the same lineage.  Nothing runs until an output is
-written or collected; :meth:`FleetModel.persist_shared` pins the clean pings,
-the metrics and the anomaly records for runs that read them many times.
+full refresh share the same lineage.  Outputs stay lazy; the tables that
+many outputs read (clean pings, metrics, idle episodes, stacked anomalies)
+are computed once when first needed and kept by the model's
+:class:`~fleetline.plans.staging.Stager`.  Call :meth:`FleetModel.release`
+after writing the outputs to drop in-memory copies.
 """
 
 from __future__ import annotations
@@ -239,7 +241,7 @@ def table_row_counts(m: FleetModel) -> DataFrame:
 
     The numbered anomaly fact has exactly the rows of the stacked detectors,
     so it is counted before numbering.  Each count is a one-row aggregate;
-    shared inputs are read once when the model is persisted.
+    shared inputs are the staged tables, so each is computed once.
     """
     from pyspark.sql import functions as F
 
