@@ -33,6 +33,13 @@ class FleetConfig:
     # Excessive idling below these durations is LOW, then MEDIUM; else HIGH.
     idle_medium_secs: int = 1800
     idle_high_secs: int = 3600
+    # A gap above this many whole seconds between a driver's engine-on pings
+    # ends a shift session.
+    shift_gap_secs: int = 1800
+    # Percentile reported by the hourly speed profile, with the relative rank
+    # accuracy of its sketch (error about 1 / accuracy of the group's pings).
+    speed_profile_percentile: float = 0.95
+    percentile_accuracy: int = 10000
     # Pings later than this after their event time count as late arrivals.
     late_after_secs: int = 600
 

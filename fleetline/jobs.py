@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetline.config import DEFAULT_CONFIG, FleetConfig
-from fleetline.operators import monitoring, quality, reports, sketches, trips
+from fleetline.operators import monitoring, quality, reports, sessions, sketches, trips
 from fleetline.plans.model import FleetModel
 from fleetline.sources.schema_check import source_schema_check as _schema_check
 
@@ -248,9 +248,32 @@ def anomalies_per_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.anomalies_per_trip(model(spark, source_dir).anomalies)
 
 
+def vehicle_hourly_speed_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per vehicle and hour of day: pings, mean, maximum and 95th percentile speed."""
+    return reports.vehicle_hourly_speed_profile(model(spark, source_dir).clean_telemetry)
+
+
+def customer_weekly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer and ISO week: active vehicles, days, distance, hours, trips, anomalies."""
+    m = model(spark, source_dir)
+    return reports.customer_weekly_summary(
+        reports.vehicle_weekly_summary(m.telemetry_with_metrics, m.anomalies), m.dim_vehicle
+    )
+
+
 # -- trips and drivers ----------------------------------------------------------
 
 
+def trip_stop_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs of stopped pings (ignition OFF, speed 0) inside each vehicle's trips."""
+    return sessions.trip_stop_episodes(model(spark, source_dir).metrics_sliced)
+
+
+def driver_shift_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Engine-on sessions of each driver, split by pauses longer than the shift gap."""
+    return sessions.driver_shift_sessions(model(spark, source_dir).telemetry_with_metrics)
+
+
 def trip_schedule_adherence(spark: SparkSession, source_dir: str) -> DataFrame:
     """Start and end delay of each planned trip against its telemetry."""
     return trips.trip_schedule_adherence(model(spark, source_dir).fact_trip_summary)

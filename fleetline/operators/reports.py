@@ -389,3 +389,67 @@ def anomalies_per_trip(anomalies: DataFrame) -> DataFrame:
             F.count_distinct("vehicle_id").cast("long").alias("vehicles"),
         )
     )
+
+
+def vehicle_hourly_speed_profile(clean: DataFrame, cfg: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per vehicle and hour of day: pings, mean, maximum and high-percentile speed.
+
+    Shows the hours in which a vehicle habitually speeds.  Only pings with a
+    reported speed count.  The percentile comes from a mergeable quantile
+    sketch, so each group is summarised in bounded memory on the map side
+    instead of collecting a busy vehicle's speeds into one task; its rank
+    error is about 1 / ``percentile_accuracy`` of the group's pings.
+    """
+    return (
+        clean.where(F.col("speed_kmph").isNotNull())
+        .groupBy("vehicle_id", F.hour("event_timestamp").alias("hour_of_day"))
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("pings"),
+            F.avg("speed_kmph").alias("_m"),
+            F.max("speed_kmph").alias("max_speed_kmph"),
+            F.percentile_approx(
+                "speed_kmph", cfg.speed_profile_percentile, cfg.percentile_accuracy
+            ).alias("p95_speed_kmph"),
+        )
+        .select(
+            "vehicle_id",
+            "hour_of_day",
+            "pings",
+            round_half_up(F.col("_m"), 3).alias("avg_speed_kmph"),
+            "max_speed_kmph",
+            "p95_speed_kmph",
+        )
+    )
+
+
+def customer_weekly_summary(weekly: DataFrame, dim_vehicle: DataFrame) -> DataFrame:
+    """Per customer and ISO week: the vehicle weekly summary rolled up.
+
+    ``weekly`` is :func:`vehicle_weekly_summary` output; a vehicle listed
+    under several customers counts for each of them.
+    """
+    pairs = customer_vehicles(dim_vehicle)
+    return (
+        weekly.join(pairs, "vehicle_id", "inner")
+        .groupBy("customer_id", "week_start")
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("active_vehicles"),
+            F.sum("days_active").cast("long").alias("vehicle_days"),
+            F.sum("total_distance_km").alias("_d"),
+            F.sum("running_hours").alias("_r"),
+            F.sum("idle_hours").alias("_i"),
+            F.sum("trips").cast("long").alias("trips"),
+            F.sum("anomalies").cast("long").alias("anomalies"),
+        )
+        .select(
+            "customer_id",
+            "week_start",
+            "active_vehicles",
+            "vehicle_days",
+            round_half_up(F.col("_d"), 3).alias("total_distance_km"),
+            round_half_up(F.col("_r"), 3).alias("running_hours"),
+            round_half_up(F.col("_i"), 3).alias("idle_hours"),
+            "trips",
+            "anomalies",
+        )
+    )

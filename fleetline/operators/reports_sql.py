@@ -3,7 +3,7 @@
 Built on the table definitions of :mod:`fleetline.operators.star_schema_sql`.
 """
 
-from fleetline.operators.star_schema_sql import _CLEAN, _FACTS, _METRICS
+from fleetline.operators.star_schema_sql import _CLEAN, _FACTS, _METRICS, DIM_VEHICLE_SQL
 
 
 def _over_facts(body: str) -> str:
@@ -266,3 +266,14 @@ SELECT event_id, COUNT(*) AS valid_rows, COUNT(DISTINCT event_timestamp) AS dist
        COUNT(DISTINCT (vehicle_id, driver_id, trip_id, event_timestamp, latitude, longitude, speed_kmph,
                        heading, gps_accuracy, ignition_status, battery_level)) = 1 AS identical
 FROM valid GROUP BY event_id HAVING COUNT(*) >= 2"""
+
+
+CUSTOMER_WEEKLY_SUMMARY_SQL = """
+SELECT p.customer_id, v.week_start, COUNT(*) AS active_vehicles, CAST(SUM(v.days_active) AS BIGINT) AS vehicle_days,
+       ROUND(SUM(v.total_distance_km), 3) AS total_distance_km, ROUND(SUM(v.running_hours), 3) AS running_hours,
+       ROUND(SUM(v.idle_hours), 3) AS idle_hours, CAST(SUM(v.trips) AS BIGINT) AS trips,
+       CAST(SUM(v.anomalies) AS BIGINT) AS anomalies
+FROM (""" + VEHICLE_WEEKLY_SUMMARY_SQL + """) v
+JOIN (SELECT DISTINCT customer_id, vehicle_id FROM (""" + DIM_VEHICLE_SQL + """) d
+      WHERE customer_id IS NOT NULL) p ON v.vehicle_id = p.vehicle_id
+GROUP BY p.customer_id, v.week_start"""

@@ -8,6 +8,7 @@ import pytest
 
 from fleetline import jobs
 from fleetline.operators import reports_sql as rep
+from fleetline.operators import sessions_sql as ses
 from fleetline.operators import star_schema_sql as star
 from frames import duckdb_rows, unmatched
 
@@ -60,6 +61,9 @@ CASES = {
     "vehicle_weekly_summary": (jobs.vehicle_weekly_summary, rep.VEHICLE_WEEKLY_SUMMARY_SQL),
     "vehicle_cumulative_distance": (jobs.vehicle_cumulative_distance, rep.VEHICLE_CUMULATIVE_DISTANCE_SQL),
     "vehicle_last_known_position": (jobs.vehicle_last_known_position, rep.VEHICLE_LAST_KNOWN_POSITION_SQL),
+    "customer_weekly_summary": (jobs.customer_weekly_summary, rep.CUSTOMER_WEEKLY_SUMMARY_SQL),
+    "trip_stop_episodes": (jobs.trip_stop_episodes, ses.TRIP_STOP_EPISODES_SQL),
+    "driver_shift_sessions": (jobs.driver_shift_sessions, ses.DRIVER_SHIFT_SESSIONS_SQL),
 }
 
 

@@ -155,3 +155,18 @@ def test_warehouse_publish_replaces(spark, sample):
     second = {r.table_name: (r.row_count, r.column_names) for r in jobs.warehouse_publish(spark, sample).collect()}
     assert {k: v[0] for k, v in second.items()} == first
     assert second["dim_date"][1].startswith("date_id,full_date,year")
+
+
+def test_hourly_speed_profile_matches_brute_force(spark, sample):
+    got = {(r.vehicle_id, r.hour_of_day): r for r in jobs.vehicle_hourly_speed_profile(spark, sample).collect()}
+    clean = pd.DataFrame(duckdb_rows(sample, star.CLEAN_TELEMETRY_SQL)[1], columns=CLEAN_COLUMNS)
+    clean = clean[clean.speed_kmph.notna()]
+    clean["hour"] = pd.to_datetime(clean.event_timestamp).dt.hour
+    groups = clean.groupby(["vehicle_id", "hour"])
+    assert set(got) == set(groups.groups)
+    for key, grp in groups:
+        r = got[key]
+        assert r.pings == len(grp)
+        assert r.max_speed_kmph == grp.speed_kmph.max()
+        assert abs(r.avg_speed_kmph - grp.speed_kmph.mean()) <= 0.0005 + 1e-9
+        assert _within_rank(grp.speed_kmph.tolist(), r.p95_speed_kmph, 0.95), (key, r.p95_speed_kmph)
