@@ -7,25 +7,32 @@ from pyspark.sql import functions as F
 
 from fleetline.config import DEFAULT_CONFIG, FleetConfig
 from fleetline.functions.geo import haversine_km, implied_speed_kmph
+from fleetline.functions.states import is_stopped
 from fleetline.functions.timeparts import elapsed_seconds
 from fleetline.operators.sequence import SLICE, add_time_slice, previous_values
 from fleetline.schemas import METRIC_COLUMNS
 
 PING_ORDER = ["event_timestamp", "event_id"]
+# Internal column of the sliced metrics: the previous ping's trip id when that
+# ping was stopped on a trip, else null.  Carried in the same window pass so
+# that stop episodes need no second pass over the pings.
+PREV_STOP_TRIP = "_prev_stop_trip"
 
 
 def with_metrics_sliced(clean: DataFrame, cfg: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Metrics plus the internal ``_slice`` column.
+    """Metrics plus the internal ``_slice`` and ``_prev_stop_trip`` columns.
 
     The result stays hash-partitioned on (vehicle_id, _slice), so the idle
     session windows downstream reuse that partitioning without a new shuffle.
     """
-    sliced = add_time_slice(clean, "event_timestamp", cfg.sequence_bucket_secs)
+    sliced = add_time_slice(clean, "event_timestamp", cfg.sequence_bucket_secs).withColumn(
+        "_stop_trip", F.when(is_stopped() & F.col("trip_id").isNotNull(), F.col("trip_id"))
+    )
     lagged = previous_values(
         sliced,
         key="vehicle_id",
         order=PING_ORDER,
-        values=["latitude", "longitude", "event_timestamp"],
+        values=["latitude", "longitude", "event_timestamp", "_stop_trip"],
         prefix="_p_",
         key_may_be_null=False,  # clean pings always carry a vehicle id
     )
@@ -43,6 +50,7 @@ def with_metrics_sliced(clean: DataFrame, cfg: FleetConfig = DEFAULT_CONFIG) ->
         lagged.withColumnRenamed("_p_latitude", "prev_lat")
         .withColumnRenamed("_p_longitude", "prev_lon")
         .withColumnRenamed("_p_event_timestamp", "prev_ts")
+        .withColumnRenamed("_p__stop_trip", PREV_STOP_TRIP)
         .withColumn("raw_dist_km", raw_dist)
         .withColumn(
             "time_to_prev_secs",
@@ -61,7 +69,7 @@ def with_metrics_sliced(clean: DataFrame, cfg: FleetConfig = DEFAULT_CONFIG) ->
             F.col("raw_dist_km")
         ),
     )
-    return out.select(*METRIC_COLUMNS, SLICE)
+    return out.select(*METRIC_COLUMNS, PREV_STOP_TRIP, SLICE)
 
 
 def telemetry_with_metrics(clean: DataFrame, cfg: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -71,7 +79,7 @@ def telemetry_with_metrics(clean: DataFrame, cfg: FleetConfig = DEFAULT_CONFIG)
     of the same vehicle, even across trips and midnights.  Distances of pings
     whose implied speed is above the jump threshold (NaN included) become 0.
     """
-    return with_metrics_sliced(clean, cfg).drop(SLICE)
+    return with_metrics_sliced(clean, cfg).drop(PREV_STOP_TRIP, SLICE)
 
 
 def ping_states(clean: DataFrame) -> DataFrame:

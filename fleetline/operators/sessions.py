@@ -15,6 +15,7 @@ from fleetline.config import DEFAULT_CONFIG, FleetConfig
 from fleetline.functions.measures import round_half_up, zero_if_null
 from fleetline.functions.states import is_running, is_stopped
 from fleetline.functions.timeparts import elapsed_seconds
+from fleetline.operators.motion import PREV_STOP_TRIP
 from fleetline.operators.sequence import SLICE, add_time_slice, previous_values, running_sum
 
 _PING_ORDER = ["event_timestamp", "event_id"]
@@ -35,29 +36,29 @@ def trip_stop_episodes(metrics_sliced: DataFrame, cfg: FleetConfig = DEFAULT_CON
     pings with the same trip id; any other ping in between, or a change of
     trip, ends it.  Episodes are numbered 1, 2, ... per vehicle in time order.
 
-    The previous-ping lookup and the episode counter run on the
-    (vehicle_id, _slice) partitioning that the metrics already carry, so the
-    whole ping table is not shuffled again; only the trip-stop pings reach the
-    final grouping.
+    The sliced metrics carry the previous ping's stop trip from their own
+    window pass, so only the episode counter runs here: one shuffle of the
+    narrow ping columns on (vehicle_id, _slice), plus per-slice totals that
+    are pre-aggregated on the map side.  Given plain metrics, the previous
+    ping is looked up first.
     """
-    pings = _sliced(metrics_sliced, cfg).select(
-        "vehicle_id",
-        "event_id",
-        "event_timestamp",
-        "trip_id",
-        "driver_id",
-        "latitude",
-        "longitude",
-        SLICE,
-        (is_stopped() & F.col("trip_id").isNotNull()).alias("_in_stop"),
-    )
-    pings = previous_values(
-        pings, "vehicle_id", _PING_ORDER, ["_in_stop", "trip_id"], prefix="_p", key_may_be_null=False
-    )
-    continues = F.coalesce(F.col("_p_in_stop"), F.lit(False)) & F.col("_ptrip_id").eqNullSafe(
-        F.col("trip_id")
-    )
-    starts = F.col("_in_stop") & ~continues
+    stop = (is_stopped() & F.col("trip_id").isNotNull()).alias("_in_stop")
+    cols = [
+        "vehicle_id", "event_id", "event_timestamp", "trip_id", "driver_id", "latitude", "longitude", SLICE
+    ]
+    if PREV_STOP_TRIP in metrics_sliced.columns:
+        # The metrics pass already carried the previous ping's stop trip.
+        pings = metrics_sliced.select(*cols, PREV_STOP_TRIP, stop)
+    else:
+        pings = previous_values(
+            _sliced(metrics_sliced, cfg).select(*cols, stop),
+            "vehicle_id",
+            _PING_ORDER,
+            ["trip_id", "_in_stop"],
+            prefix="_p_",
+            key_may_be_null=False,
+        ).withColumn(PREV_STOP_TRIP, F.when(F.col("_p__in_stop"), F.col("_p_trip_id")))
+    starts = F.col("_in_stop") & ~F.coalesce(F.col(PREV_STOP_TRIP) == F.col("trip_id"), F.lit(False))
     pings = running_sum(
         pings, "vehicle_id", _PING_ORDER, starts.cast("long"), "episode_num", key_may_be_null=False
     )

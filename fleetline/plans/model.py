@@ -113,7 +113,7 @@ class FleetModel:
 
     @cached_property
     def telemetry_with_metrics(self) -> DataFrame:
-        return self.metrics_sliced.drop(SLICE)
+        return self.metrics_sliced.drop(motion.PREV_STOP_TRIP, SLICE)
 
     # -- anomalies ----------------------------------------------------------
     @cached_property
