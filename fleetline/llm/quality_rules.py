@@ -23,6 +23,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from fleetline.llm.lineage import saved
 from fleetline.llm.text_arrays import WHITE_SPACE, chunks, mix, read_words, span_hashes, windows
@@ -86,7 +87,7 @@ def _counts(texts: list[str | None]) -> np.ndarray:
     return np.column_stack([per_text(words.text), chars, symbols, repeated_lines, per_text(words.text[covered])])
 
 
-@F.pandas_udf(", ".join(f"{name} long" for name in COUNTS))
+@F.pandas_udf(StructType([StructField(name, LongType()) for name in COUNTS]))
 def text_counts(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     """Word, symbol and repetition counts of whole texts."""
     for batch in batches:
