@@ -50,7 +50,7 @@ def toxic_clues(labelled: DataFrame) -> pd.DataFrame:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts, toxic, seen = batch["text"].tolist(), batch["toxic"].to_numpy(), []
+            texts, toxic = batch["text"].tolist(), batch["toxic"].to_numpy()
             for part in chunks(texts):
                 words, clues = _clues(texts[part])
                 # Once per document: sort by document and clue.
@@ -59,11 +59,9 @@ def toxic_clues(labelled: DataFrame) -> pd.DataFrame:
                 owner, clue = owner[order], clue[order]
                 new = np.ones(len(clue), bool)
                 new[1:] = (owner[1:] != owner[:-1]) | (clue[1:] != clue[:-1])
-                seen.append(np.column_stack([clue[new], toxic[part][owner[new]]]))
-            both = np.concatenate(seen) if seen else np.empty((0, 2), np.int64)
-            clue, inverse = np.unique(both[:, 0], return_inverse=True)
-            hits = np.bincount(inverse, both[:, 1], minlength=len(clue)).astype(np.int64)
-            yield pd.DataFrame({"clue": clue, "toxic": hits, "n": np.bincount(inverse, minlength=len(clue))})
+                kinds, inverse = np.unique(clue[new], return_inverse=True)
+                hits = np.bincount(inverse, toxic[part][owner[new]], minlength=len(kinds)).astype(np.int64)
+                yield pd.DataFrame({"clue": kinds, "toxic": hits, "n": np.bincount(inverse, minlength=len(kinds))})
 
     counts = (
         labelled.select("text", F.col("toxic").cast("long").alias("toxic"))
