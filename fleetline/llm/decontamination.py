@@ -102,6 +102,7 @@ def _find_runs(texts: DataFrame, items: DataFrame, length: int) -> DataFrame:
         texts.join(bounded_broadcast(places, 200_000), F.col("key") == F.col("_key"))
         .dropDuplicates(["key"])
         .select("key", words(F.col("text")).alias("words"), "positions")
+        .where(F.size("words") >= length)
     )
     # Every run that could hold a shared n-gram.
     around = F.transform(

@@ -52,7 +52,7 @@ def permute(values: np.ndarray, size: int, seed: int, backwards: bool = False) -
 
 
 def number_rows(rows: DataFrame, by: list[str]) -> tuple[DataFrame, int]:
-    """``rows`` with a gapless ``row`` from 0 and the number of rows.
+    """``rows`` with a gapless ``_row`` from 0 and the number of rows.
 
     The order is that of a hash of the columns ``by``, then of the columns.
     Hash ranges are counted first and numbered in parallel.  Rows that agree on
@@ -70,9 +70,9 @@ def number_rows(rows: DataFrame, by: list[str]) -> tuple[DataFrame, int]:
     within = F.row_number().over(Window.partitionBy("_range").orderBy("_place", *by))
     numbered = (
         rows.withColumns({"_place": place, "_range": part})
-        .withColumn("row", within)
+        .withColumn("_row", within)
         .join(F.broadcast(offsets), "_range")
-        .withColumn("row", F.col("row") + F.col("_offset") - 1)
+        .withColumn("_row", F.col("_row") + F.col("_offset") - 1)
         .drop("_range", "_place", "_offset")
     )
     return numbered, total
@@ -83,10 +83,10 @@ def assign_shards(rows: DataFrame, by: list[str], shards: int, seed: int = 29) -
 
     ``by`` names the columns that identify a row.  Rows that agree on all of
     them are interchangeable and get different slots.  Nulls sort first.
-    Existing columns named shard, slot or row are replaced.  An empty table
+    Existing columns named shard or slot are replaced.  An empty table
     stays empty.
     """
-    numbered, total = number_rows(rows.drop("shard", "slot", "row"), by)
+    numbered, total = number_rows(rows.drop("shard", "slot"), by)
 
     @F.pandas_udf("long")
     def place(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -94,7 +94,7 @@ def assign_shards(rows: DataFrame, by: list[str], shards: int, seed: int = 29) -
             yield pd.Series(permute(batch.to_numpy(), total, seed))
 
     return (
-        numbered.withColumn("row", place("row"))
-        .withColumns({"shard": (F.col("row") % shards).cast("int"), "slot": F.floor(F.col("row") / shards)})
-        .drop("row")
+        numbered.withColumn("_row", place("_row"))
+        .withColumns({"shard": (F.col("_row") % shards).cast("int"), "slot": F.floor(F.col("_row") / shards)})
+        .drop("_row")
     )

@@ -74,4 +74,5 @@ def count_by_line(docs: DataFrame, identity: str, text: str = "text", vocabulary
             yield pd.Series([count(text) for text in batch], dtype=object)
 
     counted = docs.select(identity, per_line(text).alias("counts"))
-    return counted.select(identity, F.posexplode("counts").alias("line", "n_tokens"))
+    # The outer form keeps Spark from encoding twice to skip empty texts.
+    return counted.select(identity, F.posexplode_outer("counts").alias("line", "n_tokens")).where("line IS NOT NULL")
