@@ -4,19 +4,19 @@ Raw pings arrive in batches (contiguous ranges of ``ingested_at``).  Each
 batch is merged into a stored clean table, and only the results it can
 change are recomputed:
 
-* the clean table is partitioned by a hash bucket of ``event_id``; a batch
-  rewrites only the buckets holding its event ids, and a replaced row keeps
-  its bucket, so a bucket never empties;
+* every table is split into buckets by a hash of its key, and a batch writes
+  the buckets it changes as a new version, beside the old ones;
 * every fact row of a vehicle depends only on that vehicle's clean pings
   (plus the masters), so the daily fact and the anomaly records are
-  recomputed for the vehicles the batch touched and upserted by vehicle
-  bucket; trip rows are recomputed for every trip those vehicles' pings
-  carry;
-* each rewrite goes through a staged copy and a dynamic partition
-  overwrite, so a table is never read and overwritten by the same job;
-* a batch is committed by appending its id and cut to a log written by
-  Spark; a rerun skips committed batches, and replaying one is harmless
-  because every step is an idempotent recompute.
+  recomputed for the vehicles the batch touched; trip rows are recomputed for
+  every trip those vehicles' pings carry;
+* one commit record per batch names the live version of every bucket of all
+  tables.  Buckets that have lost their last row are left out of it.  Until
+  that record is written the batch has changed nothing, so a stop at any step
+  is mended by running the batch again, and a committed batch is skipped.
+
+Versions that no commit names any more stay on disk until their folder is
+removed; readers that started before a commit keep working.
 
 The results after each batch equal the batch queries over all rows that
 have arrived so far.
@@ -54,9 +54,35 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("batch_id", T.LongType()),
         T.StructField("cut_from", T.TimestampNTZType()),
         T.StructField("cut_to", T.TimestampNTZType()),
+        # "table/bucket" to the version folder that holds its rows.
+        T.StructField("live", T.MapType(T.StringType(), T.StringType())),
     ]
 )
 
+Live = dict[str, str]
+
+#: Key column and columns of the stored tables.
+TABLES = {
+    "clean": ("event_id", TELEMETRY_SCHEMA),
+    "daily": (
+        "vehicle_id",
+        "date_id int, vehicle_id string, total_distance_km double, running_hours double, idle_hours double,"
+        " avg_speed double, max_speed double, trip_count long, anomaly_count long",
+    ),
+    "anomalies": (
+        "vehicle_id",
+        "event_id string, vehicle_id string, driver_id string, trip_id string, anomaly_type string, severity string,"
+        " start_time timestamp_ntz, end_time timestamp_ntz, duration_secs long, lat double, long double",
+    ),
+    "trips": (
+        "trip_id",
+        "trip_id string, vehicle_id string, driver_id string, origin_city string, destination_city string,"
+        " status string, planned_start timestamp_ntz, planned_end timestamp_ntz, actual_start timestamp_ntz,"
+        " actual_end timestamp_ntz, actual_distance_km double, avg_speed double, max_speed double,"
+        " idle_time_mins double, stoppage_count long",
+    ),
+}
+
 
 def _bucket(col: str, n: int):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(n)).cast("int")
@@ -83,183 +109,144 @@ class IncrementalFleet:
         self.buckets = buckets
 
     # -- storage ------------------------------------------------------------
-    def _path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def _read(self, name: str, columns: list[str], schema: T.StructType | None = None) -> DataFrame:
-        try:
-            return self.spark.read.parquet(self._path(name))
-        except AnalysisException:
-            empty_schema = schema or T.StructType([])
-            return self.spark.createDataFrame([], empty_schema)
-
-    def _replace_buckets(self, name: str, rows: DataFrame) -> None:
-        """Overwrite the buckets present in ``rows`` through a staged copy."""
-        staged = f"{self._path('_staging')}/{name}-{uuid.uuid4().hex}"
-        rows.write.mode("errorifexists").parquet(staged)
-        (
-            self.spark.read.parquet(staged)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self._path(name))
-        )
+    def _read(self, name: str, live: Live, buckets: set[int] | None = None) -> DataFrame:
+        """Live rows of a table, or of some of its buckets; an empty table if there are none."""
+        schema = TABLES[name][1]
+        paths = [
+            f"{self.root}/{name}/{version}/{BUCKET}={place.split('/')[1]}"
+            for place, version in sorted(live.items())
+            if place.startswith(f"{name}/") and (buckets is None or int(place.split("/")[1]) in buckets)
+        ]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def _buckets_of(self, keys: DataFrame, column: str) -> set[int]:
+        """The buckets that ``keys`` fall into, at most as many as a table has."""
+        return {row[0] for row in keys.select(_bucket(column, self.buckets)).distinct().collect()}
+
+    def _write(self, name: str, rows: DataFrame, live: Live, buckets: set[int]) -> Live:
+        """Write ``buckets`` of a table as a new version and return what is live with it."""
+        version = uuid.uuid4().hex
+        path, key = f"{self.root}/{name}/{version}", TABLES[name][0]
+        rows.withColumn(BUCKET, _bucket(key, self.buckets)).write.partitionBy(BUCKET).parquet(path)
+        written = self.spark.read.schema(f"{key} string, {BUCKET} int").parquet(path)
+        filled = {row[0] for row in written.select(BUCKET).distinct().collect()}
+        kept = {place: v for place, v in live.items() if place not in {f"{name}/{b}" for b in buckets}}
+        return kept | {f"{name}/{b}": version for b in filled}
 
     def committed(self) -> DataFrame:
         """The commit log: one row per applied batch."""
         try:
-            return self.spark.read.schema(COMMIT_SCHEMA).json(self._path("_commits"))
+            return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits")
         except AnalysisException:
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
-    def last_committed_batch(self) -> int:
-        """Id of the last committed batch, -1 if none (one tiny aggregate)."""
-        row = self.committed().agg(F.max("batch_id").alias("b")).collect()[0]
-        return -1 if row.b is None else int(row.b)
+    def _last_commit(self):
+        """The newest commit record, None before the first batch."""
+        return self.committed().orderBy(F.col("batch_id").desc()).first()
 
-    def _commit(self, batch_id: int, cut_from, cut_to) -> None:
-        self.spark.createDataFrame([(batch_id, cut_from, cut_to)], COMMIT_SCHEMA).coalesce(1).write.mode(
+    def _live(self) -> Live:
+        last = self._last_commit()
+        return dict(last.live or {}) if last else {}
+
+    def _commit(self, batch_id: int, cut_from, cut_to, live: Live) -> None:
+        """Make ``live`` the state in force; one file, so it is there in full or not at all."""
+        self.spark.createDataFrame([(batch_id, cut_from, cut_to, live)], COMMIT_SCHEMA).coalesce(1).write.mode(
             "append"
-        ).json(self._path("_commits"))
+        ).json(f"{self.root}/_commits")
 
     # -- current tables -----------------------------------------------------
     def clean(self) -> DataFrame:
-        return self._read("clean", CLEAN_COLUMNS, _with_bucket(TELEMETRY_SCHEMA)).select(CLEAN_COLUMNS)
+        return self._read("clean", self._live())
 
     def daily(self) -> DataFrame:
-        return self._read("daily", DAILY_FACT_COLUMNS).select(DAILY_FACT_COLUMNS) if self._exists("daily") else None
+        return self._read("daily", self._live())
 
     def trip_fact(self) -> DataFrame:
-        return self._read("trips", TRIP_FACT_COLUMNS).select(TRIP_FACT_COLUMNS) if self._exists("trips") else None
+        return self._read("trips", self._live())
 
-    def anomaly_records(self) -> DataFrame | None:
-        return self._read("anomalies", ANOMALY_COLUMNS) if self._exists("anomalies") else None
+    def anomaly_records(self) -> DataFrame:
+        return self._read("anomalies", self._live())
 
-    def fact_anomaly_events(self) -> DataFrame | None:
+    def fact_anomaly_events(self) -> DataFrame:
         """The anomaly fact in force: stored records, idle ids and anomaly ids assigned now."""
-        records = self.anomaly_records()
-        if records is None:
-            return None
-        return number_stored_anomalies(self.spark, records, self.cfg)
-
-    def _exists(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self._path(name)).schema
-            return True
-        except AnalysisException:
-            return False
+        return number_stored_anomalies(self.spark, self.anomaly_records(), self.cfg)
 
     # -- one batch ----------------------------------------------------------
-    def merge_clean(self, raw_batch: DataFrame) -> DataFrame:
-        """Merge a raw batch into the clean table.
+    def merge_clean(self, raw_batch: DataFrame, live: Live) -> tuple[DataFrame, Live]:
+        """Merge a raw batch into a new version of the clean table.
 
-        Returns the (vehicle_id, trip_id) pairs of the batch's winning rows and
-        of the stored rows they may replace: the vehicles and trips whose
+        Also returns the (vehicle_id, trip_id) pairs of the batch's winning rows
+        and of the stored rows they may replace: the vehicles and trips whose
         results can change.
         """
-        vehicles = self.masters[0]
-        best_new = cleaning.keep_earliest_per_event(cleaning.valid_pings(raw_batch, vehicles, self.cfg))
-        best_new = best_new.withColumn(BUCKET, _bucket("event_id", self.buckets))
-        current = self._read("clean", CLEAN_COLUMNS, _with_bucket(TELEMETRY_SCHEMA))
-        touched_buckets = bounded_broadcast(best_new.select(BUCKET).distinct(), self.buckets)
-        in_buckets = current.join(touched_buckets, BUCKET, "left_semi")
-        merged = cleaning.keep_earliest_per_event(in_buckets.select(CLEAN_COLUMNS).unionByName(best_new.select(CLEAN_COLUMNS)))
-        merged = merged.withColumn(BUCKET, _bucket("event_id", self.buckets))
-        # Vehicles whose pings change: those of new rows and of stored rows of the same events.
+        best_new = cleaning.keep_earliest_per_event(cleaning.valid_pings(raw_batch, self.masters[0], self.cfg))
+        best_new = best_new.select(CLEAN_COLUMNS)
+        buckets = self._buckets_of(best_new, "event_id")
+        current = self._read("clean", live, buckets)
         keys = best_new.select("event_id").distinct()
-        replaced = in_buckets.join(keys, in_buckets["event_id"].eqNullSafe(keys["event_id"]), "left_semi")
-        touched = (
-            best_new.select("vehicle_id", "trip_id")
-            .unionByName(replaced.select("vehicle_id", "trip_id"))
-            .distinct()
-        )
-        touched_path = f"{self._path('_staging')}/touched-{uuid.uuid4().hex}"
-        touched.write.parquet(touched_path)
-        self._replace_buckets("clean", merged)
-        return self.spark.read.parquet(touched_path)
-
-    def _model_for(self, vehicles_ids: DataFrame) -> FleetModel:
-        clean = self.clean().join(
-            bounded_broadcast(vehicles_ids, self.cfg.broadcast_row_limit), "vehicle_id", "left_semi"
-        )
+        replaced = current.join(keys, current["event_id"].eqNullSafe(keys["event_id"]), "left_semi")
+        path = f"{self.root}/_touched/{uuid.uuid4().hex}"
+        best_new.unionByName(replaced).select("vehicle_id", "trip_id").distinct().write.parquet(path)
+        merged = cleaning.keep_earliest_per_event(current.unionByName(best_new))
+        return self.spark.read.parquet(path), self._write("clean", merged.select(CLEAN_COLUMNS), live, buckets)
+
+    def _model_for(self, clean: DataFrame, vehicle_ids: DataFrame) -> FleetModel:
+        own = clean.join(bounded_broadcast(vehicle_ids, self.cfg.broadcast_row_limit), "vehicle_id", "left_semi")
         v, d, c, t = self.masters
         raw = self.spark.createDataFrame([], TELEMETRY_SCHEMA)
-        return FleetModel(self.spark, FleetSources(raw, v, d, c, t), self.cfg, clean=clean)
+        return FleetModel(self.spark, FleetSources(raw, v, d, c, t), self.cfg, clean=own)
+
+    def _upsert(self, name: str, keys: DataFrame, rows: DataFrame, columns: list[str], live: Live) -> Live:
+        """Replace all rows of ``keys`` by ``rows``, which may have none for some keys."""
+        key = TABLES[name][0]
+        buckets = self._buckets_of(keys, key)
+        kept = self._read(name, live, buckets).join(keys, key, "left_anti")
+        return self._write(name, kept.select(columns).unionByName(rows.select(columns)), live, buckets)
 
-    def upsert_facts(self, touched: DataFrame) -> None:
+    def upsert_facts(self, touched: DataFrame, live: Live) -> Live:
         """Recompute the daily fact, anomaly records and trip fact the batch can change."""
-        vehicles = touched.select("vehicle_id").distinct()
-        m = self._model_for(vehicles)
-        vb = bounded_broadcast(
-            vehicles.withColumn(BUCKET, _bucket("vehicle_id", self.buckets)), self.cfg.broadcast_row_limit
-        )
-        touched_buckets = vb.select(BUCKET).distinct()
-
-        daily_new = m.fact_daily_vehicle_summary.withColumn(BUCKET, _bucket("vehicle_id", self.buckets))
-        anomalies_new = _unnumbered_records(m).withColumn(BUCKET, _bucket("vehicle_id", self.buckets))
-        for name, new_rows, cols in (
-            ("daily", daily_new, DAILY_FACT_COLUMNS),
-            ("anomalies", anomalies_new, ANOMALY_COLUMNS),
-        ):
-            if self._exists(name):
-                old = self.spark.read.parquet(self._path(name)).join(touched_buckets, BUCKET, "left_semi")
-                kept = old.join(vb.select("vehicle_id"), "vehicle_id", "left_anti")
-                rows = kept.select(*cols, BUCKET).unionByName(new_rows.select(*cols, BUCKET))
-            else:
-                rows = new_rows.select(*cols, BUCKET)
-            self._replace_buckets(name, rows)
-
-        # Trips carried by the touched vehicles' pings, recomputed from every
-        # vehicle that has pings on them.
-        all_clean = self.clean()
-        trip_ids = (
-            all_clean.join(vb.select("vehicle_id"), "vehicle_id", "left_semi")
-            .select("trip_id")
-            .unionByName(touched.select("trip_id"))
-            .where(F.col("trip_id").isNotNull())
-            .distinct()
-        )
-        trip_vehicles = all_clean.join(trip_ids, "trip_id", "left_semi").select("vehicle_id").distinct()
-        tm = self._model_for(trip_vehicles)
-        trips_new = (
-            tm.fact_trip_summary.join(trip_ids, "trip_id", "left_semi")
-            .withColumn(BUCKET, _bucket("trip_id", self.buckets))
-        )
-        if self._exists("trips"):
-            tb = trip_ids.withColumn(BUCKET, _bucket("trip_id", self.buckets))
-            old = self.spark.read.parquet(self._path("trips")).join(tb.select(BUCKET).distinct(), BUCKET, "left_semi")
-            kept = old.join(trip_ids, "trip_id", "left_anti")
-            rows = kept.select(*TRIP_FACT_COLUMNS, BUCKET).unionByName(trips_new.select(*TRIP_FACT_COLUMNS, BUCKET))
-        else:
-            rows = trips_new.select(*TRIP_FACT_COLUMNS, BUCKET)
-        self._replace_buckets("trips", rows)
+        clean = self._read("clean", live)
+        vehicles = bounded_broadcast(touched.select("vehicle_id").distinct(), self.cfg.broadcast_row_limit)
+        m = self._model_for(clean, vehicles)
+        live = self._upsert("daily", vehicles, m.fact_daily_vehicle_summary, DAILY_FACT_COLUMNS, live)
+        live = self._upsert("anomalies", vehicles, _unnumbered_records(m), ANOMALY_COLUMNS, live)
+
+        # Trips carried by the touched vehicles' pings, now or before the batch,
+        # recomputed from every vehicle that has pings on them.
+        carried = clean.join(vehicles, "vehicle_id", "left_semi").select("trip_id")
+        trips = carried.unionByName(touched.select("trip_id")).where(F.col("trip_id").isNotNull()).distinct()
+        trip_vehicles = clean.join(trips, "trip_id", "left_semi").select("vehicle_id").distinct()
+        summary = self._model_for(clean, trip_vehicles).fact_trip_summary.join(trips, "trip_id", "left_semi")
+        return self._upsert("trips", trips, summary, TRIP_FACT_COLUMNS, live)
 
     def apply_batch(self, batch_id: int, raw_batch: DataFrame, cut_from=None, cut_to=None, facts: bool = True) -> None:
-        """Merge one arrival batch, update the facts, then commit it."""
-        touched = self.merge_clean(raw_batch)
+        """Merge one arrival batch and update the facts; a committed batch is skipped."""
+        last = self._last_commit()
+        if last and batch_id <= last.batch_id:
+            return
+        touched, live = self.merge_clean(raw_batch, dict(last.live or {}) if last else {})
         if facts:
-            self.upsert_facts(touched)
-        self._commit(batch_id, cut_from, cut_to)
+            live = self.upsert_facts(touched, live)
+        self._commit(batch_id, cut_from, cut_to, live)
 
     def run(self, raw: DataFrame, cuts: list, facts: bool = True) -> None:
-        """Apply arrival batches ``ingested_at`` in (cuts[i-1], cuts[i]], resuming after the last commit.
+        """Apply the pings that arrived since the last commit, one batch up to each cut.
 
-        The first batch takes everything up to ``cuts[0]``; pass the maximum
-        ``ingested_at`` as the last cut to cover the whole table.
+        The first batch takes everything up to its cut; pass the maximum
+        ``ingested_at`` as the last cut to cover the whole table.  Cuts at or
+        before the last committed one are passed over, so the cuts of a later
+        run need not repeat those of an earlier one.
         """
-        done = self.last_committed_batch()
-        lo = None
-        for i, hi in enumerate(cuts):
-            if i > done:
-                cond = F.col("ingested_at") <= F.lit(hi)
-                if lo is not None:
-                    cond = cond & (F.col("ingested_at") > F.lit(lo))
-                self.apply_batch(i, raw.where(cond), lo, hi, facts=facts)
-            lo = hi
-
-
-def _with_bucket(schema: T.StructType) -> T.StructType:
-    return T.StructType(schema.fields + [T.StructField(BUCKET, T.IntegerType())])
+        last = self._last_commit()
+        batch_id, low = (last.batch_id + 1, last.cut_to) if last else (0, None)
+        for high in sorted(cuts):
+            if low is not None and high <= low:
+                continue
+            arrived = F.col("ingested_at") <= F.lit(high)
+            if low is not None:
+                arrived &= F.col("ingested_at") > F.lit(low)
+            self.apply_batch(batch_id, raw.where(arrived), low, high, facts=facts)
+            batch_id, low = batch_id + 1, high
 
 
 def _unnumbered_records(m: FleetModel) -> DataFrame:

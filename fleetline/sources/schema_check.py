@@ -56,6 +56,6 @@ def source_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     rows = []
     for name, declared in DECLARED_SCHEMAS.items():
-        found = _found_schema(spark, source_path(source_dir, name))
+        found = _found_schema(spark, source_path(spark, source_dir, name))
         rows.extend(compare_schemas(name, declared, found))
     return spark.createDataFrame(rows, CHECK_SCHEMA)

@@ -8,7 +8,6 @@ and cast by name, so phone numbers such as ``+999123456789`` keep their plus.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,27 +25,30 @@ from fleetline.schemas import (
 SOURCE_NAMES = ("telemetry_events", "vehicles", "drivers", "customers", "trips")
 
 
-def source_path(source_dir: str, name: str) -> str:
-    """Path of a source inside a folder: ``name.parquet``, else ``name.csv``."""
+def source_path(spark: SparkSession, source_dir: str, name: str) -> str:
+    """Path of a source inside a folder: ``name.csv`` if only that exists, else ``name.parquet``.
+
+    Looked up through the file system that the path names, so shared stores work
+    like local folders.
+    """
+    context = spark.sparkContext
+    found = {}
     for ext in (".parquet", ".csv"):
-        p = os.path.join(source_dir, name + ext)
-        if os.path.exists(p) or "://" in source_dir:
-            return p
-    return os.path.join(source_dir, name + ".parquet")
+        path = context._jvm.org.apache.hadoop.fs.Path(f"{source_dir.rstrip('/')}/{name}{ext}")
+        found[ext] = path.getFileSystem(context._jsc.hadoopConfiguration()).exists(path)
+    return f"{source_dir.rstrip('/')}/{name}{'.csv' if found['.csv'] and not found['.parquet'] else '.parquet'}"
 
 
 def _read_by_name(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     if path.endswith(".csv"):
-        text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema])
-        raw = (
-            spark.read.option("header", True)
-            .option("enforceSchema", False)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .schema(text)
-            .csv(path)
+        # Without a declared schema all fields are text under their header names.
+        raw = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
+        return raw.select(
+            [
+                (F.col(f"`{f.name}`") if f.name in raw.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                for f in schema
+            ]
         )
-        return raw.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
     return spark.read.schema(schema).parquet(path)
 
 
@@ -74,11 +76,11 @@ class FleetSources:
 def load_sources(spark: SparkSession, source_dir: str) -> FleetSources:
     """Bind the five sources found in ``source_dir``."""
     return FleetSources(
-        telemetry=read_telemetry(spark, source_path(source_dir, "telemetry_events")),
-        vehicles=read_master(spark, source_path(source_dir, "vehicles"), VEHICLES_SCHEMA),
-        drivers=read_master(spark, source_path(source_dir, "drivers"), DRIVERS_SCHEMA),
+        telemetry=read_telemetry(spark, source_path(spark, source_dir, "telemetry_events")),
+        vehicles=read_master(spark, source_path(spark, source_dir, "vehicles"), VEHICLES_SCHEMA),
+        drivers=read_master(spark, source_path(spark, source_dir, "drivers"), DRIVERS_SCHEMA),
         customers=read_master(
-            spark, source_path(source_dir, "customers"), CUSTOMERS_SCHEMA
+            spark, source_path(spark, source_dir, "customers"), CUSTOMERS_SCHEMA
         ),
-        trips=read_master(spark, source_path(source_dir, "trips"), TRIPS_SCHEMA),
+        trips=read_master(spark, source_path(spark, source_dir, "trips"), TRIPS_SCHEMA),
     )
