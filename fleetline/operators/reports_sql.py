@@ -159,7 +159,7 @@ SELECT * FROM s""")
 UNPLANNED_TRIP_TELEMETRY_SQL = _over_facts("""
 s AS (SELECT b.trip_id, b.vehicle_id, b.driver_id, b.actual_start, b.actual_end, b.actual_distance_km,
              (SELECT COUNT(*) FROM clean c WHERE c.trip_id = b.trip_id) AS pings
-      FROM trip_base b WHERE b.trip_id NOT IN (SELECT trip_id FROM clean_trips))
+      FROM trip_measures b WHERE b.trip_id NOT IN (SELECT trip_id FROM clean_trips))
 SELECT * FROM s""")
 
 TRIP_DETOUR_RATIO_SQL = "WITH" + _METRICS + """,
@@ -184,7 +184,7 @@ DRIVER_TRIP_TOTALS_SQL = _over_facts("""
 s AS (SELECT driver_id, COUNT(*) AS trips, COUNT(DISTINCT vehicle_id) AS vehicles,
              ROUND(SUM(actual_distance_km), 3) AS total_distance_km,
              ROUND(SUM(idle_time_mins), 2) AS total_idle_mins, MAX(max_speed) AS max_speed
-      FROM trip_base WHERE driver_id IS NOT NULL GROUP BY driver_id)
+      FROM trip_measures WHERE driver_id IS NOT NULL GROUP BY driver_id)
 SELECT * FROM s""")
 
 DRIVER_DAILY_HOURS_SQL = "WITH" + _METRICS + """
@@ -217,7 +217,7 @@ w AS (SELECT CAST(date_trunc('week', event_timestamp) AS DATE) AS week_start, ve
              COUNT(DISTINCT trip_id) AS trips
       FROM metrics GROUP BY ALL),
 a AS (SELECT CAST(date_trunc('week', start_time) AS DATE) AS week_start, vehicle_id, COUNT(*) AS n
-      FROM anomalies GROUP BY ALL)
+      FROM fact_anomaly_events GROUP BY ALL)
 SELECT w.week_start, w.vehicle_id, w.days_active, w.total_distance_km, w.running_hours, w.idle_hours,
        w.trips, CAST(COALESCE(a.n, 0) AS BIGINT) AS anomalies
 FROM w LEFT JOIN a ON w.week_start = a.week_start AND w.vehicle_id = a.vehicle_id""")

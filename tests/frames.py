@@ -34,39 +34,37 @@ def _norm(v, digits):
     return v
 
 
-def _close(a, b, tol):
-    if len(a) != len(b):
-        return False
-    for x, y in zip(a, b):
+def _close(a, b, last_digit=False):
+    """Equal but for float noise, or, with ``last_digit``, one unit of a value rounded to 2 or 3 places."""
+    for x, y in zip(a, b, strict=True):
         if isinstance(x, float) and isinstance(y, float):
-            if math.isnan(x) and math.isnan(y):
-                continue
-            if abs(x - y) > tol * max(1.0, abs(x)):
+            gap = abs(x - y)
+            places = 2 if round(x, 2) == x and round(y, 2) == y else 3
+            rounded = round(x, places) == x and round(y, places) == y
+            if gap > 3e-9 * max(1.0, abs(x)) and not (last_digit and rounded and gap < 1.001 * 10**-places):
                 return False
         elif x != y:
             return False
     return True
 
 
-def unmatched(left, right, digits=6, last_digit_tol=0.0101):
+def unmatched(left, right, digits=9, boundary_rows=3):
     """Rows of ``left`` and ``right`` that have no partner in the other.
 
-    Doubles are first compared rounded to ``digits``.  Rows left over are
-    then paired when their doubles differ by at most ``last_digit_tol``,
-    which admits a last-digit difference of a value rounded to two places
-    when it sits on a rounding boundary.
+    Doubles may differ by float noise.  A mean that lies on a rounding boundary
+    can fall either way; that is rare, so at most ``boundary_rows`` rows may
+    differ by one unit of a rounded value's last digit.
     """
-    a, b = Counter(tuple(_norm(v, digits) for v in r) for r in left), Counter(
-        tuple(_norm(v, digits) for v in r) for r in right
-    )
+    a, b = (Counter(tuple(_norm(v, digits) for v in r) for r in rows) for rows in (left, right))
     only_a, only_b = list((a - b).elements()), list((b - a).elements())
-    rest_b = list(only_b)
-    still_a = []
-    for r in only_a:
-        for i, s in enumerate(rest_b):
-            if _close(r, s, last_digit_tol):
-                del rest_b[i]
-                break
-        else:
-            still_a.append(r)
-    return still_a, rest_b
+    for last_digit in (False, True):
+        rest, paired = [], 0
+        for r in only_a:
+            partner = next((i for i, s in enumerate(only_b) if _close(r, s, last_digit)), None)
+            if partner is None or last_digit and paired == boundary_rows:
+                rest.append(r)
+            else:
+                del only_b[partner]
+                paired += 1
+        only_a = rest
+    return only_a, only_b
