@@ -2,8 +2,9 @@
 
 ``source_dir`` is a folder holding ``telemetry_events`` and the four masters
 (``vehicles``, ``drivers``, ``customers``, ``trips``) as Parquet or CSV.  Each
-function returns a lazy DataFrame; nothing runs until it is written or
-collected.
+function returns a DataFrame.  Tables that several steps share, such as the
+clean pings, are written when the function is called; the rest runs when the
+result is written or collected.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from fleetline.sources.schema_check import source_schema_check as _schema_check
 
 
 def model(spark: SparkSession, source_dir: str, cfg: FleetConfig = DEFAULT_CONFIG) -> FleetModel:
-    """The lazily built tables of one run over ``source_dir``."""
+    """The tables of one run over ``source_dir``."""
     return FleetModel.from_dir(spark, source_dir, cfg)
 
 
