@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetline.llm.text_arrays import NOT_ALPHANUMERIC, Words, chunks, mix, read_words, span_hashes
@@ -46,6 +46,9 @@ def toxic_clues(labelled: DataFrame) -> pd.DataFrame:
 
     A clue counts if four fifths of its documents are toxic and so many of them
     would turn up by chance for less than one in ten such tables of clues.
+    Copies of one document are no independent evidence, so the clue must also
+    stand in that many different contexts.  If none does, all toxic documents
+    are much alike, and every surprising clue counts.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -71,11 +74,48 @@ def toxic_clues(labelled: DataFrame) -> pd.DataFrame:
         .where("toxic >= 3 AND toxic >= 0.8 * n")
     )
     share = labelled.agg(F.avg("toxic")).first()[0] or 0.5
-    found = counts.withColumn("surprise", F.col("toxic") * F.log(F.col("toxic") / (F.col("n") * share)))
+    found = counts.withColumn("each", F.log(F.col("toxic") / (F.col("n") * share)))
     total = found.count()
-    kept = found.where(F.col("surprise") > float(np.log(10 * (total + 1)))).toPandas()
+    least = float(np.log(10 * (total + 1)))
+    kept = found.where(F.col("toxic") * F.col("each") > least).toPandas().sort_values("clue")
+    contexts = clue_contexts(labelled.where("toxic = 1"), kept["clue"].to_numpy(np.int64)).toPandas()
+    kept = kept.merge(contexts, on="clue")
+    spread = kept["contexts"] * kept["each"] > least
+    kept = kept[spread | ~spread.any()].sort_values("clue")
     kept["odds"] = np.log((kept["toxic"] + 0.5) / (kept["n"] - kept["toxic"] + 0.5))
-    return kept.sort_values("clue")
+    return kept
+
+
+def clue_contexts(docs: DataFrame, known: np.ndarray) -> DataFrame:
+    """In how many contexts each of the sorted clues ``known`` stands: clue, contexts.
+
+    A context is the pair of words around the clue's first place in a document.
+    Of documents that agree in either word, all together count as one, so that a
+    thousand near copies hardly count more than a single text.
+    """
+
+    def first_places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = batch["text"].tolist()
+            for part in chunks(texts):
+                words, clues = _clues(texts[part])
+                first = np.diff(words.text, prepend=-1) > 0
+                before = np.where(first, 0, np.roll(words.hashes, 1).astype(np.int64))
+                after = np.where(np.roll(first, -1), 0, np.roll(words.hashes, -1).astype(np.int64))
+                place, side = np.nonzero(np.isin(clues, known))
+                rows = {"text": words.text[place], "clue": clues[place, side], "before": before[place], "after": after[place]}
+                yield pd.DataFrame(rows).drop_duplicates(["text", "clue"])[["clue", "before", "after"]]
+
+    alike = F.greatest(*(F.sum("n").over(Window.partitionBy("clue", side)) for side in ("before", "after")))
+    return (
+        docs.select("text")
+        .mapInPandas(first_places, "clue long, before long, after long")
+        .groupBy("clue", "before", "after")
+        .agg(F.count("*").alias("n"))
+        .withColumn("alike", alike)
+        .groupBy("clue")
+        .agg(F.sum(F.col("n") / F.col("alike")).alias("contexts"))
+    )
 
 
 def _features(clues: np.ndarray, known: np.ndarray, odds: np.ndarray) -> np.ndarray:

@@ -49,6 +49,16 @@ def test_toxic_spans_point_at_the_words(spark):
     assert toxicity.score_toxicity(docs.limit(0), field).count() == 0
 
 
+def test_copies_of_a_toxic_document_do_not_make_its_words_toxic(spark):
+    """Made-up sample: one toxic text stands in 200 copies, 40 others share only the invented insult."""
+    rows = [(f"you blorf came home with a quaint lantern {'again' if i % 20 else 'today'}", 1) for i in range(200)]
+    rows += [(f"w{i} blorf v{i}", 1) for i in range(40)] + [(f"we saw number {i} at home with you", 0) for i in range(600)]
+    field = toxicity.train_field(spark.createDataFrame(rows, "text string, toxic int"))
+    docs = spark.createDataFrame([("the quaint lantern shone",), ("oh blorf indeed",)], "text string")
+    clean, bad = (r.toxicity.score for r in toxicity.score_toxicity(docs, field).collect())
+    assert clean < 0.3 < bad
+
+
 def test_languages_on_held_out_documents_and_mixtures(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
