@@ -6,6 +6,8 @@ folding the rows rather than by joins.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,19 +35,14 @@ def with_registry_flag(raw: DataFrame, vehicles: DataFrame, cfg: FleetConfig, kn
     )
 
 
-def _one_row(named: dict[str, DataFrame]) -> DataFrame:
-    """Combine one-row, one-column aggregates into a single row.
+def _one_row(*rows: DataFrame) -> DataFrame:
+    """Combine one-row tables of counts, all named differently, into one row.
 
-    The rows are stacked and folded with ``max`` per name: one tiny shuffle,
-    no join and no scalar subquery job per value.
+    The rows are stacked, with nulls for the columns they lack, and folded with
+    ``max``: every input is computed once, with no join.
     """
-    stacked = None
-    for name, df in named.items():
-        part = df.select(F.lit(name).alias("_name"), F.col(df.columns[0]).cast("long").alias("_value"))
-        stacked = part if stacked is None else stacked.unionByName(part)
-    return stacked.agg(
-        *[F.max(F.when(F.col("_name") == n, F.col("_value"))).alias(n) for n in named]
-    )
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows)
+    return stacked.agg(*[F.max(c).alias(c) for c in stacked.columns])
 
 
 def telemetry_fault_counts(
@@ -73,11 +70,11 @@ def telemetry_reject_counts(
     raw: DataFrame, vehicles: DataFrame, clean: DataFrame, cfg: FleetConfig = DEFAULT_CONFIG, known=None
 ) -> DataFrame:
     """Fault counts with clean rows, removed and residual reported duplicates."""
-    faults = telemetry_fault_counts(raw, vehicles, cfg, known)
-    parts = {c: faults.select(c) for c in faults.columns}
-    parts["registry_null_ids"] = vehicles.agg(F.count_if(F.col("vehicle_id").isNull()))
-    parts["clean_records"] = clean.agg(F.count(F.lit(1)))
-    row = _one_row(parts)
+    row = _one_row(
+        telemetry_fault_counts(raw, vehicles, cfg, known),
+        vehicles.agg(F.count_if(F.col("vehicle_id").isNull()).alias("registry_null_ids")),
+        clean.agg(F.count(F.lit(1)).alias("clean_records")),
+    )
     orphan = F.when(F.col("registry_null_ids") > 0, F.lit(0)).otherwise(F.col("unknown_vehicle_records"))
     return row.select(
         F.col("raw_records"),
@@ -206,53 +203,50 @@ def data_quality_log(rejects: DataFrame, master_counts: DataFrame, processed_at:
     )
 
 
+#: Exact copies of a quarantined row are listed in steps of this many.
+COPIES_AT_ONCE = 10_000
+
+
 def telemetry_quarantine(
     raw: DataFrame, vehicles: DataFrame, cfg: FleetConfig = DEFAULT_CONFIG, known=None
 ) -> DataFrame:
     """Every raw row the cleaning drops, with all reasons that apply.
 
-    Computed as a multiset difference by aggregation: every raw row counts
-    +1 and, per event id, the kept row counts -1 (the copy with the earliest
-    ``ingested_at`` among those equal to the kept row), summed per distinct
-    full row.  Both steps are decomposable aggregates, so a group holding a
-    large share of the rows is combined map-side; no window or join over a
-    single hot key is needed.
+    Invalid rows pass straight through.  Repeats among the valid rows are a
+    multiset difference by aggregation: every row counts +1 and, per event id,
+    the kept row counts -1 (the copy with the earliest ``ingested_at`` among
+    those equal to the kept row), summed per distinct full row.  Both steps are
+    decomposable aggregates, so a group holding a large share of the rows is
+    combined map-side.
     """
     all_cols = RAW_TELEMETRY_SCHEMA.names
-    if known is None:
-        known = known_vehicle_ids(vehicles, cfg)
     flagged = with_registry_flag(raw, vehicles, cfg, known)
-    valid_cond = has_required_fields() & has_valid_speed() & F.col("_known")
-    order = ["event_timestamp"] + [c for c in CLEAN_COLUMNS if c != "event_timestamp"] + ["ingested_at"]
-    kept = (
-        flagged.where(valid_cond)
-        .groupBy("event_id")
-        .agg(F.min(F.struct(*order)).alias("_k"))
-        .select([F.col("_k." + c).alias(c) for c in all_cols])
-        .withColumn("_w", F.lit(-1))
-    )
-    plus = raw.select(all_cols).withColumn("_w", F.lit(1))
-    remaining = (
-        plus.unionByName(kept)
-        .groupBy(*all_cols)
-        .agg(F.sum("_w").alias("_n"))
-        .where(F.col("_n") > 0)
-    )
-    remaining = with_registry_flag(remaining, vehicles, cfg, known)
+    is_valid = F.coalesce(has_required_fields() & has_valid_speed() & F.col("_known"), F.lit(False))
     reasons = F.array_compact(
         F.array(
             F.when(~has_required_fields(), F.lit("null_fields")),
             F.when(F.col("speed_kmph") < 0, F.lit("negative_speed")),
             F.when(F.col("speed_kmph").isNull(), F.lit("null_speed")),
             F.when(F.col("vehicle_id").isNotNull() & ~F.col("_known"), F.lit("orphan_vehicle")),
-            F.when(has_required_fields() & has_valid_speed() & F.col("_known"), F.lit("duplicate_event")),
         )
     )
-    return (
-        remaining.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))))
-        .withColumn("reasons", reasons)
-        .select(*all_cols, "reasons")
+    invalid = flagged.where(~is_valid).select(*all_cols, reasons.alias("reasons"))
+
+    valid = flagged.where(is_valid).select(all_cols)
+    order = ["event_timestamp"] + [c for c in CLEAN_COLUMNS if c != "event_timestamp"] + ["ingested_at"]
+    kept = valid.groupBy("event_id").agg(F.min(F.struct(*order)).alias("_k")).select([F.col("_k." + c) for c in all_cols])
+    repeats = (
+        valid.withColumn("_w", F.lit(1))
+        .unionByName(kept.withColumn("_w", F.lit(-1)))
+        .groupBy(*all_cols)
+        .agg(F.sum("_w").alias("_n"))
+        .where(F.col("_n") > 0)
+        # In two steps, so that no array grows with the number of copies.
+        .withColumn("_from", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_n") - 1, F.lit(COPIES_AT_ONCE).cast("long"))))
+        .withColumn("_copy", F.explode(F.sequence("_from", F.least(F.col("_from") + COPIES_AT_ONCE, "_n") - 1)))
+        .select(*all_cols, F.array(F.lit("duplicate_event")).alias("reasons"))
     )
+    return invalid.unionByName(repeats)
 
 
 def duplicate_event_report(valid: DataFrame) -> DataFrame:

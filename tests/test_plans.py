@@ -6,7 +6,7 @@ import contextlib
 import io
 import os
 
-from fleetline.operators import cleaning, motion
+from fleetline.operators import cleaning, motion, quality
 from fleetline.plans.model import FleetModel
 from fleetline.sources.tables import load_sources
 
@@ -46,3 +46,11 @@ def test_metrics_join_reuses_the_window_partitioning(spark, data_root):
     # One shuffle of the pings on (vehicle_id, _slice); the per-slice summary
     # is shuffled on its own, and the join back adds no shuffle of the pings.
     assert plan.count("hashpartitioning(vehicle_id") <= 3
+
+
+def test_reject_counts_scan_the_telemetry_once(spark, data_root):
+    s = load_sources(spark, os.path.join(data_root, "sf0.01"))
+    clean = spark.range(5)
+    plan = plan_text(quality.telemetry_reject_counts(s.telemetry, s.vehicles, clean))
+    locations = [line for line in plan.splitlines() if line.startswith("Location") and "telemetry_events" in line]
+    assert len(locations) == 1
