@@ -178,8 +178,9 @@ def link_near_duplicates(docs: DataFrame, identity: str, text: str = "text", for
     ``n_links`` counts the other documents whose similarity is at least the
     threshold, copies included.  ``class_id`` is the least identity in the same
     class, where linked documents share a class.  ``identity`` must be an
-    integer column; rows that repeat it with the same text count as copies.
-    Documents without words (null, empty, punctuation only) are linked to none.
+    integer column; every row is a document, even if its identity repeats that
+    of another row or is null.  Documents without words (null, empty,
+    punctuation only) are linked to none.
     """
 
     @F.pandas_udf("digest binary, signature binary, prefixes array<long>")
@@ -188,12 +189,19 @@ def link_near_duplicates(docs: DataFrame, identity: str, text: str = "text", for
             texts = [t if isinstance(t, str) else None for t in batch]
             yield pd.concat([_signatures(texts[part], forest) for part in chunks(texts)] or [_signatures([], forest)])
 
-    keyed = saved(docs.select(F.col(identity).cast("long").alias("id"), signatures(text).alias("s")).select("id", "s.*"))
+    # Texts are told apart by a hash of their own, since identities may repeat.
+    place = F.xxhash64(text)
+    keyed = saved(
+        docs.select(F.col(identity).cast("long").alias("id"), place.alias("place"), signatures(text).alias("s")).select(
+            "id", "place", "s.*"
+        )
+    )
     reps = saved(
         keyed.where("digest IS NOT NULL")
         .groupBy("digest")
         .agg(
-            F.min("id").alias("rep"),
+            F.min("place").alias("rep"),
+            F.min("id").alias("least_id"),
             F.count("*").alias("copies"),
             F.first("signature").alias("signature"),
             F.first("prefixes").alias("prefixes"),
@@ -254,7 +262,7 @@ def link_near_duplicates(docs: DataFrame, identity: str, text: str = "text", for
         return common >= forest.threshold * (sizes[:, None] + sizes[None, :] - common) - 1e-3
 
     chosen = bounded_broadcast(clusters.select(F.col("node").alias("rep"), "component"), 500_000)
-    wanted = docs.select(F.col(identity).cast("long").alias("rep"), F.col(text).alias("_text")).join(chosen, "rep")
+    wanted = docs.select(place.alias("rep"), F.col(text).alias("_text")).join(chosen, "rep")
     grams = (
         wanted.dropDuplicates(["rep"])
         .select("rep", "component", sets("_text").alias("grams"))
@@ -265,17 +273,20 @@ def link_near_duplicates(docs: DataFrame, identity: str, text: str = "text", for
 
     classes = connected_components(verified.select("a", "b")).withColumnRenamed("node", "rep")
     links = verified.groupBy(F.col("a").alias("rep")).agg(F.sum("links").alias("links"))
-    linked = saved(
-        reps.select("digest", "rep", "copies")
+    members = saved(
+        reps.select("digest", "rep", "least_id", "copies")
         .join(classes, "rep", "left")
         .join(links, "rep", "left")
         .where("links IS NOT NULL OR copies > 1")
         .select(
             F.col("digest").alias("_digest"),
-            F.coalesce("component", "rep").alias("class"),
+            F.coalesce("component", "rep").alias("component"),
+            "least_id",
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n"),
         )
     )
+    names = members.groupBy("component").agg(F.min("least_id").alias("class"))
+    linked = saved(members.join(names, "component").select("_digest", "class", "n"))
     linked = bounded_broadcast(linked, 500_000)
     return keyed.join(linked, F.col("digest") == F.col("_digest"), "left").select(
         F.col("id").alias(identity),

@@ -86,6 +86,15 @@ def test_similar_texts_match_brute_force(spark):
     assert link_near_duplicates(docs.limit(0), "id").count() == 0
 
 
+def test_repeated_and_missing_identities_stay_documents_of_their_own(spark):
+    one, other = (" ".join(f"{letter}{i}" for i in range(60)) for letter in "ab")
+    rows = [(1, one), (1, other), (2, f"{other} end"), (None, f"{one} end"), (3, f"{one} stop"), (None, "alone"), (5, one)]
+    found = link_near_duplicates(spark.createDataFrame(rows, "id long, text string"), "id").collect()
+    assert sorted((r.id or 0, r.class_id or 0, r.n_links) for r in found) == sorted(
+        [(1, 1, 3), (1, 1, 1), (2, 1, 1), (0, 1, 3), (3, 1, 3), (0, 0, 0), (5, 1, 3)]
+    )
+
+
 def test_large_group_of_near_copies_keeps_every_link(spark):
     base = " ".join(f"w{i}" for i in range(40))
     docs = spark.range(2300).select("id", F.concat(F.lit(f"{base} end"), (F.col("id") % 1150).cast("string")).alias("text"))
