@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetline.llm import decontamination, mixing, near_duplicates, quality_rules, sharding
 from fleetline.llm.jobs import SHARDS, word_count
 from fleetline.llm.lineage import saved
-from fleetline.operators.joins import bounded_broadcast
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -22,9 +21,7 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the document with the least id of every class of similar documents."""
-    classes = near_duplicates.link_near_duplicates(docs, "doc_id")
-    extra = saved(classes.where("doc_id != class_id").select("doc_id"))
-    return docs.join(bounded_broadcast(extra, 1_000_000), "doc_id", "left_anti").select(*docs.columns)
+    return near_duplicates.keep_one_of_each(docs, "doc_id")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

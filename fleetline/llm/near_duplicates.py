@@ -182,6 +182,35 @@ def link_near_duplicates(docs: DataFrame, identity: str, text: str = "text", for
     of another row or is null.  Documents without words (null, empty,
     punctuation only) are linked to none.
     """
+    return _classify(docs, identity, text, forest).drop("place")
+
+
+def keep_one_of_each(docs: DataFrame, identity: str, text: str = "text", forest: Forest = Forest()) -> DataFrame:
+    """``docs`` with one document of every class of near duplicates.
+
+    The document with the least identity stays, once if its row is repeated.
+    Documents without near duplicates all stay.
+    """
+    classes = _classify(docs, identity, text, forest).where("n_links > 0")
+    linked = saved(
+        classes.groupBy(F.col(identity).alias("_id"), F.col("place").alias("_place")).agg(
+            F.min(F.col(identity).eqNullSafe(F.col("class_id"))).alias("_first"), F.count("*").alias("_rows")
+        )
+    )
+
+    def matching(rows: DataFrame, chosen: DataFrame, how: str) -> DataFrame:
+        same = F.col(identity).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_place"))
+        return rows.join(bounded_broadcast(chosen, 1_000_000), same, how)
+
+    unrepeated = matching(docs, linked.where("NOT _first OR _rows > 1"), "left_anti")
+    repeated = linked.where("_first AND _rows > 1")
+    if repeated.isEmpty():
+        return unrepeated
+    return unrepeated.union(matching(docs, repeated, "left_semi").dropDuplicates([identity, text]))
+
+
+def _classify(docs: DataFrame, identity: str, text: str, forest: Forest) -> DataFrame:
+    """The rows of ``link_near_duplicates`` with ``place``, the hash of their text."""
 
     @F.pandas_udf("digest binary, signature binary, prefixes array<long>")
     def signatures(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -290,6 +319,7 @@ def link_near_duplicates(docs: DataFrame, identity: str, text: str = "text", for
     linked = bounded_broadcast(linked, 500_000)
     return keyed.join(linked, F.col("digest") == F.col("_digest"), "left").select(
         F.col("id").alias(identity),
+        "place",
         F.coalesce("class", "id").alias("class_id"),
         F.coalesce("n", F.lit(0)).cast("long").alias("n_links"),
     )

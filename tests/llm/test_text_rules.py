@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetline.llm.decontamination import mark_contamination
 from fleetline.llm.line_spread import remove_boilerplate
-from fleetline.llm.near_duplicates import link_near_duplicates
+from fleetline.llm.near_duplicates import keep_one_of_each, link_near_duplicates
 from fleetline.llm.quality_rules import COUNTS, judge_quality, text_counts
 
 ODD_TEXTS = [None, "", " \n\t ", "one", "É é\x1cx a b", "a b c a b c a b c", "x\nx\n\nx \nx", "# $5 <b> | %\n&&", "\n" * 50]
@@ -93,6 +93,9 @@ def test_repeated_and_missing_identities_stay_documents_of_their_own(spark):
     assert sorted((r.id or 0, r.class_id or 0, r.n_links) for r in found) == sorted(
         [(1, 1, 3), (1, 1, 1), (2, 1, 1), (0, 1, 3), (3, 1, 3), (0, 0, 0), (5, 1, 3)]
     )
+    docs = spark.createDataFrame([*rows, rows[0], (3, "unlike all others"), rows[5]], "id long, text string")
+    kept = sorted((r.id or 0, r.text) for r in keep_one_of_each(docs, "id").collect())
+    assert kept == [(0, "alone"), (1, one), (1, other), (3, "unlike all others")]
 
 
 def test_large_group_of_near_copies_keeps_every_link(spark):
