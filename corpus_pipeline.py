@@ -38,7 +38,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def shuffle_into_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Adds shard and slot to every row; copies of a document get slots of their own."""
-    return sharding.assign_shards(docs, ["doc_id"], SHARDS)
+    return sharding.assign_shards(docs, ["doc_id", "text"], SHARDS)
 
 
 STAGES = [

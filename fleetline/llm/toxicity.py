@@ -247,6 +247,6 @@ def score_toxicity(docs: DataFrame, field: Field, text: str = "text") -> DataFra
 
 
 def with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Text and toxic label (0 or 1) of the labelled documents."""
-    known = labels.where("toxic IS NOT NULL").select("doc_id", "toxic").dropDuplicates(["doc_id"])
+    """Text and toxic label (0 or 1) of the labelled documents; of several labels the greatest counts."""
+    known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     return docs.join(bounded_broadcast(known, 1_000_000), "doc_id").select("text", "toxic")
