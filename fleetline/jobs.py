@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetline.config import DEFAULT_CONFIG, FleetConfig
-from fleetline.operators import monitoring, quality, reports, sessions, sketches, trips
+from fleetline.operators import dimensions, monitoring, quality, reports, sessions, sketches, trips
 from fleetline.plans.model import FleetModel
 from fleetline.sources.schema_check import source_schema_check as _schema_check
 
@@ -27,7 +27,7 @@ def model(spark: SparkSession, source_dir: str, cfg: FleetConfig = DEFAULT_CONFI
 
 def clean_telemetry(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validated, deduplicated pings: the base of every later measure."""
-    return model(spark, source_dir).clean_telemetry
+    return model(spark, source_dir).clean_unstaged
 
 
 def dim_vehicle(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def clean_trips(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """Date dimension: each calendar date with a clean ping, with calendar parts."""
-    return model(spark, source_dir).dim_date
+    return dimensions.dim_date(model(spark, source_dir).clean_unstaged)
 
 
 # -- motion and anomalies -------------------------------------------------------
@@ -130,9 +130,14 @@ def source_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def telemetry_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every raw ping the cleaning drops, with all reasons that apply."""
-    m = model(spark, source_dir)
-    return quality.telemetry_quarantine(m.sources.telemetry, m.sources.vehicles, m.cfg, known=m.known_vehicle_ids)
+    """Every raw ping the cleaning drops, with all reasons that apply.
+
+    Replaces the clean pings and, beside them, the quarantined ones in the
+    shared output folder, and returns the latter as written.
+    """
+    from fleetline.plans.refresh import write_clean_and_quarantine
+
+    return write_clean_and_quarantine(model(spark, source_dir), _output_dir(spark, "fleet_pings"))
 
 
 def duplicate_event_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -364,7 +369,9 @@ def warehouse_publish(spark: SparkSession, source_dir: str) -> DataFrame:
     from fleetline.plans.publish import publish_warehouse
 
     m = model(spark, source_dir)
-    return publish_warehouse(spark, m.published(), _output_dir(spark, "fleet_warehouse"))
+    summary = publish_warehouse(spark, m.published(), _output_dir(spark, "fleet_warehouse"))
+    m.release()
+    return summary
 
 
 def bi_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -372,7 +379,9 @@ def bi_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
     from fleetline.plans.publish import export_csv
 
     m = model(spark, source_dir)
-    return export_csv(spark, m.published(), _output_dir(spark, "fleet_csv_export"))
+    summary = export_csv(spark, m.published(), _output_dir(spark, "fleet_csv_export"))
+    m.release()
+    return summary
 
 
 def fleet_warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:

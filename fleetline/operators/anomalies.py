@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -11,7 +11,7 @@ from fleetline.functions.states import is_idle
 from fleetline.functions.timeparts import date_key, day_of_week_monday0, elapsed_seconds
 from fleetline.operators.joins import bounded_broadcast
 from fleetline.operators.numbering import number_rows, slices_for
-from fleetline.operators.sequence import SLICE, add_time_slice, previous_values, running_sum
+from fleetline.operators.sequence import SLICE, add_time_slice
 from fleetline.schemas import ANOMALY_COLUMNS, FACT_ANOMALY_COLUMNS
 
 SPEED_LIMIT_SCHEMA = T.StructType(
@@ -103,46 +103,48 @@ def idle_episodes_detail(
     (event_timestamp, event_id) order per vehicle.  A ping starts a new
     episode when it is the vehicle's first idle ping or more than
     ``idle_gap_secs`` whole seconds after the previous idle ping; moving or
-    parked pings in between do not end an episode.  Both the previous idle
-    ping and the running episode count use the time-sliced sequence helpers,
-    and ``metrics_sliced`` already carries the slice column.
+    parked pings in between do not end an episode.
+
+    Runs are formed inside each time slice first, with one shuffle of the idle
+    pings, and come out as one row each.  Runs that continue across a slice
+    boundary are then merged per vehicle.  Time alone bounds their number: runs
+    of one slice lie at least the gap apart, however many pings they hold.
     """
     if SLICE not in metrics_sliced.columns:
         metrics_sliced = add_time_slice(
             metrics_sliced, "event_timestamp", cfg.sequence_bucket_secs
         )
-    order = ["event_timestamp", "event_id"]
-    idle = metrics_sliced.where(is_idle()).select(
-        "vehicle_id",
-        "event_id",
-        "event_timestamp",
-        "driver_id",
-        "trip_id",
-        "latitude",
-        "longitude",
-        SLICE,
-    )
-    # Clean pings always carry a vehicle id, so plain equi-joins suffice.
-    idle = previous_values(
-        idle, "vehicle_id", order, ["event_timestamp"], prefix="_pi_", key_may_be_null=False
-    )
-    starts = F.col("_pi_event_timestamp").isNull() | (
-        elapsed_seconds(F.col("_pi_event_timestamp"), F.col("event_timestamp"))
-        > cfg.idle_gap_secs
-    )
-    idle = running_sum(
-        idle, "vehicle_id", order, starts.cast("long"), "episode_num", key_may_be_null=False
-    )
-    first = F.min(
-        F.struct(
-            "event_timestamp", "event_id", "driver_id", "trip_id", "latitude", "longitude"
+    first_ping = ["event_timestamp", "event_id", "driver_id", "trip_id", "latitude", "longitude"]
+
+    def opens(previous: str, current: str):
+        gap = elapsed_seconds(F.col(previous), F.col(current))
+        return (F.col(previous).isNull() | (gap > cfg.idle_gap_secs)).cast("long")
+
+    in_slice = Window.partitionBy("vehicle_id", SLICE).orderBy("event_timestamp", "event_id")
+    runs = (
+        metrics_sliced.where(is_idle())
+        .select("vehicle_id", SLICE, *first_ping)
+        .withColumn("_previous", F.lag("event_timestamp").over(in_slice))
+        .withColumn("_run", F.sum(opens("_previous", "event_timestamp")).over(in_slice))
+        .groupBy("vehicle_id", SLICE, "_run")
+        .agg(
+            F.min("event_timestamp").alias("start_time"),
+            F.max("event_timestamp").alias("end_time"),
+            F.count(F.lit(1)).alias("idle_pings"),
+            F.min(F.struct(*first_ping)).alias("_first"),
         )
     )
-    episodes = idle.groupBy("vehicle_id", "episode_num").agg(
-        F.min("event_timestamp").alias("start_time"),
-        F.max("event_timestamp").alias("end_time"),
-        F.count(F.lit(1)).alias("idle_pings"),
-        first.alias("_first"),
+    per_vehicle = Window.partitionBy("vehicle_id").orderBy(SLICE, "_run")
+    episodes = (
+        runs.withColumn("_previous", F.lag("end_time").over(per_vehicle))
+        .withColumn("episode_num", F.sum(opens("_previous", "start_time")).over(per_vehicle))
+        .groupBy("vehicle_id", "episode_num")
+        .agg(
+            F.min("start_time").alias("start_time"),
+            F.max("end_time").alias("end_time"),
+            F.sum("idle_pings").alias("idle_pings"),
+            F.min("_first").alias("_first"),
+        )
     )
     return episodes.select(
         "vehicle_id",

@@ -5,7 +5,7 @@ full refresh share the same lineage.  Outputs stay lazy; the tables that
 many outputs read (clean pings, metrics, idle episodes, stacked anomalies)
 are computed once when first needed and kept by the model's
 :class:`~fleetline.plans.staging.Stager`.  Call :meth:`FleetModel.release`
-after writing the outputs to drop in-memory copies.
+after writing the outputs to drop those shared copies.
 """
 
 from __future__ import annotations
@@ -78,10 +78,15 @@ class FleetModel:
     def valid_pings(self) -> DataFrame:
         return cleaning.valid_pings(self.sources.telemetry, self.sources.vehicles, self.cfg, ids=self.registry)
 
+    @cached_property
+    def clean_unstaged(self) -> DataFrame:
+        """Clean pings for a single reader, which needs no written copy."""
+        return cleaning.keep_earliest_per_event(self.valid_pings)
+
     @cached_property
     def clean_telemetry(self) -> DataFrame:
         """Clean pings, computed once per run (see :mod:`fleetline.plans.staging`)."""
-        return self.stager.stage(cleaning.keep_earliest_per_event(self.valid_pings), "clean_telemetry")
+        return self.stager.stage(self.clean_unstaged, "clean_telemetry")
 
     @cached_property
     def dim_vehicle(self) -> DataFrame:
@@ -210,7 +215,7 @@ class FleetModel:
         return {name: getattr(self, name) for name in PUBLISHED_TABLES}
 
     def release(self) -> None:
-        """Drop in-memory copies of shared tables once the outputs are written."""
+        """Drop the shared tables once the outputs that read them are written."""
         self.stager.release()
 
 ROW_COUNT_TABLES = (

@@ -17,6 +17,20 @@ from fleetline.plans.model import FleetModel
 from fleetline.plans.publish import export_csv, publish_warehouse
 
 
+def write_quarantine(m: FleetModel, target: str) -> DataFrame:
+    """Replace ``telemetry_quarantine`` in the folder ``target``; return it as written."""
+    path = f"{target}/telemetry_quarantine"
+    dropped = telemetry_quarantine(m.sources.telemetry, m.sources.vehicles, m.cfg, known=m.known_vehicle_ids)
+    dropped.write.mode("overwrite").parquet(path)
+    return m.spark.read.parquet(path)
+
+
+def write_clean_and_quarantine(m: FleetModel, target: str) -> DataFrame:
+    """Replace the clean pings and, beside them, those that cleaning dropped; return the latter."""
+    m.clean_unstaged.write.mode("overwrite").parquet(f"{target}/clean_telemetry")
+    return write_quarantine(m, target)
+
+
 def refresh(
     spark: SparkSession,
     source_dir: str,
@@ -29,11 +43,8 @@ def refresh(
     m = FleetModel.from_dir(spark, source_dir, cfg, processed_at=processed_at)
     tables = m.published()
     summary = publish_warehouse(spark, tables, warehouse_dir)
-    # Clean pings and the rows cleaning dropped, side by side.
     m.clean_telemetry.write.mode("overwrite").parquet(f"{warehouse_dir}/clean_telemetry")
-    telemetry_quarantine(m.sources.telemetry, m.sources.vehicles, cfg, known=m.known_vehicle_ids).write.mode(
-        "overwrite"
-    ).parquet(f"{warehouse_dir}/telemetry_quarantine")
+    write_quarantine(m, warehouse_dir)
     if csv_dir:
         published = {
             name: spark.read.parquet(f"{warehouse_dir}/{name}") for name in tables

@@ -61,7 +61,13 @@ class Stager:
         return self.spark.read.parquet(path)
 
     def release(self) -> None:
-        """Drop persisted copies (written tables stay where they were written)."""
+        """Drop the shared tables: persisted copies and this run's own folder.
+
+        Call it once every output that reads them has been written.
+        """
         for df in self.persisted:
             df.unpersist()
         self.persisted.clear()
+        if self.run_dir:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.run_dir)
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)

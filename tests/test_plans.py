@@ -6,7 +6,7 @@ import contextlib
 import io
 import os
 
-from fleetline.operators import cleaning, motion, quality
+from fleetline.operators import anomalies, cleaning, motion, quality
 from fleetline.plans.model import FleetModel
 from fleetline.sources.tables import load_sources
 
@@ -54,3 +54,22 @@ def test_reject_counts_scan_the_telemetry_once(spark, data_root):
     plan = plan_text(quality.telemetry_reject_counts(s.telemetry, s.vehicles, clean))
     locations = [line for line in plan.splitlines() if line.startswith("Location") and "telemetry_events" in line]
     assert len(locations) == 1
+
+
+def test_idle_episodes_shuffle_the_pings_once(spark, data_root):
+    s = load_sources(spark, os.path.join(data_root, "sf0.01"))
+    plan = plan_text(anomalies.idle_episodes_detail(s.telemetry))
+    locations = [line for line in plan.splitlines() if line.startswith("Location") and "telemetry_events" in line]
+    assert len(locations) == 1
+    # The pings by vehicle and slice, then the runs by vehicle.
+    assert plan.count("Arguments: hashpartitioning(") == 2
+
+
+def test_shared_tables_are_gone_after_release(spark, data_root):
+    m = FleetModel.from_dir(spark, os.path.join(data_root, "sf0.001"))
+    assert m.clean_telemetry.count() > 0
+    folder = spark._jvm.org.apache.hadoop.fs.Path(m.stager.run_dir)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    assert files.exists(folder)
+    m.release()
+    assert not files.exists(folder)

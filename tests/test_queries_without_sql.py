@@ -98,6 +98,8 @@ def test_quarantine_plus_clean_is_raw(spark, sample):
     assert all(reasons)
     clean = [tuple(r) for r in jobs.clean_telemetry(spark, sample).collect()]
     raw = [tuple(r) for r in spark.read.parquet(os.path.join(sample, "telemetry_events.parquet")).collect()]
+    beside = spark.read.parquet(q.inputFiles()[0].rsplit("/", 2)[0] + "/clean_telemetry")
+    assert Counter(map(tuple, beside.collect())) == Counter(clean)
     # Raw rows minus the quarantine leaves exactly one row per clean row.
     left = Counter(raw) - Counter(quarantined)
     assert sum(left.values()) == len(clean)
