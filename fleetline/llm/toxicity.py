@@ -15,15 +15,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetline.llm.lineage import saved
+from fleetline.llm.near_duplicates import Forest, link_near_duplicates
 from fleetline.llm.text_arrays import NOT_ALPHANUMERIC, Words, chunks, mix, read_words, span_hashes
 from fleetline.operators.joins import bounded_broadcast
 
 #: Bytes of a word that count as its beginning.
 BEGINNING = 4
 
+#: Copies are told by their sets of words: scattered edits break most longer runs.
+VOCABULARY = Forest(words=1)
+
 
 class Field(NamedTuple):
     """A trained model: toxic clues with their log odds, and the weights of the field."""
@@ -46,9 +51,8 @@ def toxic_clues(labelled: DataFrame) -> pd.DataFrame:
 
     A clue counts if four fifths of its documents are toxic and so many of them
     would turn up by chance for less than one in ten such tables of clues.
-    Copies of one document are no independent evidence, so the clue must also
-    stand in that many different contexts.  If none does, all toxic documents
-    are much alike, and every surprising clue counts.
+    Copies of one document are no independent evidence: all toxic documents of a
+    class of near duplicates count as one.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -73,48 +77,44 @@ def toxic_clues(labelled: DataFrame) -> pd.DataFrame:
         .agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
         .where("toxic >= 3 AND toxic >= 0.8 * n")
     )
-    share = labelled.agg(F.avg("toxic")).first()[0] or 0.5
+    toxic_docs = saved(labelled.where("toxic = 1").select("text", F.xxhash64("text").alias("id")))
+    classes = saved(link_near_duplicates(toxic_docs, "id", forest=VOCABULARY).select("id", "class_id").distinct())
+    independent = classes.select("class_id").distinct().count()
+    share = independent / max(1, independent + labelled.where("toxic = 0").count()) or 0.5
     found = counts.withColumn("each", F.log(F.col("toxic") / (F.col("n") * share)))
-    total = found.count()
-    least = float(np.log(10 * (total + 1)))
+    least = float(np.log(10 * (found.count() + 1)))
+    # Fewer documents are weaker evidence, so no clue that passes by classes is lost here.
     kept = found.where(F.col("toxic") * F.col("each") > least).toPandas().sort_values("clue")
-    contexts = clue_contexts(labelled.where("toxic = 1"), kept["clue"].to_numpy(np.int64)).toPandas()
-    kept = kept.merge(contexts, on="clue")
-    spread = kept["contexts"] * kept["each"] > least
-    kept = kept[spread | ~spread.any()].sort_values("clue")
+    spread = clue_classes(toxic_docs, classes, kept["clue"].to_numpy(np.int64)).toPandas()
+    kept = kept.merge(spread, on="clue").sort_values("clue")
+    alone = kept["classes"] / (kept["classes"] + kept["n"] - kept["toxic"])
+    kept = kept[(kept["classes"] >= 3) & (alone >= 0.8) & (kept["classes"] * np.log(alone / share) > least)].copy()
     kept["odds"] = np.log((kept["toxic"] + 0.5) / (kept["n"] - kept["toxic"] + 0.5))
     return kept
 
 
-def clue_contexts(docs: DataFrame, known: np.ndarray) -> DataFrame:
-    """In how many contexts each of the sorted clues ``known`` stands: clue, contexts.
+def clue_classes(docs: DataFrame, classes: DataFrame, known: np.ndarray) -> DataFrame:
+    """In how many classes of near duplicates each of the sorted clues ``known`` stands: clue, classes.
 
-    A context is the pair of words around the clue's first place in a document.
-    Of documents that agree in either word, all together count as one, so that a
-    thousand near copies hardly count more than a single text.
+    ``classes`` gives the ``class_id`` of every ``id`` of ``docs(text, id)``.
     """
 
-    def first_places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def present(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = batch["text"].tolist()
+            texts, ids = batch["text"].tolist(), batch["class_id"].to_numpy()
             for part in chunks(texts):
                 words, clues = _clues(texts[part])
-                first = np.diff(words.text, prepend=-1) > 0
-                before = np.where(first, 0, np.roll(words.hashes, 1).astype(np.int64))
-                after = np.where(np.roll(first, -1), 0, np.roll(words.hashes, -1).astype(np.int64))
                 place, side = np.nonzero(np.isin(clues, known))
-                rows = {"text": words.text[place], "clue": clues[place, side], "before": before[place], "after": after[place]}
-                yield pd.DataFrame(rows).drop_duplicates(["text", "clue"])[["clue", "before", "after"]]
+                rows = {"clue": clues[place, side], "class_id": ids[part][words.text[place]]}
+                yield pd.DataFrame(rows).drop_duplicates()
 
-    alike = F.greatest(*(F.sum("n").over(Window.partitionBy("clue", side)) for side in ("before", "after")))
     return (
-        docs.select("text")
-        .mapInPandas(first_places, "clue long, before long, after long")
-        .groupBy("clue", "before", "after")
-        .agg(F.count("*").alias("n"))
-        .withColumn("alike", alike)
+        docs.join(bounded_broadcast(classes, 1_000_000), "id")
+        .select("text", "class_id")
+        .mapInPandas(present, "clue long, class_id long")
+        .distinct()
         .groupBy("clue")
-        .agg(F.sum(F.col("n") / F.col("alike")).alias("contexts"))
+        .agg(F.count("*").alias("classes"))
     )
 
 

@@ -59,6 +59,16 @@ def test_copies_of_a_toxic_document_do_not_make_its_words_toxic(spark):
     assert clean < 0.3 < bad
 
 
+def test_toxic_words_of_a_fixed_phrase_count_by_document(spark):
+    """Made-up sample: one invented insult always has the same neighbours, the other never."""
+    rows = [(f"a{i} b{i} c{i} utter blorf snark d{i} e{i}", 1) for i in range(40)]
+    rows += [(f"f{i} g{i} zonk h{i} k{i}", 1) for i in range(40)] + [(f"we saw number {i} at home", 0) for i in range(600)]
+    field = toxicity.train_field(spark.createDataFrame(rows, "text string, toxic int"))
+    docs = spark.createDataFrame([("such an utter blorf snark",), ("what a zonk",), ("home at last",)], "text string")
+    phrase, word, clean = (r.toxicity.score for r in toxicity.score_toxicity(docs, field).collect())
+    assert clean < 0.3 < min(phrase, word)
+
+
 def test_languages_on_held_out_documents_and_mixtures(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
