@@ -182,19 +182,20 @@ def link_near_duplicates(docs: DataFrame, identity: str, text: str = "text", for
     of another row or is null.  Documents without words (null, empty,
     punctuation only) are linked to none.
     """
-    return _classify(docs, identity, text, forest).drop("place")
+    return _classify(docs, identity, text, forest).drop("place", "first")
 
 
 def keep_one_of_each(docs: DataFrame, identity: str, text: str = "text", forest: Forest = Forest()) -> DataFrame:
     """``docs`` with one document of every class of near duplicates.
 
-    The document with the least identity stays, once if its row is repeated.
-    Documents without near duplicates all stay.
+    The document with the least identity stays, once if its row is repeated.  Of
+    several with that identity, or if all lack one, the least hash of the text
+    decides.  Documents without near duplicates all stay.
     """
     classes = _classify(docs, identity, text, forest).where("n_links > 0")
     linked = saved(
         classes.groupBy(F.col(identity).alias("_id"), F.col("place").alias("_place")).agg(
-            F.min(F.col(identity).eqNullSafe(F.col("class_id"))).alias("_first"), F.count("*").alias("_rows")
+            F.min("first").alias("_first"), F.count("*").alias("_rows")
         )
     )
 
@@ -210,7 +211,11 @@ def keep_one_of_each(docs: DataFrame, identity: str, text: str = "text", forest:
 
 
 def _classify(docs: DataFrame, identity: str, text: str, forest: Forest) -> DataFrame:
-    """The rows of ``link_near_duplicates`` with ``place``, the hash of their text."""
+    """The rows of ``link_near_duplicates`` with ``place`` and ``first``.
+
+    ``place`` is the hash of the text; ``first`` marks the row of each class with
+    the least identity and place, and its exact repeats.
+    """
 
     @F.pandas_udf("digest binary, signature binary, prefixes array<long>")
     def signatures(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -230,7 +235,7 @@ def _classify(docs: DataFrame, identity: str, text: str, forest: Forest) -> Data
         .groupBy("digest")
         .agg(
             F.min("place").alias("rep"),
-            F.min("id").alias("least_id"),
+            F.min(F.struct(F.col("id").isNull().alias("missing"), "id", "place")).alias("least"),
             F.count("*").alias("copies"),
             F.first("signature").alias("signature"),
             F.first("prefixes").alias("prefixes"),
@@ -303,23 +308,24 @@ def _classify(docs: DataFrame, identity: str, text: str, forest: Forest) -> Data
     classes = connected_components(verified.select("a", "b")).withColumnRenamed("node", "rep")
     links = verified.groupBy(F.col("a").alias("rep")).agg(F.sum("links").alias("links"))
     members = saved(
-        reps.select("digest", "rep", "least_id", "copies")
+        reps.select("digest", "rep", "least", "copies")
         .join(classes, "rep", "left")
         .join(links, "rep", "left")
         .where("links IS NOT NULL OR copies > 1")
         .select(
             F.col("digest").alias("_digest"),
             F.coalesce("component", "rep").alias("component"),
-            "least_id",
+            "least",
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n"),
         )
     )
-    names = members.groupBy("component").agg(F.min("least_id").alias("class"))
+    names = members.groupBy("component").agg(F.min("least").alias("class"))
     linked = saved(members.join(names, "component").select("_digest", "class", "n"))
     linked = bounded_broadcast(linked, 500_000)
     return keyed.join(linked, F.col("digest") == F.col("_digest"), "left").select(
         F.col("id").alias(identity),
         "place",
-        F.coalesce("class", "id").alias("class_id"),
+        F.coalesce("class.id", "id").alias("class_id"),
         F.coalesce("n", F.lit(0)).cast("long").alias("n_links"),
+        (F.col("id").eqNullSafe(F.col("class.id")) & (F.col("place") == F.col("class.place"))).alias("first"),
     )

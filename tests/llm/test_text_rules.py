@@ -98,6 +98,13 @@ def test_repeated_and_missing_identities_stay_documents_of_their_own(spark):
     assert kept == [(0, "alone"), (1, one), (1, other), (3, "unlike all others")]
 
 
+def test_one_near_copy_stays_where_identities_repeat_or_are_missing(spark):
+    one, other = (" ".join(f"{letter}{i}" for i in range(60)) for letter in "ab")
+    rows = [(1, one), (1, f"{one} end"), (1, f"{one} stop"), (None, other), (None, f"{other} end"), (None, other)]
+    kept = keep_one_of_each(spark.createDataFrame(rows, "id long, text string"), "id").collect()
+    assert sorted((r.id or 0, r.text[0]) for r in kept) == [(0, "b"), (1, "a")]
+
+
 def test_large_group_of_near_copies_keeps_every_link(spark):
     base = " ".join(f"w{i}" for i in range(40))
     docs = spark.range(2300).select("id", F.concat(F.lit(f"{base} end"), (F.col("id") % 1150).cast("string")).alias("text"))
