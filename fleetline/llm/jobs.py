@@ -101,8 +101,8 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lines_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines that ten or more sources share."""
-    cleaned = line_spread.remove_boilerplate(_table(spark, folder, "documents"))
+    """Every document without the lines that ten or more sources share, and with repeated passages once."""
+    cleaned = line_spread.remove_boilerplate(_table(spark, folder, "documents"), identity=("doc_id",))
     return cleaned.select("doc_id", "text", "removed_lines")
 
 

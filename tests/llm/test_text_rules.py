@@ -163,3 +163,15 @@ def test_lines_on_many_sites_go(spark):
     assert sorted(map(str, (r.text for r in found))) == sorted(map(str, expected))
     assert sum(r.removed_lines for r in found) == 62
     assert remove_boilerplate(docs.limit(0)).count() == 0
+
+
+def test_passages_on_two_sites_stay_once(spark):
+    shared, own, short = (" ".join(f"{letter}{i}" for i in range(n)) for letter, n in [("p", 51), ("q", 51), ("r", 50)])
+    rows = [(i, f"start {i}\n{shared}\n{short}\n{shared}", f"site{i % 2}") for i in range(6)]
+    rows += [(i, f"{own}\nend", "site0") for i in (6, 7)] + [(i, f"copied {shared}", f"site{i % 3}") for i in range(8, 14)]
+    docs = spark.createDataFrame(rows, "id long, text string, source string")
+    found = {r.id: r for r in remove_boilerplate(docs, identity=("id",)).collect()}
+    assert sorted(found[i].removed_lines for i in range(6)) == [1, 2, 2, 2, 2, 2]
+    assert all(found[i].text.split("\n")[0] == f"start {i}" and short in found[i].text for i in range(6))
+    assert [found[i].text for i in (6, 7)] == [f"{own}\nend"] * 2
+    assert sorted(found[i].text for i in range(8, 14)) == [""] * 5 + [f"copied {shared}"]
