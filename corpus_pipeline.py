@@ -33,7 +33,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeats or thins out documents until every source meets its target."""
-    return mixing.repeat_documents(mixing.mix_sources(docs, word_count(), ["doc_id"])).select(*docs.columns)
+    return mixing.repeat_documents(mixing.mix_sources(docs, word_count(), ["doc_id", "text"])).select(*docs.columns)
 
 
 def shuffle_into_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -67,7 +67,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes from every document, against its source's target."""
     docs = _table(spark, folder, "documents")
-    mixed = mixing.mix_sources(docs, word_count(), ["doc_id"])
+    mixed = mixing.mix_sources(docs, word_count(), ["doc_id", "text"])
     return mixed.select(
         "doc_id",
         "source",

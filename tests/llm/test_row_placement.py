@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import mix_to_weights
 from fleetline.llm.components import connected_components
+from fleetline.llm.jobs import source_mix, word_count
 from fleetline.llm.mixing import cyclic_weights, mix_sources, repeat_documents, source_targets
 from fleetline.llm.sharding import assign_shards, permute
 
@@ -68,6 +70,16 @@ def test_mix_meets_targets_and_repeats_documents(spark):
     assert mix_sources(docs.limit(0), F.col("size"), ["id"]).count() == 0
 
 
+def test_source_with_many_missing_ids_meets_its_target(spark, tmp_path):
+    rows = [(i if i % 3 else None, f"w{i} " * (1 + i % 5), "abc"[i % 2 + (i % 7 == 0)]) for i in range(1500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    mixed = source_mix(spark, str(tmp_path)).groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target"))
+    assert all(abs(r.taken - r.target) <= 2.5 for r in mixed.collect())
+    taken = mix_to_weights(spark, docs, "").groupBy("source").agg(F.sum(word_count()).alias("taken"))
+    assert sorted(map(tuple, taken.collect())) == sorted((r.source, r.taken) for r in mixed.collect())
+
+
 def test_components_of_a_path_a_star_and_loops(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 140)] + [(7, 7), (5, 4), (200, 200)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
