@@ -1,9 +1,10 @@
 """Similarity join of texts on the Jaccard similarity of their word n-grams.
 
-Candidates come from a MinHash LSH forest: every text has several labels, each a
-sequence of min-hashes, and texts that share a prefix of a label meet.  Prefixes
-start at full length and are shortened until a pair at the threshold shares one
-with the wanted probability.  Texts that meet are then compared exactly.
+Candidates come from MinHash LSH with fixed bands: every text has several labels,
+each a sequence of min-hashes, and texts that share the prefix of a label meet.
+All prefixes have one length, the greatest at which a pair at the threshold
+shares one with the wanted probability; it depends on the settings, not on the
+data.  Texts that meet are then compared exactly.
 
 Copies and groups of near copies may hold a large part of all texts, so no step
 lists the pairs of a group:
@@ -31,7 +32,7 @@ from fleetline.operators.joins import bounded_broadcast
 
 @dataclass(frozen=True)
 class Forest:
-    """Shape of the LSH forest and the similarity it has to find."""
+    """Shape of the LSH bands, one per tree, and the similarity they have to find."""
 
     words: int = 5
     threshold: float = 0.8
