@@ -97,6 +97,10 @@ def text_counts(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows.astype(np.int64), columns=list(COUNTS))
 
 
+# Filters on the counts would otherwise have Spark count every text once more, in further Python workers.
+text_counts = text_counts.asNondeterministic()
+
+
 def fails_base_rules() -> Column:
     """Fewer than 50 words, or over half of the words in repeated 3-word runs."""
     return F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")

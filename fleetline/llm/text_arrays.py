@@ -19,7 +19,7 @@ _STEP = np.uint64(0xD1342543DE82EF95)
 
 #: Texts are worked on in groups of about this many characters, which bounds
 #: the numpy buffers; a longer single text is its own group.
-CHUNK_CHARS = 2_000_000
+CHUNK_CHARS = 250_000
 
 #: Bytes outside ``[^\x20\x09-\x0D]+``: ASCII white space.
 WHITE_SPACE = np.zeros(256, bool)
