@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetline.llm import (
     decontamination,
+    exact_copies,
     languages,
     line_spread,
     mixing,
@@ -147,3 +148,8 @@ def page_articles(spark: SparkSession, folder: str) -> DataFrame:
     pages = _table(spark, folder, "pages")
     extracted = page_text.extract_text(pages, page_text.train_labeller(pages))
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents with equal texts, and which of them stays."""
+    return exact_copies.find_copies(_table(spark, folder, "documents"), "doc_id")
