@@ -9,10 +9,29 @@ result is written or collected.
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetline.config import DEFAULT_CONFIG, FleetConfig
-from fleetline.operators import dimensions, monitoring, quality, reports, sessions, sketches, trips
+from fleetline.operators import (
+    blackouts,
+    bookings,
+    dimensions,
+    forecast,
+    lanes,
+    links,
+    monitoring,
+    parking,
+    quality,
+    reports,
+    restatements,
+    sessions,
+    sketches,
+    trips,
+)
 from fleetline.plans.model import FleetModel
 from fleetline.sources.schema_check import source_schema_check as _schema_check
 
@@ -313,6 +332,52 @@ def driver_daily_hours(spark: SparkSession, source_dir: str) -> DataFrame:
     return trips.driver_daily_hours(model(spark, source_dir).telemetry_with_metrics)
 
 
+def vehicle_double_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of trip plans that need one vehicle at the same time."""
+    return bookings.vehicle_double_bookings(model(spark, source_dir).clean_trips)
+
+
+def lane_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips, duration, distance and punctuality per origin and destination."""
+    m = model(spark, source_dir)
+    return lanes.lane_performance(m.telemetry_with_metrics, m.clean_trips)
+
+
+#: The moment up to which jobs that look back know the telemetry.
+AS_OF = datetime(2025, 7, 1)
+
+
+def _known_by(spark: SparkSession, source_dir: str, as_of: datetime) -> FleetModel:
+    """The model over the pings that had landed before ``as_of``."""
+    m = model(spark, source_dir)
+    landed = m.sources.telemetry.where(F.col("ingested_at") < F.lit(as_of))
+    return FleetModel(spark, replace(m.sources, telemetry=landed), m.cfg)
+
+
+def trip_end_forecast(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """When trips planned from ``as_of`` on will really end."""
+    m = _known_by(spark, source_dir, as_of)
+    return forecast.trip_end_forecast(m.clean_unstaged, m.clean_trips, as_of)
+
+
+def restated_vehicle_days(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Daily figures of closed days that late or corrected pings have changed since ``as_of``."""
+    before, after = _known_by(spark, source_dir, as_of), model(spark, source_dir)
+    today = int(as_of.strftime("%Y%m%d"))
+    return restatements.restated_vehicle_days(before.fact_daily_vehicle_summary, after.fact_daily_vehicle_summary, today)
+
+
+def parking_sites(spark: SparkSession, source_dir: str, link_km: float = 0.1) -> DataFrame:
+    """Places where vehicles park: parked pings linked by steps of at most ``link_km``."""
+    m = model(spark, source_dir)
+    return parking.parking_sites(m.telemetry_with_metrics, m.stager.keep, link_km, m.cfg)
+
+
+def tracker_blackouts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Periods in which a running vehicle's tracker was silent."""
+    return blackouts.tracker_blackouts(model(spark, source_dir).clean_telemetry)
+
+
 # -- monitoring and sketches ----------------------------------------------------
 
 
@@ -374,6 +439,17 @@ def warehouse_publish(spark: SparkSession, source_dir: str) -> DataFrame:
     return summary
 
 
+def star_schema_link_check(spark: SparkSession, source_dir: str, database: str = "fleet") -> DataFrame:
+    """Publish the eight tables under names of ``database`` and check the keys between them."""
+    from fleetline.plans.publish import publish_warehouse
+
+    m = model(spark, source_dir)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    publish_warehouse(spark, m.published(), _output_dir(spark, f"fleet_tables/{database}"), database=database)
+    m.release()
+    return links.star_schema_link_check(spark, database)
+
+
 def bi_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the eight output tables as CSV with a header, for BI import."""
     from fleetline.plans.publish import export_csv

@@ -52,7 +52,7 @@ def publish_warehouse(
     """Replace each table in the store and return what was read back.
 
     ``target`` is a folder holding one table per name.  With ``database``
-    the tables are written as catalog tables of that database instead.
+    the tables are also known to the catalog under that database.
     Formats without a timestamp type (``csv``, ``json``) get timestamps as
     ISO text.  Returns ``table_name, row_count, column_names``.
     """
@@ -63,11 +63,11 @@ def publish_warehouse(
         writer = out.write.mode("overwrite").format(fmt)
         if fmt == "csv":
             writer = writer.option("header", True)
+        path = f"{target.rstrip('/')}/{name}"
         if database:
-            writer.saveAsTable(f"{database}.{name}")
+            writer.option("path", path).saveAsTable(f"{database}.{name}")
             back = spark.table(f"{database}.{name}")
         else:
-            path = f"{target.rstrip('/')}/{name}"
             writer.save(path)
             reader = spark.read.format(fmt)
             if fmt == "csv":
@@ -122,8 +122,12 @@ def export_csv(spark: SparkSession, tables: dict[str, DataFrame], target_dir: st
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Parse an exported table back by column name and type."""
-    text = spark.read.options(**CSV_OPTIONS).schema(
+    """Parse an exported table back by column name and type.
+
+    Quoted values may hold line breaks.  An empty field is null, a quoted empty
+    one an empty text; Spark tells them apart if null has another mark.
+    """
+    text = spark.read.options(**CSV_OPTIONS, multiLine=True, nullValue="\0").schema(
         T.StructType([T.StructField(f.name, T.StringType()) for f in schema])
     ).csv(path)
     return text.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])

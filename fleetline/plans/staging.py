@@ -60,6 +60,10 @@ class Stager:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
+    def keep(self, df: DataFrame) -> DataFrame:
+        """``df`` computed once, under a name of its own."""
+        return self.stage(df, uuid.uuid4().hex)
+
     def release(self) -> None:
         """Drop the shared tables: persisted copies and this run's own folder.
 

@@ -43,9 +43,12 @@ def _read_by_name(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     if path.endswith(".csv"):
         # Without a declared schema all fields are text under their header names.
         raw = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
+        # An empty field is null, quoted or not.
         return raw.select(
             [
-                (F.col(f"`{f.name}`") if f.name in raw.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                (F.nullif(F.col(f"`{f.name}`"), F.lit("")) if f.name in raw.columns else F.lit(None))
+                .cast(f.dataType)
+                .alias(f.name)
                 for f in schema
             ]
         )
@@ -84,3 +87,21 @@ def load_sources(spark: SparkSession, source_dir: str) -> FleetSources:
         ),
         trips=read_master(spark, source_path(spark, source_dir, "trips"), TRIPS_SCHEMA),
     )
+
+
+def stacked_masters(spark: SparkSession, folder: str) -> DataFrame:
+    """All rows of the CSV exports ``vehicles``, ``drivers``, ``customers`` and ``trips`` in ``folder``.
+
+    ``source`` names a row's file; columns that its file does not have are null.
+    """
+    schemas = {"vehicles": VEHICLES_SCHEMA, "drivers": DRIVERS_SCHEMA, "customers": CUSTOMERS_SCHEMA, "trips": TRIPS_SCHEMA}
+    columns = {f.name: f.dataType for schema in schemas.values() for f in schema}
+    stacked = None
+    for name, schema in schemas.items():
+        rows = read_master(spark, f"{folder.rstrip('/')}/{name}.csv", schema)
+        rows = rows.select(
+            F.lit(name).alias("source"),
+            *((F.col(c) if c in rows.columns else F.lit(None).cast(kind)).alias(c) for c, kind in columns.items()),
+        )
+        stacked = rows if stacked is None else stacked.union(rows)
+    return stacked
