@@ -1,16 +1,7 @@
-"""DuckDB SQL stating the report queries over the five source views.
+"""DuckDB SQL stating the report queries over the source and fleet tables they read."""
 
-Built on the table definitions of :mod:`fleetline.operators.star_schema_sql`.
-"""
 
-from fleetline.operators.star_schema_sql import _CLEAN, _FACTS, _METRICS, DIM_VEHICLE_SQL
-
-
-def _over_facts(body: str) -> str:
-    return "WITH" + _FACTS + ",\n" + body
-
-
-GPS_JUMP_RATE_BY_VEHICLE_SQL = "WITH" + _METRICS + """
+GPS_JUMP_RATE_BY_VEHICLE_SQL = """
 SELECT vehicle_id, COUNT(*) AS pings,
        COUNT(*) FILTER (WHERE calc_speed_kmph > 200 OR isnan(calc_speed_kmph)) AS jumps,
        (COUNT(*) FILTER (WHERE calc_speed_kmph > 200 OR isnan(calc_speed_kmph)))::DOUBLE / COUNT(*) AS jump_rate,
@@ -41,22 +32,22 @@ SELECT CAST(strftime(event_timestamp, '%Y%m%d') AS INTEGER) AS date_id, COUNT(*)
            AS max_lag_secs
 FROM telemetry_events WHERE event_timestamp IS NOT NULL GROUP BY ALL"""
 
-SPEED_HISTOGRAM_BY_TYPE_SQL = "WITH" + _CLEAN + """,
-types AS (SELECT DISTINCT vehicle_id, vehicle_type FROM vehicles
+SPEED_HISTOGRAM_BY_TYPE_SQL = """
+WITH types AS (SELECT DISTINCT vehicle_id, vehicle_type FROM vehicles
           WHERE vehicle_id IS NOT NULL AND vehicle_type IS NOT NULL)
 SELECT t.vehicle_type, CAST(floor(c.speed_kmph / 10) * 10 AS BIGINT) AS speed_bin, COUNT(*) AS pings
 FROM clean c JOIN types t ON c.vehicle_id = t.vehicle_id GROUP BY ALL"""
 
-CUSTOMER_DAILY_SUMMARY_SQL = _over_facts("""
-pairs AS (SELECT DISTINCT customer_id, vehicle_id FROM dim_vehicle WHERE customer_id IS NOT NULL)
+CUSTOMER_DAILY_SUMMARY_SQL = """
+WITH pairs AS (SELECT DISTINCT customer_id, vehicle_id FROM dim_vehicle WHERE customer_id IS NOT NULL)
 SELECT p.customer_id, f.date_id, COUNT(*) AS vehicles,
        ROUND(SUM(f.total_distance_km), 3) AS total_distance_km,
        ROUND(SUM(f.running_hours), 3) AS running_hours, ROUND(SUM(f.idle_hours), 3) AS idle_hours,
        CAST(SUM(f.anomaly_count) AS BIGINT) AS anomaly_count
-FROM fact_daily_vehicle_summary f JOIN pairs p ON f.vehicle_id = p.vehicle_id GROUP BY ALL""")
+FROM fact_daily_vehicle_summary f JOIN pairs p ON f.vehicle_id = p.vehicle_id GROUP BY ALL"""
 
-DRIVER_ANOMALY_SCORECARD_SQL = _over_facts("""
-s AS (
+DRIVER_ANOMALY_SCORECARD_SQL = """
+WITH s AS (
     SELECT driver_id,
            COUNT(*) FILTER (WHERE anomaly_type = 'OVERSPEEDING') AS overspeeding,
            COUNT(*) FILTER (WHERE anomaly_type = 'GPS_JUMP') AS gps_jumps,
@@ -66,47 +57,47 @@ s AS (
            COUNT(DISTINCT vehicle_id) AS vehicles
     FROM fact_anomaly_events WHERE driver_id IS NOT NULL GROUP BY driver_id
 )
-SELECT * FROM s""")
+SELECT * FROM s"""
 
-ANOMALY_HOUR_WEEKDAY_MATRIX_SQL = _over_facts("""
-s AS (SELECT anomaly_type, day_of_week, hour_of_day, COUNT(*) AS anomalies,
+ANOMALY_HOUR_WEEKDAY_MATRIX_SQL = """
+WITH s AS (SELECT anomaly_type, day_of_week, hour_of_day, COUNT(*) AS anomalies,
              COUNT(DISTINCT vehicle_id) AS vehicles
       FROM fact_anomaly_events GROUP BY ALL)
-SELECT * FROM s""")
+SELECT * FROM s"""
 
-VEHICLE_TYPE_OVERSPEED_RATE_SQL = _over_facts("""
-types AS (SELECT DISTINCT v.vehicle_id, v.vehicle_type, l.threshold
+VEHICLE_TYPE_OVERSPEED_RATE_SQL = """
+WITH types AS (SELECT DISTINCT v.vehicle_id, v.vehicle_type, l.threshold
           FROM dim_vehicle v JOIN limits l ON v.vehicle_type = l.vehicle_type)
 SELECT t.vehicle_type, COUNT(DISTINCT c.vehicle_id) AS vehicles, COUNT(*) AS pings,
        COUNT(*) FILTER (WHERE c.speed_kmph > t.threshold) AS overspeed_pings,
        (COUNT(*) FILTER (WHERE c.speed_kmph > t.threshold))::DOUBLE / COUNT(*) AS overspeed_rate
-FROM clean c JOIN types t ON c.vehicle_id = t.vehicle_id GROUP BY t.vehicle_type""")
+FROM clean c JOIN types t ON c.vehicle_id = t.vehicle_id GROUP BY t.vehicle_type"""
 
-ANOMALY_SEVERITY_DAILY_SQL = _over_facts("""
-s AS (SELECT date_id, anomaly_type, severity, COUNT(*) AS anomalies,
+ANOMALY_SEVERITY_DAILY_SQL = """
+WITH s AS (SELECT date_id, anomaly_type, severity, COUNT(*) AS anomalies,
              COUNT(DISTINCT vehicle_id) AS vehicles,
              CAST(SUM(duration_secs) AS BIGINT) AS total_duration_secs
       FROM fact_anomaly_events GROUP BY ALL)
-SELECT * FROM s""")
+SELECT * FROM s"""
 
-TOP_OVERSPEEDING_VEHICLES_SQL = _over_facts("""
-c AS (SELECT date_id, vehicle_id, COUNT(*) AS overspeed_count,
+TOP_OVERSPEEDING_VEHICLES_SQL = """
+WITH c AS (SELECT date_id, vehicle_id, COUNT(*) AS overspeed_count,
              COUNT(*) FILTER (WHERE severity = 'HIGH') AS high_count
       FROM fact_anomaly_events WHERE anomaly_type = 'OVERSPEEDING' GROUP BY ALL),
 r AS (SELECT date_id, CAST(ROW_NUMBER() OVER (PARTITION BY date_id
              ORDER BY overspeed_count DESC, vehicle_id) AS INTEGER) AS rank,
              vehicle_id, overspeed_count, high_count FROM c)
-SELECT * FROM r WHERE rank <= 10""")
+SELECT * FROM r WHERE rank <= 10"""
 
-IDLE_HOTSPOTS_SQL = _over_facts("""
-s AS (SELECT CAST(floor(lat * 100) AS BIGINT) AS lat_cell, CAST(floor(long * 100) AS BIGINT) AS lon_cell,
+IDLE_HOTSPOTS_SQL = """
+WITH s AS (SELECT CAST(floor(lat * 100) AS BIGINT) AS lat_cell, CAST(floor(long * 100) AS BIGINT) AS lon_cell,
              COUNT(*) AS episodes, CAST(SUM(duration_secs) AS BIGINT) AS total_idle_secs,
              COUNT(DISTINCT vehicle_id) AS vehicles
       FROM idling GROUP BY ALL)
-SELECT * FROM s""")
+SELECT * FROM s"""
 
-CUSTOMER_OVERSPEED_RATE_SQL = _over_facts("""
-pairs AS (SELECT DISTINCT customer_id, vehicle_id FROM dim_vehicle WHERE customer_id IS NOT NULL),
+CUSTOMER_OVERSPEED_RATE_SQL = """
+WITH pairs AS (SELECT DISTINCT customer_id, vehicle_id FROM dim_vehicle WHERE customer_id IS NOT NULL),
 d AS (SELECT p.customer_id, ROUND(SUM(f.total_distance_km), 3) AS distance_km
       FROM fact_daily_vehicle_summary f JOIN pairs p ON f.vehicle_id = p.vehicle_id GROUP BY ALL),
 e AS (SELECT p.customer_id, COUNT(*) AS n
@@ -115,16 +106,16 @@ e AS (SELECT p.customer_id, COUNT(*) AS n
 SELECT d.customer_id, d.distance_km, CAST(COALESCE(e.n, 0) AS BIGINT) AS overspeed_events,
        CASE WHEN d.distance_km = 0 THEN NULL ELSE COALESCE(e.n, 0) * 1000.0 / d.distance_km END
            AS events_per_1000_km
-FROM d LEFT JOIN e ON d.customer_id = e.customer_id""")
+FROM d LEFT JOIN e ON d.customer_id = e.customer_id"""
 
-ANOMALIES_PER_TRIP_SQL = _over_facts("""
-s AS (SELECT trip_id,
+ANOMALIES_PER_TRIP_SQL = """
+WITH s AS (SELECT trip_id,
              COUNT(*) FILTER (WHERE anomaly_type = 'OVERSPEEDING') AS overspeeding,
              COUNT(*) FILTER (WHERE anomaly_type = 'GPS_JUMP') AS gps_jumps,
              COUNT(*) FILTER (WHERE anomaly_type = 'EXCESSIVE_IDLING') AS excessive_idling,
              MIN(start_time) AS first_anomaly_at, COUNT(DISTINCT vehicle_id) AS vehicles
       FROM fact_anomaly_events WHERE trip_id IS NOT NULL GROUP BY trip_id)
-SELECT * FROM s""")
+SELECT * FROM s"""
 
 ORPHAN_VEHICLE_PINGS_SQL = """
 SELECT vehicle_id, COUNT(*) AS pings, MIN(event_timestamp) AS first_seen, MAX(event_timestamp) AS last_seen
@@ -133,8 +124,8 @@ WHERE vehicle_id IS NOT NULL
   AND vehicle_id NOT IN (SELECT vehicle_id FROM vehicles WHERE vehicle_id IS NOT NULL)
 GROUP BY vehicle_id"""
 
-DRIVER_VEHICLE_MISMATCH_SQL = "WITH" + _CLEAN + """,
-pairs AS (SELECT vehicle_id, driver_id, COUNT(*) AS pings, MIN(event_timestamp) AS first_seen,
+DRIVER_VEHICLE_MISMATCH_SQL = """
+WITH pairs AS (SELECT vehicle_id, driver_id, COUNT(*) AS pings, MIN(event_timestamp) AS first_seen,
                  MAX(event_timestamp) AS last_seen
           FROM clean WHERE driver_id IS NOT NULL GROUP BY ALL)
 SELECT p.vehicle_id, p.driver_id, p.pings, p.first_seen, p.last_seen,
@@ -142,28 +133,28 @@ SELECT p.vehicle_id, p.driver_id, p.pings, p.first_seen, p.last_seen,
 FROM pairs p
 WHERE NOT EXISTS (SELECT 1 FROM drivers d WHERE d.driver_id = p.driver_id AND d.vehicle_id = p.vehicle_id)"""
 
-TRIP_SCHEDULE_ADHERENCE_SQL = _over_facts("""
-s AS (SELECT trip_id, vehicle_id, status,
+TRIP_SCHEDULE_ADHERENCE_SQL = """
+WITH s AS (SELECT trip_id, vehicle_id, status,
              CAST(date_diff('second', planned_start, actual_start) AS BIGINT) AS start_delay_secs,
              CAST(date_diff('second', planned_end, actual_end) AS BIGINT) AS end_delay_secs,
              CAST(date_diff('second', planned_start, planned_end) AS BIGINT) AS planned_duration_secs,
              CAST(date_diff('second', actual_start, actual_end) AS BIGINT) AS actual_duration_secs
       FROM fact_trip_summary WHERE planned_start IS NOT NULL)
-SELECT * FROM s""")
+SELECT * FROM s"""
 
-PLANNED_TRIPS_WITHOUT_TELEMETRY_SQL = _over_facts("""
-s AS (SELECT * FROM clean_trips t
+PLANNED_TRIPS_WITHOUT_TELEMETRY_SQL = """
+WITH s AS (SELECT * FROM clean_trips t
       WHERE NOT EXISTS (SELECT 1 FROM clean c WHERE c.trip_id = t.trip_id))
-SELECT * FROM s""")
+SELECT * FROM s"""
 
-UNPLANNED_TRIP_TELEMETRY_SQL = _over_facts("""
-s AS (SELECT b.trip_id, b.vehicle_id, b.driver_id, b.actual_start, b.actual_end, b.actual_distance_km,
+UNPLANNED_TRIP_TELEMETRY_SQL = """
+WITH s AS (SELECT b.trip_id, b.vehicle_id, b.driver_id, b.actual_start, b.actual_end, b.actual_distance_km,
              (SELECT COUNT(*) FROM clean c WHERE c.trip_id = b.trip_id) AS pings
       FROM trip_measures b WHERE b.trip_id NOT IN (SELECT trip_id FROM clean_trips))
-SELECT * FROM s""")
+SELECT * FROM s"""
 
-TRIP_DETOUR_RATIO_SQL = "WITH" + _METRICS + """,
-t AS (SELECT trip_id,
+TRIP_DETOUR_RATIO_SQL = """
+WITH t AS (SELECT trip_id,
              FIRST(latitude ORDER BY event_timestamp, event_id NULLS FIRST) AS a_lat,
              FIRST(longitude ORDER BY event_timestamp, event_id NULLS FIRST) AS a_lon,
              LAST(latitude ORDER BY event_timestamp, event_id NULLS FIRST) AS b_lat,
@@ -180,14 +171,14 @@ SELECT trip_id, straight_km, driven_km,
        CASE WHEN straight_km = 0 THEN NULL ELSE driven_km / straight_km END AS detour_ratio
 FROM s"""
 
-DRIVER_TRIP_TOTALS_SQL = _over_facts("""
-s AS (SELECT driver_id, COUNT(*) AS trips, COUNT(DISTINCT vehicle_id) AS vehicles,
+DRIVER_TRIP_TOTALS_SQL = """
+WITH s AS (SELECT driver_id, COUNT(*) AS trips, COUNT(DISTINCT vehicle_id) AS vehicles,
              ROUND(SUM(actual_distance_km), 3) AS total_distance_km,
              ROUND(SUM(idle_time_mins), 2) AS total_idle_mins, MAX(max_speed) AS max_speed
       FROM trip_measures WHERE driver_id IS NOT NULL GROUP BY driver_id)
-SELECT * FROM s""")
+SELECT * FROM s"""
 
-DRIVER_DAILY_HOURS_SQL = "WITH" + _METRICS + """
+DRIVER_DAILY_HOURS_SQL = """
 SELECT CAST(strftime(event_timestamp, '%Y%m%d') AS INTEGER) AS date_id, driver_id,
        ROUND(CAST(SUM(CASE WHEN ignition_status = 'ON' THEN COALESCE(time_to_prev_secs, 0) ELSE 0 END)
              AS DOUBLE) / 3600.0, 3) AS running_hours,
@@ -195,8 +186,8 @@ SELECT CAST(strftime(event_timestamp, '%Y%m%d') AS INTEGER) AS date_id, driver_i
        COUNT(DISTINCT vehicle_id) AS vehicles
 FROM metrics WHERE driver_id IS NOT NULL GROUP BY ALL"""
 
-FLEET_UTILIZATION_DAILY_SQL = _over_facts("""
-s AS (SELECT date_id, COUNT(*) AS active_vehicles,
+FLEET_UTILIZATION_DAILY_SQL = """
+WITH s AS (SELECT date_id, COUNT(*) AS active_vehicles,
              ROUND(SUM(total_distance_km), 3) AS total_distance_km,
              ROUND(SUM(running_hours), 3) AS total_running_hours,
              ROUND(SUM(idle_hours), 3) AS total_idle_hours,
@@ -204,10 +195,10 @@ s AS (SELECT date_id, COUNT(*) AS active_vehicles,
                  AS idle_share,
              COUNT(*) FILTER (WHERE anomaly_count > 0) AS vehicles_with_anomalies
       FROM fact_daily_vehicle_summary GROUP BY date_id)
-SELECT * FROM s""")
+SELECT * FROM s"""
 
-VEHICLE_WEEKLY_SUMMARY_SQL = _over_facts("""
-w AS (SELECT CAST(date_trunc('week', event_timestamp) AS DATE) AS week_start, vehicle_id,
+VEHICLE_WEEKLY_SUMMARY_SQL = """
+WITH w AS (SELECT CAST(date_trunc('week', event_timestamp) AS DATE) AS week_start, vehicle_id,
              COUNT(DISTINCT CAST(event_timestamp AS DATE)) AS days_active,
              ROUND(SUM(COALESCE(dist_to_prev_km, 0)), 3) AS total_distance_km,
              ROUND(CAST(SUM(CASE WHEN ignition_status = 'ON' THEN COALESCE(time_to_prev_secs, 0) ELSE 0 END)
@@ -220,18 +211,18 @@ a AS (SELECT CAST(date_trunc('week', start_time) AS DATE) AS week_start, vehicle
       FROM fact_anomaly_events GROUP BY ALL)
 SELECT w.week_start, w.vehicle_id, w.days_active, w.total_distance_km, w.running_hours, w.idle_hours,
        w.trips, CAST(COALESCE(a.n, 0) AS BIGINT) AS anomalies
-FROM w LEFT JOIN a ON w.week_start = a.week_start AND w.vehicle_id = a.vehicle_id""")
+FROM w LEFT JOIN a ON w.week_start = a.week_start AND w.vehicle_id = a.vehicle_id"""
 
-VEHICLE_CUMULATIVE_DISTANCE_SQL = _over_facts("""
-s AS (SELECT vehicle_id, date_id, total_distance_km AS day_distance_km,
+VEHICLE_CUMULATIVE_DISTANCE_SQL = """
+WITH s AS (SELECT vehicle_id, date_id, total_distance_km AS day_distance_km,
              ROUND(SUM(total_distance_km) OVER w, 3) AS cumulative_km,
              COUNT(*) OVER w AS days_so_far
       FROM fact_daily_vehicle_summary
       WINDOW w AS (PARTITION BY vehicle_id ORDER BY date_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
-SELECT * FROM s""")
+SELECT * FROM s"""
 
-VEHICLE_LAST_KNOWN_POSITION_SQL = "WITH" + _CLEAN + """,
-r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY vehicle_id
+VEHICLE_LAST_KNOWN_POSITION_SQL = """
+WITH r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY vehicle_id
              ORDER BY event_timestamp DESC, event_id DESC NULLS LAST) AS rn FROM clean)
 SELECT vehicle_id, event_id, event_timestamp, latitude, longitude, speed_kmph, ignition_status,
        driver_id, trip_id
@@ -274,6 +265,6 @@ SELECT p.customer_id, v.week_start, COUNT(*) AS active_vehicles, CAST(SUM(v.days
        ROUND(SUM(v.idle_hours), 3) AS idle_hours, CAST(SUM(v.trips) AS BIGINT) AS trips,
        CAST(SUM(v.anomalies) AS BIGINT) AS anomalies
 FROM (""" + VEHICLE_WEEKLY_SUMMARY_SQL + """) v
-JOIN (SELECT DISTINCT customer_id, vehicle_id FROM (""" + DIM_VEHICLE_SQL + """) d
+JOIN (SELECT DISTINCT customer_id, vehicle_id FROM dim_vehicle
       WHERE customer_id IS NOT NULL) p ON v.vehicle_id = p.vehicle_id
 GROUP BY p.customer_id, v.week_start"""

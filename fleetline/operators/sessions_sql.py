@@ -1,14 +1,11 @@
 """DuckDB SQL stating the stop-episode and shift-session queries.
 
-Built on the table definitions of :mod:`fleetline.operators.star_schema_sql`;
-plain unsliced windows per vehicle or driver give the same result as the
+Plain unsliced windows per vehicle or driver give the same result as the
 time-sliced Spark plans.
 """
 
-from fleetline.operators.star_schema_sql import _METRICS
-
-TRIP_STOP_EPISODES_SQL = "WITH" + _METRICS + """,
-p AS (SELECT *, COALESCE(ignition_status = 'OFF' AND speed_kmph = 0, FALSE) AND trip_id IS NOT NULL
+TRIP_STOP_EPISODES_SQL = """
+WITH p AS (SELECT *, COALESCE(ignition_status = 'OFF' AND speed_kmph = 0, FALSE) AND trip_id IS NOT NULL
                     AS in_stop
       FROM metrics),
 l AS (SELECT *, LAG(in_stop) OVER w AS p_in, LAG(trip_id) OVER w AS p_trip FROM p
@@ -27,8 +24,8 @@ SELECT vehicle_id, trip_id, CAST(episode_num AS BIGINT) AS episode_num,
        FIRST(longitude ORDER BY event_timestamp, event_id NULLS FIRST) AS longitude
 FROM n WHERE in_stop GROUP BY vehicle_id, trip_id, episode_num"""
 
-DRIVER_SHIFT_SESSIONS_SQL = "WITH" + _METRICS + """,
-r AS (SELECT driver_id, vehicle_id, event_id, event_timestamp, dist_to_prev_km FROM metrics
+DRIVER_SHIFT_SESSIONS_SQL = """
+WITH r AS (SELECT driver_id, vehicle_id, event_id, event_timestamp, dist_to_prev_km FROM metrics
       WHERE ignition_status = 'ON' AND driver_id IS NOT NULL),
 l AS (SELECT *, LAG(event_timestamp) OVER (PARTITION BY driver_id
                     ORDER BY event_timestamp, event_id NULLS FIRST, vehicle_id) AS prev_ts

@@ -13,6 +13,7 @@ memory and on executor disk instead.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -61,8 +62,18 @@ class Stager:
         return self.spark.read.parquet(path)
 
     def keep(self, df: DataFrame) -> DataFrame:
-        """``df`` computed once, under a name of its own."""
-        return self.stage(df, uuid.uuid4().hex)
+        """``df`` computed once and written, for jobs whose passes build on one another.
+
+        Persisted tables would carry the plans of all earlier passes along.  A
+        session without a checkpoint folder gets a temporary one if it is local.
+        """
+        if self.run_dir is None:
+            if not self.spark.sparkContext.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+            self.run_dir = tempfile.mkdtemp(prefix="fleetline-")
+        path = f"{self.run_dir}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def release(self) -> None:
         """Drop the shared tables: persisted copies and this run's own folder.

@@ -11,10 +11,12 @@ import duckdb
 SOURCES = ("telemetry_events", "vehicles", "drivers", "customers", "trips")
 
 
-def duckdb_rows(source_dir: str, sql: str, tables=SOURCES):
-    """Run ``sql`` in DuckDB with each source registered as a view."""
+def duckdb_rows(source_dir: str, sql: str, tables=SOURCES, views=None):
+    """Run ``sql`` in DuckDB with each source, and each table of ``views``, registered as a view."""
     con = duckdb.connect()
     try:
+        for name, table in (views or {}).items():
+            con.register(name, table)
         for t in tables:
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
         cur = con.execute(sql)

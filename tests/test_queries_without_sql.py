@@ -13,7 +13,7 @@ from fleetline import jobs
 from fleetline.plans.publish import read_csv_export
 from fleetline.schemas import CLEAN_COLUMNS, RAW_TELEMETRY_SCHEMA
 from frames import duckdb_rows, unmatched
-from fleetline.operators import star_schema_sql as star
+from reference import Fleet
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +37,7 @@ def _within_rank(values, got, q):
 
 def test_speed_percentiles_within_rank_bound(spark, sample):
     got = {r.vehicle_type: r for r in jobs.approx_speed_percentiles_by_type(spark, sample).collect()}
-    clean = pd.DataFrame(duckdb_rows(sample, star.CLEAN_TELEMETRY_SQL)[1], columns=CLEAN_COLUMNS)
+    clean = pd.DataFrame(Fleet(sample).clean, columns=CLEAN_COLUMNS)
     veh = pd.read_parquet(os.path.join(sample, "vehicles.parquet"))
     types = veh.dropna(subset=["vehicle_id", "vehicle_type"])[["vehicle_id", "vehicle_type"]].drop_duplicates()
     moving = clean[clean.speed_kmph > 0].merge(types, on="vehicle_id")
@@ -51,7 +51,7 @@ def test_speed_percentiles_within_rank_bound(spark, sample):
 
 def test_active_vehicles_within_five_percent(spark, sample):
     got = {r.date_id: r for r in jobs.approx_active_vehicles_daily(spark, sample).collect()}
-    clean = pd.DataFrame(duckdb_rows(sample, star.CLEAN_TELEMETRY_SQL)[1], columns=CLEAN_COLUMNS)
+    clean = pd.DataFrame(Fleet(sample).clean, columns=CLEAN_COLUMNS)
     clean["date_id"] = pd.to_datetime(clean.event_timestamp).dt.strftime("%Y%m%d").astype(int)
     assert set(got) == set(clean.date_id)
     for d, grp in clean.groupby("date_id"):
@@ -161,7 +161,7 @@ def test_warehouse_publish_replaces(spark, sample):
 
 def test_hourly_speed_profile_matches_brute_force(spark, sample):
     got = {(r.vehicle_id, r.hour_of_day): r for r in jobs.vehicle_hourly_speed_profile(spark, sample).collect()}
-    clean = pd.DataFrame(duckdb_rows(sample, star.CLEAN_TELEMETRY_SQL)[1], columns=CLEAN_COLUMNS)
+    clean = pd.DataFrame(Fleet(sample).clean, columns=CLEAN_COLUMNS)
     clean = clean[clean.speed_kmph.notna()]
     clean["hour"] = pd.to_datetime(clean.event_timestamp).dt.hour
     groups = clean.groupby(["vehicle_id", "hour"])
