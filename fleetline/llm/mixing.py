@@ -123,7 +123,7 @@ def mix_sources(docs: DataFrame, size: Column, identity: list[str], seed: int =
         )
     )
     extra = in_part(place, "_plan") | F.coalesce(place == F.col("_plan.filler"), F.lit(False))
-    copies = F.col("_plan.passes") + extra.cast("long")
+    copies = F.col("_plan.passes") + (extra & (size > 0)).cast("long")
     joined = docs.join(bounded_broadcast(table, 200_000), F.col("source").eqNullSafe(F.col("_plan.source")), "left")
     mix = F.struct(size.cast("long").alias("size"), "_plan.source_size", "_plan.target", copies.alias("copies"))
     return joined.withColumn("mix", mix).select(*dict.fromkeys([*docs.columns, "mix"]))
