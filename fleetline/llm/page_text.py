@@ -7,7 +7,9 @@ to decide whether it belongs to the article.
 
 Nobody labels blocks by hand.  Pages that mark their article up supply the
 labels: blocks inside ``article`` or ``main`` are text unless a menu, notice,
-form or the like encloses them.  Training pages are varied, with other names for
+form or the like encloses them.  Where no page does, containers named like an
+article serve instead, and on pages without those all that nothing of that kind
+encloses.  Training pages are varied, with other names for
 the article and made-up surroundings, so that the labeller does not depend on
 one layout.
 """
@@ -131,8 +133,8 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _read(weights: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, list]:
-    """Hidden states of one direction for ``inputs`` (page, place, feature), and what training needs."""
+def _read(weights: np.ndarray, inputs: np.ndarray, training: bool = False) -> tuple[np.ndarray, list]:
+    """Hidden states of one direction for ``inputs`` (page, place, feature), and what ``training`` needs."""
     pages, places, _ = inputs.shape
     driven = inputs @ weights[:INPUT]
     hidden = cell = np.zeros((pages, HIDDEN), np.float32)
@@ -144,7 +146,8 @@ def _read(weights: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, list]:
         before, cell = (hidden, cell), keep * cell + into * new
         hidden = show * np.tanh(cell)
         out[:, t] = hidden
-        kept.append((into, keep, show, new, cell, *before))
+        if training:
+            kept.append((into, keep, show, new, cell, *before))
     return out, kept
 
 
@@ -202,14 +205,16 @@ def label(model: Labeller, pages: list[np.ndarray]) -> list[np.ndarray]:
     return out
 
 
-def _truth(block: Block) -> bool:
-    inside = [i for i, name in enumerate(block.path) if name in ("article", "main")]
-    return bool(inside) and not any(name in AROUND for name in block.path)
+def _truth(page: list[Block]) -> list[bool]:
+    """Which blocks of a training page are article text."""
+    names = {name for block in page for name in block.path}
+    containers = next((c for c in ({"article", "main"}, set(ARTICLE)) if c & names), names)
+    return [not containers.isdisjoint(b.path) and not any(name in AROUND for name in b.path) for b in page]
 
 
 def _varied(page: list[Block], rng: np.random.Generator) -> tuple[list[Block], np.ndarray]:
     """A training page: another name for the article, and made-up blocks around and inside it."""
-    truth = [_truth(block) for block in page]
+    truth = _truth(page)
     container = ("article",) if rng.random() < 0.5 else ("div", str(rng.choice(ARTICLE)))
     renamed = [
         Block(tuple(n for name in b.path for n in (container if name in ("article", "main") else (name,))), b.text)
@@ -228,15 +233,29 @@ def _varied(page: list[Block], rng: np.random.Generator) -> tuple[list[Block], n
     return renamed, np.array(truth, np.float32)
 
 
+def _sampled(pages: DataFrame, page: str, most: int) -> list[list[Block]]:
+    """Blocks of at most ``most`` different pages with the least hashes, shortest page first.
+
+    A bound on the hash leaves few more pages than are wanted, and is raised
+    while it leaves too few.
+    """
+    place = F.pmod(F.xxhash64(page), F.lit(1 << 40))
+    share = 4 * most / max(pages.count(), 1)
+    while True:
+        few = pages.select(page).where(place < int(min(share, 1) * (1 << 40))).distinct()
+        rows = few.orderBy(place, page).limit(most).collect()
+        if len(rows) == most or share >= 1:
+            return sorted(filter(None, (blocks(row[0]) for row in rows)), key=len)
+        share *= 16
+
+
 def train_labeller(pages: DataFrame, page: str = "html", sample: int = 300, steps: int = 150, seed: int = 5) -> Labeller:
-    """A labeller from at most ``sample`` pages that mark up their article.
+    """A labeller from at most ``sample`` whole pages, if possible such that mark up their article.
 
-    The pages are chosen by a hash of their content.  Of each, the first 60
-    blocks and the last are used for training; labelling reads all blocks.
+    The pages are chosen by a hash of their content; copies count once.
     """
-    marked = pages.where(F.col(page).rlike(r"(?i)<(article|main)\b")).select(page)
-    rows = [blocks(row[0]) for row in marked.orderBy(F.xxhash64(page)).limit(sample).collect()]
-    rows = [row[:60] + row[60:][-1:] for row in rows if row]
+    rows = _sampled(pages.where(F.col(page).rlike(r"(?i)<(article|main)\b")), page, sample)
+    rows = rows or _sampled(pages.where(F.col(page).isNotNull()), page, sample)
     rng = np.random.default_rng(seed)
     shape = (INPUT + HIDDEN, 4 * HIDDEN)
     weights = [rng.normal(0, 0.1, s).astype(np.float32) for s in (shape, shape, 2 * HIDDEN + 1)]
@@ -244,13 +263,16 @@ def train_labeller(pages: DataFrame, page: str = "html", sample: int = 300, step
         w[INPUT - 1, HIDDEN : 2 * HIDDEN] = 1  # Remember by default.
     mean, square = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
     for step in range(1, steps + 1 if rows else 1):
-        batch = [_varied(rows[i], rng) for i in rng.integers(0, len(rows), 48)]
+        # Pages of like length together; fewer of them if they are long.
+        longest = int(rng.integers(len(rows)))
+        near = np.arange(max(0, longest - 150), longest + 1)
+        batch = [_varied(rows[i], rng) for i in rng.choice(near, max(1, min(48, 4000 // len(rows[longest]))))]
         inputs, lengths = _pad([_vectors(b) for b, _ in batch])
         truth = _pad([t[:, None] for _, t in batch])[0][:, :, 0]
         used = np.arange(inputs.shape[1]) < lengths[:, None]
         flipped = _flip(inputs, lengths)
-        ahead, kept_ahead = _read(weights[0], inputs)
-        back, kept_back = _read(weights[1], flipped)
+        ahead, kept_ahead = _read(weights[0], inputs, True)
+        back, kept_back = _read(weights[1], flipped, True)
         both = np.concatenate([ahead, _flip(back, lengths)], axis=2)
         miss = (_sigmoid(both @ weights[2][:-1] + weights[2][-1]) - truth) * used / used.sum()
         slope = miss[:, :, None] * weights[2][:-1]

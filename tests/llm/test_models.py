@@ -119,3 +119,29 @@ def test_pages_give_their_article(spark, data_root):
     for row in page_text.extract_text(sample, model).limit(50).collect():
         inside = [b.text for b in page_text.blocks(row.html) if "article" in b.path]
         assert row.text == " ".join(inside)
+
+
+def made_up_page(i: int, text: str) -> str:
+    """A page that does not mark its article up."""
+    return (f'<html><body><div class="menu"><a>Home</a> <a>Topics {i}</a></div><div class="post"><h1>Title {i}</h1><p>{text}</p></div>'
+            f'<div class="sidebar">Read next {i}</div><div class="footer">All rights reserved {i}</div></body></html>')
+
+
+def test_pages_without_marked_articles(spark):
+    words = "river stone walked morning quiet under bridge seven boats passed slowly".split()
+    texts = [" ".join(words[(i + k * k) % 11] for k in range(30)) + "." for i in range(40)]
+    pages = spark.createDataFrame([(i, made_up_page(i, text)) for i, text in enumerate(texts)], "id int, html string")
+    for seed in (1, 2, 3):
+        model = page_text.train_labeller(pages, seed=seed)
+        found = {r.id: r.text for r in page_text.extract_text(pages, model).collect()}
+        assert found == {i: f"Title {i} {text}" for i, text in enumerate(texts)}
+
+
+def test_very_long_page_is_read_whole(spark, data_root):
+    """Comments and related links late on a long page are told from its text."""
+    model = page_text.train_labeller(spark.read.parquet(os.path.join(data_root, "sf0.01", "pages.parquet")))
+    text = [f"Paragraph {i} tells how the boats passed under the quiet bridge in the morning." for i in range(3000)]
+    body = "".join(f"<p>{line}</p>" for line in text)
+    page = f'<html><body><nav>Home</nav><article>{body}<div class="comments"><p>Great read, thanks!</p></div></article><footer>Imprint</footer></body></html>'
+    found = page_text.extract_text(spark.createDataFrame([(page,)], "html string"), model).first().text
+    assert found == " ".join(text)
