@@ -477,30 +477,33 @@ def fleet_warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 ARRIVAL_BATCHES = 4
 
 
-def _incremental(spark: SparkSession, source_dir: str, name: str, facts: bool):
+def _incremental(spark: SparkSession, source_dir: str, state_dir: str | None, facts: bool):
     from fleetline.plans.incremental import IncrementalFleet, arrival_cuts, incremental_root
 
     s = model(spark, source_dir).sources
     inc = IncrementalFleet(
-        spark, incremental_root(spark, name), s.vehicles, s.drivers, s.customers, s.trips
+        spark, state_dir or incremental_root(spark, "fleet_state"), s.vehicles, s.drivers, s.customers, s.trips
     )
     inc.run(s.telemetry, arrival_cuts(s.telemetry, ARRIVAL_BATCHES), facts=facts)
     return inc
 
 
-def clean_telemetry_incremental_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Clean pings kept current by merging raw pings arrival batch by batch."""
-    return _incremental(spark, source_dir, "clean_merge", facts=False).clean()
+def clean_telemetry_incremental_merge(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Clean pings kept current by merging raw pings arrival batch by batch.
+
+    With the ``state_dir`` of an earlier run it resumes after its last committed batch.
+    """
+    return _incremental(spark, source_dir, state_dir, facts=False).clean()
 
 
-def daily_summary_incremental_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Daily vehicle fact kept current by upserting only the vehicle-days a batch changes."""
-    return _incremental(spark, source_dir, "daily_upsert", facts=True).daily()
+def daily_summary_incremental_upsert(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Daily vehicle fact kept current by recomputing only the vehicles a batch touches; resumes like the merge."""
+    return _incremental(spark, source_dir, state_dir, facts=True).daily()
 
 
-def trip_summary_incremental_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Trip fact kept current by rewriting only the trips a batch changes."""
-    return _incremental(spark, source_dir, "trip_upsert", facts=True).trip_fact()
+def trip_summary_incremental_upsert(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Trip fact kept current by recomputing only the trips a batch touches; resumes like the merge."""
+    return _incremental(spark, source_dir, state_dir, facts=True).trip_fact()
 
 
 def ping_states(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,22 +1,21 @@
 """Keeping the clean pings and the facts current batch by batch.
 
 Raw pings arrive in batches (contiguous ranges of ``ingested_at``).  Each
-batch is merged into a stored clean table, and only the results it can
+batch is merged into the stored clean pings, and only the results it can
 change are recomputed:
 
-* every table is split into buckets by a hash of its key, and a batch writes
-  the buckets it changes as a new version, beside the old ones;
-* every fact row of a vehicle depends only on that vehicle's clean pings
-  (plus the masters), so the daily fact and the anomaly records are
-  recomputed for the vehicles the batch touched; trip rows are recomputed for
-  every trip those vehicles' pings carry;
-* one commit record per batch names the live version of every bucket of all
-  tables.  Buckets that have lost their last row are left out of it.  Until
-  that record is written the batch has changed nothing, so a stop at any step
-  is mended by running the batch again, and a committed batch is skipped.
+* the daily fact and the anomaly records depend only on a vehicle's own clean
+  pings (plus the masters), so they are recomputed for the vehicles the batch
+  touched; trip rows are recomputed for every trip those vehicles' pings carry;
+* all tables of a batch go into one new folder, and a record in the commit log
+  names that folder once it is complete.  Readers use the newest one.  A batch
+  stopped halfway has changed nothing and can be run again.
 
-Versions that no commit names any more stay on disk until their folder is
-removed; readers that started before a commit keep working.
+Batches are numbered by their source, such as one stream's checkpoint, and a
+committed batch is skipped.  Earlier folders stay until someone removes them, so
+running readers keep working.  Where the cluster has a table format with
+``MERGE INTO``, merge the clean pings and facts there instead, which avoids
+copying the rows that a batch leaves alone.
 
 The results after each batch equal the batch queries over all rows that
 have arrived so far.
@@ -29,7 +28,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from fleetline.config import DEFAULT_CONFIG, FleetConfig
@@ -37,7 +35,7 @@ from fleetline.operators import cleaning
 from fleetline.operators.anomalies import fact_anomaly_events
 from fleetline.operators.joins import bounded_broadcast
 from fleetline.plans.model import FleetModel
-from fleetline.plans.staging import checkpoint_root
+from fleetline.plans.publish import default_output_root
 from fleetline.schemas import (
     ANOMALY_COLUMNS,
     CLEAN_COLUMNS,
@@ -47,19 +45,10 @@ from fleetline.schemas import (
 )
 from fleetline.sources.tables import FleetSources
 
-BUCKET = "_bucket"
+COMMIT_SCHEMA = "number long, source string, batch_id long, cut_to timestamp_ntz, folder string, tables array<string>"
 
-COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("cut_from", T.TimestampNTZType()),
-        T.StructField("cut_to", T.TimestampNTZType()),
-        # "table/bucket" to the version folder that holds its rows.
-        T.StructField("live", T.MapType(T.StringType(), T.StringType())),
-    ]
-)
-
-Live = dict[str, str]
+#: Source of the batches that ``IncrementalFleet.run`` cuts itself.
+RANGES = "arrival ranges"
 
 #: Key column and columns of the stored tables.
 TABLES = {
@@ -84,10 +73,6 @@ TABLES = {
 }
 
 
-def _bucket(col: str, n: int):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(n)).cast("int")
-
-
 class IncrementalFleet:
     """Stored clean pings, daily fact, trip fact and anomaly records under ``root``."""
 
@@ -100,95 +85,70 @@ class IncrementalFleet:
         customers: DataFrame,
         trips: DataFrame,
         cfg: FleetConfig = DEFAULT_CONFIG,
-        buckets: int = 16,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.masters = (vehicles, drivers, customers, trips)
         self.cfg = cfg
-        self.buckets = buckets
-
-    # -- storage ------------------------------------------------------------
-    def _read(self, name: str, live: Live, buckets: set[int] | None = None) -> DataFrame:
-        """Live rows of a table, or of some of its buckets; an empty table if there are none."""
-        schema = TABLES[name][1]
-        paths = [
-            f"{self.root}/{name}/{version}/{BUCKET}={place.split('/')[1]}"
-            for place, version in sorted(live.items())
-            if place.startswith(f"{name}/") and (buckets is None or int(place.split("/")[1]) in buckets)
-        ]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
-
-    def _buckets_of(self, keys: DataFrame, column: str) -> set[int]:
-        """The buckets that ``keys`` fall into, at most as many as a table has."""
-        return {row[0] for row in keys.select(_bucket(column, self.buckets)).distinct().collect()}
-
-    def _write(self, name: str, rows: DataFrame, live: Live, buckets: set[int]) -> Live:
-        """Write ``buckets`` of a table as a new version and return what is live with it."""
-        version = uuid.uuid4().hex
-        path, key = f"{self.root}/{name}/{version}", TABLES[name][0]
-        rows.withColumn(BUCKET, _bucket(key, self.buckets)).write.partitionBy(BUCKET).parquet(path)
-        written = self.spark.read.schema(f"{key} string, {BUCKET} int").parquet(path)
-        filled = {row[0] for row in written.select(BUCKET).distinct().collect()}
-        kept = {place: v for place, v in live.items() if place not in {f"{name}/{b}" for b in buckets}}
-        return kept | {f"{name}/{b}": version for b in filled}
 
+    # -- commits ------------------------------------------------------------
     def committed(self) -> DataFrame:
         """The commit log: one row per applied batch."""
         try:
-            return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits")
+            return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/commits")
         except AnalysisException:
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
-    def _last_commit(self):
-        """The newest commit record, None before the first batch."""
-        return self.committed().orderBy(F.col("batch_id").desc()).first()
+    def _last_commit(self, source: str | None = None):
+        """The newest commit, of one source if given; None before the first."""
+        log = self.committed()
+        return (log.where(F.col("source") == source) if source else log).orderBy(F.desc("number")).first()
 
-    def _live(self) -> Live:
+    def _commit(self, source: str, batch_id: int, cut_to, folder: str, tables: list[str]) -> None:
+        """Put ``folder`` in force; one file, so it is there in full or not at all."""
         last = self._last_commit()
-        return dict(last.live or {}) if last else {}
+        row = (last.number + 1 if last else 0, source, batch_id, cut_to, folder, tables)
+        self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
 
-    def _commit(self, batch_id: int, cut_from, cut_to, live: Live) -> None:
-        """Make ``live`` the state in force; one file, so it is there in full or not at all."""
-        self.spark.createDataFrame([(batch_id, cut_from, cut_to, live)], COMMIT_SCHEMA).coalesce(1).write.mode(
-            "append"
-        ).json(f"{self.root}/_commits")
+    def _read(self, name: str) -> DataFrame:
+        """A table in force; empty before it is first written."""
+        last, schema = self._last_commit(), TABLES[name][1]
+        if not last or name not in last.tables:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{last.folder}/{name}")
 
     # -- current tables -----------------------------------------------------
     def clean(self) -> DataFrame:
-        return self._read("clean", self._live())
+        return self._read("clean")
 
     def daily(self) -> DataFrame:
-        return self._read("daily", self._live())
+        return self._read("daily")
 
     def trip_fact(self) -> DataFrame:
-        return self._read("trips", self._live())
+        return self._read("trips")
 
     def anomaly_records(self) -> DataFrame:
-        return self._read("anomalies", self._live())
+        return self._read("anomalies")
 
     def fact_anomaly_events(self) -> DataFrame:
         """The anomaly fact in force: stored records, idle ids and anomaly ids assigned now."""
         return number_stored_anomalies(self.spark, self.anomaly_records(), self.cfg)
 
     # -- one batch ----------------------------------------------------------
-    def merge_clean(self, raw_batch: DataFrame, live: Live) -> tuple[DataFrame, Live]:
-        """Merge a raw batch into a new version of the clean table.
+    def merge_clean(self, raw_batch: DataFrame, folder: str) -> None:
+        """Write the clean pings with the batch merged in, and what that can change.
 
-        Also returns the (vehicle_id, trip_id) pairs of the batch's winning rows
-        and of the stored rows they may replace: the vehicles and trips whose
-        results can change.
+        ``touched`` gets the (vehicle_id, trip_id) pairs of the batch's winning
+        rows and of the stored rows they may replace.
         """
         best_new = cleaning.keep_earliest_per_event(cleaning.valid_pings(raw_batch, self.masters[0], self.cfg))
         best_new = best_new.select(CLEAN_COLUMNS)
-        buckets = self._buckets_of(best_new, "event_id")
-        current = self._read("clean", live, buckets)
+        current = self.clean()
         keys = best_new.select("event_id").distinct()
         replaced = current.join(keys, current["event_id"].eqNullSafe(keys["event_id"]), "left_semi")
-        path = f"{self.root}/_touched/{uuid.uuid4().hex}"
-        best_new.unionByName(replaced).select("vehicle_id", "trip_id").distinct().write.parquet(path)
+        best_new.unionByName(replaced).select("vehicle_id", "trip_id").distinct().write.parquet(f"{folder}/touched")
         merged = cleaning.keep_earliest_per_event(current.unionByName(best_new))
-        return self.spark.read.parquet(path), self._write("clean", merged.select(CLEAN_COLUMNS), live, buckets)
+        merged.select(CLEAN_COLUMNS).write.parquet(f"{folder}/clean")
 
     def _model_for(self, clean: DataFrame, vehicle_ids: DataFrame) -> FleetModel:
         own = clean.join(bounded_broadcast(vehicle_ids, self.cfg.broadcast_row_limit), "vehicle_id", "left_semi")
@@ -196,48 +156,54 @@ class IncrementalFleet:
         raw = self.spark.createDataFrame([], TELEMETRY_SCHEMA)
         return FleetModel(self.spark, FleetSources(raw, v, d, c, t), self.cfg, clean=own)
 
-    def _upsert(self, name: str, keys: DataFrame, rows: DataFrame, columns: list[str], live: Live) -> Live:
-        """Replace all rows of ``keys`` by ``rows``, which may have none for some keys."""
-        key = TABLES[name][0]
-        buckets = self._buckets_of(keys, key)
-        kept = self._read(name, live, buckets).join(keys, key, "left_anti")
-        return self._write(name, kept.select(columns).unionByName(rows.select(columns)), live, buckets)
+    def _upsert(self, name: str, keys: DataFrame, rows: DataFrame, columns: list[str], folder: str) -> None:
+        """Write a table with all rows of ``keys`` replaced by ``rows``, which may have none for some keys."""
+        kept = self._read(name).join(keys, TABLES[name][0], "left_anti")
+        kept.select(columns).unionByName(rows.select(columns)).write.parquet(f"{folder}/{name}")
 
-    def upsert_facts(self, touched: DataFrame, live: Live) -> Live:
+    def upsert_facts(self, folder: str) -> None:
         """Recompute the daily fact, anomaly records and trip fact the batch can change."""
-        clean = self._read("clean", live)
+        clean = self.spark.read.schema(TABLES["clean"][1]).parquet(f"{folder}/clean")
+        last = self._last_commit()
+        # After batches without facts every vehicle is due.
+        all_due = last and "daily" not in last.tables
+        touched = (clean if all_due else self.spark.read.parquet(f"{folder}/touched")).select("vehicle_id", "trip_id")
         vehicles = bounded_broadcast(touched.select("vehicle_id").distinct(), self.cfg.broadcast_row_limit)
         m = self._model_for(clean, vehicles)
-        live = self._upsert("daily", vehicles, m.fact_daily_vehicle_summary, DAILY_FACT_COLUMNS, live)
-        live = self._upsert("anomalies", vehicles, _unnumbered_records(m), ANOMALY_COLUMNS, live)
+        self._upsert("daily", vehicles, m.fact_daily_vehicle_summary, DAILY_FACT_COLUMNS, folder)
+        self._upsert("anomalies", vehicles, _unnumbered_records(m), ANOMALY_COLUMNS, folder)
 
         # Trips carried by the touched vehicles' pings, now or before the batch,
         # recomputed from every vehicle that has pings on them.
         carried = clean.join(vehicles, "vehicle_id", "left_semi").select("trip_id")
         trips = carried.unionByName(touched.select("trip_id")).where(F.col("trip_id").isNotNull()).distinct()
         trip_vehicles = clean.join(trips, "trip_id", "left_semi").select("vehicle_id").distinct()
-        summary = self._model_for(clean, trip_vehicles).fact_trip_summary.join(trips, "trip_id", "left_semi")
-        return self._upsert("trips", trips, summary, TRIP_FACT_COLUMNS, live)
-
-    def apply_batch(self, batch_id: int, raw_batch: DataFrame, cut_from=None, cut_to=None, facts: bool = True) -> None:
-        """Merge one arrival batch and update the facts; a committed batch is skipped."""
-        last = self._last_commit()
+        by_trip = self._model_for(clean, trip_vehicles)
+        summary = by_trip.fact_trip_summary.join(trips, "trip_id", "left_semi")
+        self._upsert("trips", trips, summary, TRIP_FACT_COLUMNS, folder)
+        m.release()
+        by_trip.release()
+
+    def apply_batch(self, batch_id: int, raw_batch: DataFrame, cut_to=None, facts: bool = True, source: str = RANGES) -> None:
+        """Merge one batch of ``source`` and update the facts; one that is already committed is skipped."""
+        last = self._last_commit(source)
         if last and batch_id <= last.batch_id:
             return
-        touched, live = self.merge_clean(raw_batch, dict(last.live or {}) if last else {})
+        folder = f"{self.root}/state-{uuid.uuid4().hex}"
+        self.merge_clean(raw_batch, folder)
         if facts:
-            live = self.upsert_facts(touched, live)
-        self._commit(batch_id, cut_from, cut_to, live)
+            self.upsert_facts(folder)
+        self._commit(source, batch_id, cut_to, folder, list(TABLES) if facts else ["clean"])
 
     def run(self, raw: DataFrame, cuts: list, facts: bool = True) -> None:
-        """Apply the pings that arrived since the last commit, one batch up to each cut.
+        """Apply the pings that arrived since the last run, one batch up to each cut.
 
         The first batch takes everything up to its cut; pass the maximum
         ``ingested_at`` as the last cut to cover the whole table.  Cuts at or
         before the last committed one are passed over, so the cuts of a later
         run need not repeat those of an earlier one.
         """
-        last = self._last_commit()
+        last = self._last_commit(RANGES)
         batch_id, low = (last.batch_id + 1, last.cut_to) if last else (0, None)
         for high in sorted(cuts):
             if low is not None and high <= low:
@@ -245,7 +211,7 @@ class IncrementalFleet:
             arrived = F.col("ingested_at") <= F.lit(high)
             if low is not None:
                 arrived &= F.col("ingested_at") > F.lit(low)
-            self.apply_batch(batch_id, raw.where(arrived), low, high, facts=facts)
+            self.apply_batch(batch_id, raw.where(arrived), high, facts)
             batch_id, low = batch_id + 1, high
 
 
@@ -315,6 +281,5 @@ def arrival_cuts(raw: DataFrame, batches: int) -> list:
 
 
 def incremental_root(spark: SparkSession, name: str) -> str:
-    """A fresh state folder for one incremental run under the shared checkpoint folder."""
-    base = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir")
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    """A fresh state folder for one incremental run under the shared output folder."""
+    return f"{default_output_root(spark)}/{name}-{uuid.uuid4().hex}"

@@ -33,9 +33,11 @@ def timestamps_to_text(df: DataFrame) -> DataFrame:
 
 
 def default_output_root(spark: SparkSession) -> str:
-    """Shared folder for published output: the checkpoint folder, else the warehouse."""
-    root = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir")
-    return root.rstrip("/")
+    """Shared folder for published output: the checkpoint folder, or on a local master the warehouse."""
+    root = checkpoint_root(spark)
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:

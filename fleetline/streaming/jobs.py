@@ -47,7 +47,9 @@ def start_fleet_stream(
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        fleet.apply_batch(int(batch_id), batch, facts=facts)
+        # Batch numbers start anew with every checkpoint, whose query id tells them apart.
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        fleet.apply_batch(int(batch_id), batch, facts=facts, source=f"stream {query_id}")
 
     writer = pings.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

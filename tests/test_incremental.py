@@ -8,8 +8,9 @@ from __future__ import annotations
 import pytest
 
 from builders import model, ping, sources, ts, vehicle
+from fleetline import jobs
 from fleetline.plans.incremental import IncrementalFleet
-from fleetline.streaming import FleetStream
+from fleetline.streaming import FleetStream, start_fleet_stream
 
 VEHICLES = [vehicle("A"), vehicle("B"), vehicle("C")]
 
@@ -33,7 +34,7 @@ def second():
 
 def fleet(spark, root):
     s = sources(spark, first(), vehicles=VEHICLES)
-    return IncrementalFleet(spark, str(root), s.vehicles, s.drivers, s.customers, s.trips, buckets=4)
+    return IncrementalFleet(spark, str(root), s.vehicles, s.drivers, s.customers, s.trips)
 
 
 def rows(df):
@@ -89,6 +90,25 @@ def test_pings_that_land_between_runs_are_merged(spark, tmp_path):
     assert inc.committed().count() == 3
 
 
+def test_streams_with_new_checkpoints_lose_and_repeat_nothing(spark, tmp_path):
+    inc = fleet(spark, tmp_path / "tables")
+    inc.run(sources(spark, first()).telemetry, [ts("2025-01-26 10:00:30"), ts("2025-01-27 10:00:00")], facts=False)
+    for i, pings in enumerate((first(), second())):
+        sources(spark, pings).telemetry.coalesce(1).write.parquet(f"{tmp_path}/landing-{i}/file")
+        for _ in range(2):
+            start_fleet_stream(spark, f"{tmp_path}/landing-{i}/*", inc, f"{tmp_path}/checkpoint-{i}", facts=False).awaitTermination()
+    assert rows(inc.clean()) == rows(model(spark, first() + second(), vehicles=VEHICLES).clean_telemetry)
+    assert inc.committed().groupBy("source").count().count() == 3 and inc.committed().count() == 4
+
+
+def test_merge_resumes_from_its_state(spark, data_root, tmp_path):
+    folder = f"{data_root}/sf0.001"
+    once = rows(jobs.clean_telemetry_incremental_merge(spark, folder, str(tmp_path)))
+    log = spark.read.parquet(f"{tmp_path}/commits").count()
+    assert rows(jobs.clean_telemetry_incremental_merge(spark, folder, str(tmp_path))) == once == rows(jobs.clean_telemetry(spark, folder))
+    assert spark.read.parquet(f"{tmp_path}/commits").count() == log
+
+
 def test_fleet_without_anomalies_or_pings_has_empty_tables(spark, tmp_path):
     inc = fleet(spark, tmp_path)
     live = FleetStream(inc)
