@@ -76,31 +76,37 @@ def remove_boilerplate(
     row = F.xxhash64(site, *identity)
     # Per distinct text, so that the table stays small where many rows are copies.
     hits = saved(
-        docs.select(key.alias("key"), row.alias("row"), F.explode_outer(_lines(F.col(text))).alias("line"))
-        .select("key", "row", F.xxhash64("line").alias("line"))
+        # Hashed before the split, so once for a text and not for each of its lines.
+        docs.select(key.alias("key"), row.alias("row"), F.col(text).alias("text"))
+        .select("key", "row", F.posexplode_outer(_lines(F.col("text"))).alias("place", "line"))
+        .select("key", "row", "place", F.xxhash64("line").alias("line"))
         .join(common, "line")
-        .groupBy("key", "line", "passage")
+        .groupBy("key", "place", "line", "passage")
         .agg(F.min("row").alias("row"))
     )
     # The occurrence that stays: the first one in the row with the least hashes.
-    keepers = hits.where("passage").groupBy("line").agg(F.min(F.struct("key", "row")).alias("keeper"))
-    stays = F.when(F.col("keeper.key") == F.col("key"), F.xxhash64("keeper.row", "line"))
+    keepers = hits.where("passage").groupBy("line").agg(F.min(F.struct("key", "row", "place")).alias("keeper"))
+    stays = (F.col("keeper.key") == F.col("key")) & (F.col("keeper.place") == F.col("place"))
     found = saved(
         hits.join(bounded_broadcast(keepers, 1_000_000), "line", "left")
         .groupBy("key")
-        .agg(F.collect_set("line").alias("lines"), F.collect_set(stays).alias("stays"))
-        .select(F.struct("key", "lines", "stays").alias("_common"))
+        .agg(F.array_sort(F.collect_list(F.struct("place", F.when(stays, F.col("row")).alias("row")))).alias("places"))
+        .select(F.struct("key", "places").alias("_common"))
     )
     lines = _lines(F.col(text))
+    ours = F.filter("_common.places", lambda hit: ~hit["row"].eqNullSafe(row))
+    dropped = F.transform(ours, lambda hit: hit["place"])
 
-    def wanted(line: Column, place: Column) -> Column:
-        ours = F.array_contains("_common.stays", F.xxhash64(row, F.xxhash64(line)))
-        return ~F.array_contains("_common.lines", F.xxhash64(line)) | (ours & (F.array_position(lines, line) == place + 1))
+    def without_dropped(lines: Column) -> Column:
+        """The other lines, looked up by place: one pass, however many are dropped."""
+        places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
+        return F.array_join(F.transform(places, lambda place: F.get(lines, place)), "\n")
 
-    kept = F.filter(lines, wanted)
+    # As an argument of a lambda function, the split text is computed once.
+    kept = F.get(F.transform(F.array(lines), without_dropped), F.lit(0))
     joined = docs.join(bounded_broadcast(found, 200_000), key == F.col("_common.key"), "left")
-    cleaned = F.when(F.col("_common").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
-    removed = F.when(F.col("_common").isNull(), 0).otherwise(F.size(lines) - F.size(kept))
+    cleaned = F.when(F.col("_common").isNull(), F.col(text)).otherwise(kept)
+    removed = F.when(F.col("_common").isNull(), 0).otherwise(F.size(dropped))
     return joined.withColumns({"removed_lines": removed.cast("long"), text: cleaned}).select(
         *dict.fromkeys([*docs.columns, "removed_lines"])
     )
