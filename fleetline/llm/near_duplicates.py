@@ -1,10 +1,12 @@
 """Similarity join of texts on the Jaccard similarity of their word n-grams.
 
-Candidates come from MinHash LSH with fixed bands: every text has several labels,
-each a sequence of min-hashes, and texts that share the prefix of a label meet.
-All prefixes have one length, the greatest at which a pair at the threshold
-shares one with the wanted probability; it depends on the settings, not on the
-data.  Texts that meet are then compared exactly.
+Candidates come from a MinHash LSH forest.  Every tree is a trie of labels, each a
+sequence of min-hashes, and texts meet at the nodes that their labels share.  The
+search begins at full labels, where hardly any but similar texts meet.  What it
+finds there tells how similar the links of this corpus are, and so how many of
+them it missed; prefixes are shortened until the expected recall is met.  Tight
+copies need long prefixes only, links near the threshold need shorter ones.
+Texts that meet are then compared exactly.
 
 Copies and groups of near copies may hold a large part of all texts, so no step
 lists the pairs of a group:
@@ -32,21 +34,31 @@ from fleetline.operators.joins import bounded_broadcast
 
 @dataclass(frozen=True)
 class Forest:
-    """Shape of the LSH bands, one per tree, and the similarity they have to find."""
+    """Shape of the LSH forest, and the similarity and share of links it has to find."""
 
     words: int = 5
     threshold: float = 0.8
     trees: int = 20
     depth: int = 8
-    recall: float = 0.995
+    recall: float = 0.9975
     # Candidates whose estimated similarity lies this far below the threshold
     # are dropped before the exact comparison; five standard errors.
     margin: float = 0.17
 
-    def prefix(self) -> int:
-        """The longest prefix at which pairs at the threshold meet often enough."""
-        length = self.depth
-        while length > 1 and 1 - (1 - self.threshold**length) ** self.trees < self.recall:
+    def meeting(self, similarity: np.ndarray, length: int) -> np.ndarray:
+        """How likely texts of some similarity share a prefix of ``length`` in any tree."""
+        return 1 - (1 - similarity**length) ** self.trees
+
+    def prefix(self, similarity: np.ndarray, found: np.ndarray, length: int) -> int:
+        """The longest prefix, at most ``length``, that meets the wanted recall.
+
+        ``found`` counts the links of each ``similarity`` that prefixes of
+        ``length`` have found; each stands for those like it that were missed.
+        One link at the threshold is always expected, found or not.
+        """
+        similarity = np.append(similarity, self.threshold)
+        links = np.append(found / self.meeting(similarity[:-1], length), 1)
+        while length > 1 and links @ self.meeting(similarity, length) < self.recall * links.sum():
             length -= 1
         return length
 
@@ -77,10 +89,10 @@ def shingles(texts: list[str | None], n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _signatures(texts: list[str | None], forest: Forest) -> pd.DataFrame:
-    """Set digest, min-hash signature and one prefix hash per tree; null without words."""
+    """Set digest and min-hash signature, the labels of all trees in a row; null without words."""
     hashes, begins = shingles(texts, forest.words)
     filled = np.flatnonzero(begins[1:] > begins[:-1])
-    digest, signature, prefixes = (np.full(len(texts), None, object) for _ in range(3))
+    digest, signature = (np.full(len(texts), None, object) for _ in range(2))
     if len(filled):
         starts = begins[filled]
         sums = np.add.reduceat(hashes, starts), np.add.reduceat(mix(hashes), starts)
@@ -89,15 +101,10 @@ def _signatures(texts: list[str | None], forest: Forest) -> pd.DataFrame:
         for i, (factor, shift) in enumerate(seeds.T):
             values = ((hashes * (factor | np.uint64(1)) + shift) >> np.uint64(32)).astype(np.uint32)
             least[:, i] = np.minimum.reduceat(values, starts)
-        labels = least.reshape(len(filled), forest.trees, forest.depth).astype(np.uint64)
-        branch = np.broadcast_to(np.arange(1, forest.trees + 1, dtype=np.uint64), labels.shape[:2])
-        for level in range(forest.prefix()):
-            branch = mix(branch + labels[:, :, level])
         for i, row in enumerate(filled):
             digest[row] = sums[0][i].tobytes() + sums[1][i].tobytes()
             signature[row] = least[i].tobytes()
-            prefixes[row] = branch[i].astype(np.int64)
-    return pd.DataFrame({"digest": digest, "signature": signature, "prefixes": prefixes})
+    return pd.DataFrame({"digest": digest, "signature": signature})
 
 
 def _in_blocks(members: DataFrame, group: str, size: Column, most: int) -> DataFrame:
@@ -118,12 +125,13 @@ def _in_blocks(members: DataFrame, group: str, size: Column, most: int) -> DataF
     )
 
 
-def _compare(members: DataFrame, group: str, similar: Callable, schema: str) -> DataFrame:
+def _compare(members: DataFrame, group: str, similar: Callable) -> DataFrame:
     """Runs ``similar(rows)`` on the members of every pair of blocks of every group.
 
     ``similar`` gets the pandas rows of one pair and returns a matrix that tells
-    which rows are linked.  The result has, for every linked row, its number of
-    links inside the pair of blocks and the least row of its connected part.
+    which rows are linked, and a number for each row.  The result has, for every
+    linked row, its number of links inside the pair of blocks, the least row of
+    its connected part and that number as ``weakest``.
     """
 
     def whole_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -151,7 +159,7 @@ def _compare(members: DataFrame, group: str, similar: Callable, schema: str) ->
         for rows in whole_groups(batches):
             if len(rows) < 2:
                 continue
-            linked = similar(rows)
+            linked, weakest = similar(rows)
             np.fill_diagonal(linked, False)
             if rows["low"].iloc[0] != rows["high"].iloc[0]:
                 block = rows["block"].to_numpy()
@@ -167,10 +175,72 @@ def _compare(members: DataFrame, group: str, similar: Callable, schema: str) ->
                     break
                 least = lower
             found = degree > 0
-            yield pd.DataFrame({"a": reps[found], "b": least[found], "links": degree[found]})
+            yield pd.DataFrame(
+                {"a": reps[found], "b": least[found], "links": degree[found], "weakest": weakest[found]}
+            )
 
     keys = [group, "low", "high"]
-    return members.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(run, schema)
+    return members.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(
+        run, "a long, b long, links long, weakest long"
+    )
+
+
+def _nodes(texts: DataFrame, forest: Forest, length: int) -> DataFrame:
+    """``texts(rep, near)`` that meet others at ``length`` steps below a root: rep and node.
+
+    Texts with the same ``near`` are known to be connected, so nodes that hold
+    no others are left out.  A set of texts that meets in several trees counts once.
+    """
+    width = 4 * forest.depth
+    paths = [
+        F.xxhash64(F.lit(tree), F.substring("signature", tree * width + 1, 4 * length)) for tree in range(forest.trees)
+    ]
+    met = texts.select("rep", "near", F.explode(F.array(*paths)).alias("node"))
+    kept = (
+        met.groupBy("node")
+        .agg(
+            F.count("*").alias("n"),
+            F.sum(F.xxhash64("rep").cast("decimal(38,0)")).alias("sum"),
+            (F.min("near") < F.max("near")).alias("open"),
+        )
+        .where("open")
+        .groupBy("n", "sum")
+        .agg(F.min("node").alias("kept"))
+    )
+    return met.join(kept, F.col("node") == F.col("kept")).select("rep", "node")
+
+
+def candidate_edges(reps: DataFrame, forest: Forest) -> DataFrame:
+    """Edges (a, b) that connect all texts of ``reps(rep, copies, signature)`` that may be similar."""
+    values = forest.trees * forest.depth
+    least_equal = (forest.threshold - forest.margin) * values
+
+    def estimated(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs to compare exactly, and the equal min-hashes of each row's least similar partner."""
+        signatures = np.frombuffer(b"".join(rows["signature"]), np.uint32).reshape(len(rows), -1)
+        equal = np.zeros((len(rows), len(rows)), np.uint16)
+        for column in signatures.T:
+            equal += column[:, None] == column[None, :]
+        partners = np.where(equal >= forest.threshold * values, equal, np.uint16(values))
+        return equal >= least_equal, partners.min(axis=1)
+
+    signed = reps.select("rep", "copies", "signature")
+    texts, length, edges = reps.select("rep", "signature", F.col("rep").alias("near")), forest.depth, None
+    while True:
+        members = _in_blocks(_nodes(texts, forest, length).join(signed, "rep"), "node", F.lit(1), 1000)
+        found = saved(_compare(members, "node", estimated).select("a", "b", "weakest"))
+        edges = found if edges is None else edges.union(found)
+        # One row for each number of equal min-hashes.
+        links = (
+            edges.where(F.col("weakest") < values).groupBy("a").agg(F.min("weakest").alias("equal")).groupBy("equal").count()
+        ).collect()
+        similarity = np.array([row["equal"] / values for row in links])
+        wanted = forest.prefix(similarity, np.array([row["count"] for row in links]), length)
+        if wanted == length:
+            return edges.select("a", "b")
+        length = wanted
+        near = edges.groupBy(F.col("a").alias("rep")).agg(F.min("b").alias("near"))
+        texts = signed.join(near, "rep", "left").select("rep", "signature", F.coalesce("near", "rep").alias("near"))
 
 
 def link_near_duplicates(docs: DataFrame, identity: str, text: str = "text", forest: Forest = Forest()) -> DataFrame:
@@ -218,7 +288,7 @@ def _classify(docs: DataFrame, identity: str, text: str, forest: Forest) -> Data
     the least identity and place, and its exact repeats.
     """
 
-    @F.pandas_udf("digest binary, signature binary, prefixes array<long>")
+    @F.pandas_udf("digest binary, signature binary")
     def signatures(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = [t if isinstance(t, str) else None for t in batch]
@@ -239,34 +309,10 @@ def _classify(docs: DataFrame, identity: str, text: str, forest: Forest) -> Data
             F.min(F.struct(F.col("id").isNull().alias("missing"), "id", "place")).alias("least"),
             F.count("*").alias("copies"),
             F.first("signature").alias("signature"),
-            F.first("prefixes").alias("prefixes"),
         )
     )
 
-    # Texts that share a prefix, each set of texts once however many trees it meets in.
-    met = reps.select("rep", F.explode("prefixes").alias("prefix"))
-    groups = (
-        met.groupBy("prefix")
-        .agg(F.count("*").alias("n"), F.sum(F.xxhash64("rep").cast("decimal(38,0)")).alias("sum"))
-        .where("n > 1")
-        .groupBy("n", "sum")
-        .agg(F.min("prefix").alias("kept"))
-        .select("kept")
-    )
-    meeting = met.join(groups, F.col("prefix") == F.col("kept")).select("rep", "prefix")
-    signed = meeting.join(reps.select("rep", "copies", "signature"), "rep")
-    least_equal = (forest.threshold - forest.margin) * forest.trees * forest.depth
-
-    def estimated(rows: pd.DataFrame) -> np.ndarray:
-        values = np.frombuffer(b"".join(rows["signature"]), np.uint32).reshape(len(rows), -1)
-        equal = np.zeros((len(rows), len(rows)), np.uint16)
-        for column in values.T:
-            equal += column[:, None] == column[None, :]
-        return equal >= least_equal
-
-    schema = "a long, b long, links long"
-    candidates = _compare(_in_blocks(signed, "prefix", F.lit(1), 1000), "prefix", estimated, schema)
-    clusters = saved(connected_components(candidates.select("a", "b")))
+    clusters = saved(connected_components(candidate_edges(reps, forest)))
 
     # Exact comparison inside each candidate cluster.
     @F.pandas_udf("binary")
@@ -278,7 +324,7 @@ def _classify(docs: DataFrame, identity: str, text: str, forest: Forest) -> Data
                 out += [hashes[i:j].tobytes() for i, j in zip(begins[:-1], begins[1:], strict=True)]
             yield pd.Series(out, dtype=object)
 
-    def exact(rows: pd.DataFrame) -> np.ndarray:
+    def exact(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
         lists = [np.frombuffer(s, np.uint64) for s in rows["grams"]]
         sizes = np.array([len(x) for x in lists])
         owner = np.repeat(np.arange(len(lists)), sizes)
@@ -294,7 +340,8 @@ def _classify(docs: DataFrame, identity: str, text: str, forest: Forest) -> Data
             held = np.zeros((len(lists), width), np.float32)
             held[owner[part], column[part] - begin] = 1
             common += held @ held.T
-        return common >= forest.threshold * (sizes[:, None] + sizes[None, :] - common) - 1e-3
+        linked = common >= forest.threshold * (sizes[:, None] + sizes[None, :] - common) - 1e-3
+        return linked, sizes
 
     chosen = bounded_broadcast(clusters.select(F.col("node").alias("rep"), "component"), 500_000)
     wanted = docs.select(place.alias("rep"), F.col(text).alias("_text")).join(chosen, "rep")
@@ -304,7 +351,7 @@ def _classify(docs: DataFrame, identity: str, text: str, forest: Forest) -> Data
         .join(reps.select("rep", "copies"), "rep")
     )
     weight = F.greatest(F.lit(4000), F.octet_length("grams"))
-    verified = saved(_compare(_in_blocks(grams, "component", weight, 4_000_000), "component", exact, schema))
+    verified = saved(_compare(_in_blocks(grams, "component", weight, 4_000_000), "component", exact))
 
     classes = connected_components(verified.select("a", "b")).withColumnRenamed("node", "rep")
     links = verified.groupBy(F.col("a").alias("rep")).agg(F.sum("links").alias("links"))

@@ -6,11 +6,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from fleetline.llm.decontamination import mark_contamination
 from fleetline.llm.line_spread import remove_boilerplate
-from fleetline.llm.near_duplicates import keep_one_of_each, link_near_duplicates
+from fleetline.llm.near_duplicates import Forest, keep_one_of_each, link_near_duplicates
 from fleetline.llm.quality_rules import COUNTS, judge_quality, text_counts
 
 ODD_TEXTS = [None, "", " \n\t ", "one", "É é\x1cx a b", "a b c a b c a b c", "x\nx\n\nx \nx", "# $5 <b> | %\n&&", "\n" * 50]
@@ -86,6 +87,32 @@ def test_similar_texts_match_brute_force(spark):
     assert link_near_duplicates(docs.limit(0), "id").count() == 0
 
 
+def test_prefixes_shorten_until_the_recall_is_met():
+    forest = Forest()
+    tight, loose = np.array([0.97]), np.array([0.8])
+    assert forest.prefix(tight, np.array([5000]), forest.depth) == forest.depth
+    assert forest.prefix(loose, np.array([5000]), forest.depth) == forest.prefix(loose[:0], loose[:0], forest.depth) == 6
+    assert 6 < forest.prefix(np.append(tight, loose), np.array([5000, 500]), forest.depth) <= forest.depth
+    assert forest.prefix(loose, np.array([5000]), 6) == 6
+
+
+def test_links_found_among_documents(spark, data_root):
+    """Recall and precision of links on whole documents, against all pairs with a common run of words."""
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text")
+    holders, sizes = {}, {}
+    for row in docs.collect():
+        found = words(row.text)
+        grams = {tuple(found[i : i + 5]) for i in range(max(1, len(found) - 4))} if found else set()
+        sizes[row.doc_id] = len(grams)
+        for gram in grams:
+            holders.setdefault(gram, []).append(row.doc_id)
+    common = Counter((a, b) for ids in holders.values() if len(ids) > 1 for a in ids for b in ids if a != b)
+    expected = Counter(a for (a, b), n in common.items() if n >= 0.8 * (sizes[a] + sizes[b] - n))
+    found = {r.doc_id: r.n_links for r in link_near_duplicates(docs, "doc_id").collect()}
+    assert all(found[i] <= expected[i] for i in found)
+    assert sum(found.values()) >= 0.99 * sum(expected.values()) > 0
+
+
 def test_repeated_and_missing_identities_stay_documents_of_their_own(spark):
     one, other = (" ".join(f"{letter}{i}" for i in range(60)) for letter in "ab")
     rows = [(1, one), (1, other), (2, f"{other} end"), (None, f"{one} end"), (3, f"{one} stop"), (None, "alone"), (5, one)]
@@ -175,3 +202,12 @@ def test_passages_on_two_sites_stay_once(spark):
     assert all(found[i].text.split("\n")[0] == f"start {i}" and short in found[i].text for i in range(6))
     assert [found[i].text for i in (6, 7)] == [f"{own}\nend"] * 2
     assert sorted(found[i].text for i in range(8, 14)) == [""] * 5 + [f"copied {shared}"]
+
+
+def test_long_text_of_common_lines_keeps_its_own(spark):
+    """A text of 30,000 lines, most of them common, with its own lines at both ends and between."""
+    rows = [("\n".join(f"own {site}" if i % 1000 in (0, 999) else f"common {i % 7000}" for i in range(30_000)), site) for site in range(4)]
+    found = remove_boilerplate(spark.createDataFrame(rows, "text string, source int"), min_sites=3).collect()
+    assert sorted((r.source, r.text, r.removed_lines) for r in found) == [
+        (site, "\n".join([f"own {site}"] * 60), 29_940) for site in range(4)
+    ]
