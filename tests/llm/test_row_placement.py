@@ -84,3 +84,12 @@ def test_components_of_a_path_a_star_and_loops(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 140)] + [(7, 7), (5, 4), (200, 200)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert found == {**dict.fromkeys(range(61), 0), **dict.fromkeys(range(100, 140), 100)}
+
+
+def test_components_around_hubs(spark):
+    """Two stars of 3,000 leaves, one with its hub in the middle of the ids, joined by a path."""
+    edges = [(3000, i) for i in range(6001) if i % 2] + [(7000, i) for i in range(7001, 10_001)] + [(1, 6500), (6500, 7001), (20_000, 20_001)]
+    found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
+    nodes = {node for edge in edges for node in edge}
+    assert {r.node: r.component for r in found} == {node: 1 if node < 20_000 else 20_000 for node in nodes}
+    assert len(found) == len(nodes)
