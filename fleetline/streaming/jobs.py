@@ -31,20 +31,20 @@ def start_fleet_stream(
     landing_dir: str,
     fleet: IncrementalFleet,
     checkpoint_location: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = 1,
     facts: bool = True,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the stream from ``landing_dir`` into the tables of ``fleet``.
 
-    With ``available_now`` the query processes every file present and stops;
+    Without ``max_files_per_trigger`` a micro-batch takes every file that has
+    landed.  With ``available_now`` the query processes every file present and stops;
     otherwise it keeps polling the folder for new files.
     """
-    pings = (
-        spark.readStream.schema(RAW_TELEMETRY_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(landing_dir)
-    )
+    files = spark.readStream.schema(RAW_TELEMETRY_SCHEMA)
+    if max_files_per_trigger is not None:
+        files = files.option("maxFilesPerTrigger", max_files_per_trigger)
+    pings = files.parquet(landing_dir)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         # Batch numbers start anew with every checkpoint, whose query id tells them apart.
