@@ -16,6 +16,22 @@ from fleetline.functions.states import is_idle, is_running, is_stopped
 from fleetline.functions.timeparts import date_key
 from fleetline.schemas import DAILY_FACT_COLUMNS, TRIP_FACT_COLUMNS
 
+#: Columns of the metrics that the facts and the anomaly detectors read.
+FACT_INPUTS = [
+    "event_id",
+    "vehicle_id",
+    "driver_id",
+    "trip_id",
+    "event_timestamp",
+    "latitude",
+    "longitude",
+    "speed_kmph",
+    "ignition_status",
+    "time_to_prev_secs",
+    "calc_speed_kmph",
+    "dist_to_prev_km",
+]
+
 
 def _gap_where(flag):
     return F.sum(F.when(flag, zero_if_null(F.col("time_to_prev_secs"), "long")).otherwise(0))

@@ -4,9 +4,9 @@ Raw pings arrive in batches (contiguous ranges of ``ingested_at``).  Each
 batch is merged into the stored clean pings, and only the results it can
 change are recomputed:
 
-* the daily fact and the anomaly records depend only on a vehicle's own clean
-  pings (plus the masters), so they are recomputed for the vehicles the batch
-  touched; trip rows are recomputed for every trip those vehicles' pings carry;
+* motion is measured anew on the vehicle-days the batch changed, the next day of
+  the same vehicle, whose first gap changes too, and all days of the trips these
+  carry; idle episodes, which may span days, for the whole vehicle;
 * all tables of a batch go into one new folder, and a record in the commit log
   names that folder once it is complete.  Readers use the newest one.  A batch
   stopped halfway has changed nothing and can be run again.
@@ -26,14 +26,17 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from fleetline.config import DEFAULT_CONFIG, FleetConfig
+from fleetline.functions.timeparts import date_key
 from fleetline.operators import cleaning
-from fleetline.operators.anomalies import fact_anomaly_events
+from fleetline.operators.anomalies import fact_anomaly_events, idle_episodes_detail
+from fleetline.operators.facts import FACT_INPUTS, fact_daily_vehicle_summary
 from fleetline.operators.joins import bounded_broadcast
+from fleetline.operators.motion import PING_ORDER, with_metrics_sliced
 from fleetline.plans.model import FleetModel
 from fleetline.plans.publish import default_output_root
 from fleetline.schemas import (
@@ -50,25 +53,24 @@ COMMIT_SCHEMA = "number long, source string, batch_id long, cut_to timestamp_ntz
 #: Source of the batches that ``IncrementalFleet.run`` cuts itself.
 RANGES = "arrival ranges"
 
-#: Key column and columns of the stored tables.
+DAY = ["vehicle_id", "date_id"]
+
+#: Columns of the stored tables.
 TABLES = {
-    "clean": ("event_id", TELEMETRY_SCHEMA),
+    "clean": TELEMETRY_SCHEMA,
     "daily": (
-        "vehicle_id",
         "date_id int, vehicle_id string, total_distance_km double, running_hours double, idle_hours double,"
-        " avg_speed double, max_speed double, trip_count long, anomaly_count long",
+        " avg_speed double, max_speed double, trip_count long, anomaly_count long"
     ),
     "anomalies": (
-        "vehicle_id",
         "event_id string, vehicle_id string, driver_id string, trip_id string, anomaly_type string, severity string,"
-        " start_time timestamp_ntz, end_time timestamp_ntz, duration_secs long, lat double, long double",
+        " start_time timestamp_ntz, end_time timestamp_ntz, duration_secs long, lat double, long double"
     ),
     "trips": (
-        "trip_id",
         "trip_id string, vehicle_id string, driver_id string, origin_city string, destination_city string,"
         " status string, planned_start timestamp_ntz, planned_end timestamp_ntz, actual_start timestamp_ntz,"
         " actual_end timestamp_ntz, actual_distance_km double, avg_speed double, max_speed double,"
-        " idle_time_mins double, stoppage_count long",
+        " idle_time_mins double, stoppage_count long"
     ),
 }
 
@@ -112,7 +114,7 @@ class IncrementalFleet:
 
     def _read(self, name: str) -> DataFrame:
         """A table in force; empty before it is first written."""
-        last, schema = self._last_commit(), TABLES[name][1]
+        last, schema = self._last_commit(), TABLES[name]
         if not last or name not in last.tables:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(f"{last.folder}/{name}")
@@ -138,51 +140,96 @@ class IncrementalFleet:
     def merge_clean(self, raw_batch: DataFrame, folder: str) -> None:
         """Write the clean pings with the batch merged in, and what that can change.
 
-        ``touched`` gets the (vehicle_id, trip_id) pairs of the batch's winning
-        rows and of the stored rows they may replace.
+        Only events on both sides are compared; all other rows are copied as they
+        are.  Events are matched by a hash, so that ids are not shuffled; a chance
+        match merely sends more rows to the comparison.  ``touched`` gets the
+        vehicle, day and trip of the batch's rows and of the stored rows they may
+        replace.
         """
-        best_new = cleaning.keep_earliest_per_event(cleaning.valid_pings(raw_batch, self.masters[0], self.cfg))
-        best_new = best_new.select(CLEAN_COLUMNS)
-        current = self.clean()
-        keys = best_new.select("event_id").distinct()
-        replaced = current.join(keys, current["event_id"].eqNullSafe(keys["event_id"]), "left_semi")
-        best_new.unionByName(replaced).select("vehicle_id", "trip_id").distinct().write.parquet(f"{folder}/touched")
-        merged = cleaning.keep_earliest_per_event(current.unionByName(best_new))
-        merged.select(CLEAN_COLUMNS).write.parquet(f"{folder}/clean")
-
-    def _model_for(self, clean: DataFrame, vehicle_ids: DataFrame) -> FleetModel:
-        own = clean.join(bounded_broadcast(vehicle_ids, self.cfg.broadcast_row_limit), "vehicle_id", "left_semi")
+        new = cleaning.keep_earliest_per_event(cleaning.valid_pings(raw_batch, self.masters[0], self.cfg))
+        new = self._written(new.select(CLEAN_COLUMNS), f"{folder}/new").withColumn("_code", F.xxhash64("event_id"))
+        current = self.clean().withColumn("_code", F.xxhash64("event_id"))
+        both = current.select("_code").join(new.select("_code"), "_code", "left_semi").distinct()
+        both = bounded_broadcast(self._written(both, f"{folder}/in_both"), self.cfg.broadcast_row_limit)
+        replaced = current.join(both, "_code", "left_semi")
+        best = cleaning.keep_earliest_per_event(replaced.unionByName(new.join(both, "_code", "left_semi")))
+        alone = current.unionByName(new).join(both, "_code", "left_anti")
+        alone.select(CLEAN_COLUMNS).unionByName(best.select(CLEAN_COLUMNS)).write.parquet(f"{folder}/clean")
+        _days_and_trips(new.unionByName(replaced)).write.parquet(f"{folder}/touched")
+
+    def _written(self, df: DataFrame, path: str) -> DataFrame:
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def _model_for(self, clean: DataFrame) -> FleetModel:
         v, d, c, t = self.masters
         raw = self.spark.createDataFrame([], TELEMETRY_SCHEMA)
-        return FleetModel(self.spark, FleetSources(raw, v, d, c, t), self.cfg, clean=own)
+        return FleetModel(self.spark, FleetSources(raw, v, d, c, t), self.cfg, clean=clean)
 
-    def _upsert(self, name: str, keys: DataFrame, rows: DataFrame, columns: list[str], folder: str) -> None:
-        """Write a table with all rows of ``keys`` replaced by ``rows``, which may have none for some keys."""
-        kept = self._read(name).join(keys, TABLES[name][0], "left_anti")
-        kept.select(columns).unionByName(rows.select(columns)).write.parquet(f"{folder}/{name}")
+    def _due(self, clean: DataFrame, folder: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+        """What the batch can change: vehicles, trips, vehicle-days, and the days just before those.
 
-    def upsert_facts(self, folder: str) -> None:
-        """Recompute the daily fact, anomaly records and trip fact the batch can change."""
-        clean = self.spark.read.schema(TABLES["clean"][1]).parquet(f"{folder}/clean")
+        All of it is told from the distinct days and trips of the vehicles.
+        """
+        carried = self._written(_days_and_trips(clean), f"{folder}/carried")
         last = self._last_commit()
         # After batches without facts every vehicle is due.
         all_due = last and "daily" not in last.tables
-        touched = (clean if all_due else self.spark.read.parquet(f"{folder}/touched")).select("vehicle_id", "trip_id")
-        vehicles = bounded_broadcast(touched.select("vehicle_id").distinct(), self.cfg.broadcast_row_limit)
-        m = self._model_for(clean, vehicles)
-        self._upsert("daily", vehicles, m.fact_daily_vehicle_summary, DAILY_FACT_COLUMNS, folder)
-        self._upsert("anomalies", vehicles, _unnumbered_records(m), ANOMALY_COLUMNS, folder)
-
-        # Trips carried by the touched vehicles' pings, now or before the batch,
-        # recomputed from every vehicle that has pings on them.
-        carried = clean.join(vehicles, "vehicle_id", "left_semi").select("trip_id")
-        trips = carried.unionByName(touched.select("trip_id")).where(F.col("trip_id").isNotNull()).distinct()
-        trip_vehicles = clean.join(trips, "trip_id", "left_semi").select("vehicle_id").distinct()
-        by_trip = self._model_for(clean, trip_vehicles)
-        summary = by_trip.fact_trip_summary.join(trips, "trip_id", "left_semi")
-        self._upsert("trips", trips, summary, TRIP_FACT_COLUMNS, folder)
+        touched = carried if all_due else self.spark.read.schema(carried.schema).parquet(f"{folder}/touched")
+        in_order = Window.partitionBy("vehicle_id").orderBy("date_id")
+        days = (
+            carried.select(*DAY, F.lit(False).alias("changed"))
+            .unionByName(touched.select(*DAY, F.lit(True).alias("changed")))
+            .groupBy(*DAY)
+            .agg(F.max("changed").alias("changed"))
+            .withColumn("changed", F.col("changed") | F.lag("changed", 1, False).over(in_order))
+        )
+        changed = days.where("changed").select(*DAY)
+        trips = carried.join(changed, DAY, "left_semi").select("trip_id").unionByName(touched.select("trip_id"))
+        trips = self._written(trips.where(F.col("trip_id").isNotNull()).distinct(), f"{folder}/due_trips")
+        on_trips = carried.join(trips, "trip_id", "left_semi").select(*DAY, F.lit(True).alias("due"))
+        due = (
+            days.select(*DAY, F.col("changed").alias("due"))
+            .unionByName(on_trips)
+            .groupBy(*DAY)
+            .agg(F.max("due").alias("due"))
+            .withColumn("before_due", ~F.col("due") & F.lead("due", 1, False).over(in_order))
+        )
+        due = self._written(due.where("due or before_due"), f"{folder}/due_days")
+        parts = touched.select("vehicle_id").distinct(), trips, due.where("due").select(*DAY), due.where("before_due").select(*DAY)
+        return tuple(bounded_broadcast(part, self.cfg.broadcast_row_limit) for part in parts)
+
+    def upsert_facts(self, folder: str) -> None:
+        """Recompute the daily fact, anomaly records and trip fact the batch can change."""
+        clean = self.spark.read.schema(TABLES["clean"]).parquet(f"{folder}/clean")
+        vehicles, trips, days, days_before = self._due(clean, folder)
+        dated = clean.withColumn("date_id", date_key("event_timestamp"))
+        # The first ping of a due day is measured from the last one of the day before.
+        order = PING_ORDER + [c for c in CLEAN_COLUMNS if c not in PING_ORDER]
+        last_pings = dated.join(days_before, DAY, "left_semi").groupBy(*DAY).agg(F.max(F.struct(*order)).alias("_last"))
+        pings = dated.join(days, DAY, "left_semi").select(CLEAN_COLUMNS).unionByName(last_pings.select("_last.*"))
+        m = self._model_for(pings)
+        metrics = with_metrics_sliced(pings, self.cfg).withColumn("date_id", date_key("event_timestamp"))
+        m.metrics_sliced = m.stager.stage(metrics.join(days, DAY, "left_semi").select(FACT_INPUTS), "telemetry_with_metrics")
+        m.idle_detail = m.stager.stage(
+            idle_episodes_detail(clean.join(vehicles, "vehicle_id", "left_semi"), self.cfg), "idle_episodes"
+        )
+
+        stored, idling = self.anomaly_records(), F.col("anomaly_type") == "EXCESSIVE_IDLING"
+        of_pings = stored.where(~idling).withColumn("date_id", date_key("start_time")).join(days, DAY, "left_anti")
+        kept = stored.where(idling).join(vehicles, "vehicle_id", "left_anti").unionByName(of_pings.drop("date_id"))
+        anomalies = kept.select(ANOMALY_COLUMNS).unionByName(_unnumbered_records(m).select(ANOMALY_COLUMNS))
+        anomalies = self._written(anomalies, f"{folder}/anomalies")
+
+        # An idle episode counts on the day it began, which may be none of the due days.
+        motion = [c for c in DAILY_FACT_COLUMNS if c != "anomaly_count"]
+        stats = self.daily().join(days, DAY, "left_anti").select(motion).unionByName(m.daily_stats.select(motion))
+        fact_daily_vehicle_summary(stats, anomalies).write.parquet(f"{folder}/daily")
+
+        summary = m.fact_trip_summary.join(trips, "trip_id", "left_semi").select(TRIP_FACT_COLUMNS)
+        others = self.trip_fact().join(trips, "trip_id", "left_anti").select(TRIP_FACT_COLUMNS)
+        others.unionByName(summary).write.parquet(f"{folder}/trips")
         m.release()
-        by_trip.release()
 
     def apply_batch(self, batch_id: int, raw_batch: DataFrame, cut_to=None, facts: bool = True, source: str = RANGES) -> None:
         """Merge one batch of ``source`` and update the facts; one that is already committed is skipped."""
@@ -215,6 +262,11 @@ class IncrementalFleet:
             batch_id, low = batch_id + 1, high
 
 
+def _days_and_trips(pings: DataFrame) -> DataFrame:
+    """The distinct vehicle, day and trip of the pings."""
+    return pings.select("vehicle_id", date_key("event_timestamp").alias("date_id"), "trip_id").distinct()
+
+
 def _unnumbered_records(m: FleetModel) -> DataFrame:
     """Anomaly records of a model with idle records left unnumbered (event_id null)."""
     idling = (

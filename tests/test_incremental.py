@@ -116,3 +116,19 @@ def test_fleet_without_anomalies_or_pings_has_empty_tables(spark, tmp_path):
     inc.apply_batch(0, sources(spark, first()[:2]).telemetry)
     assert live.gps_jump_alerts().count() == live.idle_episodes().count() == 0
     assert live.fact_anomaly_events().count() == 0 and live.trip_summary().count() == 1
+
+
+def test_late_pings_make_only_their_days_and_trips_due(spark, tmp_path):
+    """A late ping lengthens an idle episode that began the day before, which then counts there."""
+    inc = fleet(spark, tmp_path)
+    early = [ping(f"A{d}", "A", f"2025-01-{d} 12:00:00", speed=20.0, trip_id=f"T{d}", lat=12 + d / 100) for d in range(10, 20)]
+    early += [ping(f"I{m}", "B", f"2025-01-14 23:{m}:00", trip_id=None) for m in (50, 54, 58)]
+    late = [ping("L1", "A", "2025-01-12 13:00:00", speed=30.0, trip_id="T12")]
+    late += [ping(f"J{m}", "B", f"2025-01-15 00:0{m}:00", trip_id=None) for m in (2, 6)]
+    inc.apply_batch(0, sources(spark, early).telemetry)
+    assert inc.anomaly_records().count() == 0
+    inc.apply_batch(1, sources(spark, late).telemetry)
+    due = spark.read.parquet(f"{inc._last_commit().folder}/due_days").where("due")
+    assert sorted((r.vehicle_id, r.date_id) for r in due.collect()) == [("A", 20250112), ("A", 20250113), ("B", 20250115)]
+    assert inc.daily().where("vehicle_id = 'B' and date_id = 20250114").first().anomaly_count == 1
+    same_as_batch(spark, inc, early + late)
