@@ -217,7 +217,9 @@ def telemetry_quarantine(
     the kept row counts -1 (the copy with the earliest ``ingested_at`` among
     those equal to the kept row), summed per distinct full row.  Both steps are
     decomposable aggregates, so a group holding a large share of the rows is
-    combined map-side.
+    combined map-side.  Only events that come more than once take part: their ids
+    are counted by hash first, and a chance match merely adds an event with
+    nothing to drop.
     """
     all_cols = RAW_TELEMETRY_SCHEMA.names
     flagged = with_registry_flag(raw, vehicles, cfg, known)
@@ -232,7 +234,11 @@ def telemetry_quarantine(
     )
     invalid = flagged.where(~is_valid).select(*all_cols, reasons.alias("reasons"))
 
-    valid = flagged.where(is_valid).select(all_cols)
+    valid = flagged.where(is_valid).select(*all_cols, F.xxhash64("event_id").alias("_code"))
+    repeated = valid.groupBy("_code").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_code")
+    # A hash takes a fraction of the memory of the ids that the limit is meant for.
+    repeated = bounded_broadcast(repeated, 4 * cfg.broadcast_row_limit)
+    valid = valid.join(repeated, "_code", "left_semi").select(all_cols)
     order = ["event_timestamp"] + [c for c in CLEAN_COLUMNS if c != "event_timestamp"] + ["ingested_at"]
     kept = valid.groupBy("event_id").agg(F.min(F.struct(*order)).alias("_k")).select([F.col("_k." + c) for c in all_cols])
     repeats = (

@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetline.config import DEFAULT_CONFIG, FleetConfig
+from fleetline.operators.facts import FACT_INPUTS
+from fleetline.operators.motion import with_metrics_sliced
 from fleetline.operators.quality import telemetry_quarantine
+from fleetline.operators.sequence import SLICE
 from fleetline.plans.model import FleetModel
 from fleetline.plans.publish import export_csv, publish_warehouse
 
@@ -41,9 +44,13 @@ def refresh(
 ) -> DataFrame:
     """Replace all published tables; return ``table_name, row_count`` read back."""
     m = FleetModel.from_dir(spark, source_dir, cfg, processed_at=processed_at)
+    # The clean pings are published first, and everything else reads that copy.
+    m.clean_unstaged.write.mode("overwrite").parquet(f"{warehouse_dir}/clean_telemetry")
+    m.clean_telemetry = spark.read.parquet(f"{warehouse_dir}/clean_telemetry")
+    metrics = with_metrics_sliced(m.clean_telemetry, cfg).select(*FACT_INPUTS, SLICE)
+    m.metrics_sliced = m.stager.stage(metrics, "telemetry_with_metrics")
     tables = m.published()
     summary = publish_warehouse(spark, tables, warehouse_dir)
-    m.clean_telemetry.write.mode("overwrite").parquet(f"{warehouse_dir}/clean_telemetry")
     write_quarantine(m, warehouse_dir)
     if csv_dir:
         published = {
