@@ -9,6 +9,7 @@ from frames import unmatched
 
 from fleetline.plans.model import FleetModel
 from fleetline.plans.refresh import refresh
+from fleetline.plans.staging import Stager
 
 PROCESSED_AT = "2025-07-07 00:00:00"
 
@@ -37,3 +38,11 @@ def test_second_refresh_replaces_every_table(spark, data_root, tmp_path):
         assert len(lines) == len(rows), name
     clean, quarantined = (spark.read.parquet(f"{warehouse}/{name}") for name in ("clean_telemetry", "telemetry_quarantine"))
     assert clean.count() + quarantined.count() == spark.read.parquet(f"{source}/telemetry_events.parquet").count()
+
+
+def test_clean_pings_are_written_once(spark, data_root, tmp_path, monkeypatch):
+    """The published copy serves the other tables, so none is staged beside it."""
+    staged, stage = [], Stager.stage
+    monkeypatch.setattr(Stager, "stage", lambda self, df, name: staged.append(name) or stage(self, df, name))
+    refresh(spark, os.path.join(data_root, "sf0.001"), str(tmp_path))
+    assert "telemetry_with_metrics" in staged and "clean_telemetry" not in staged
