@@ -110,40 +110,50 @@ def idle_episodes_detail(
     boundary are then merged per vehicle.  Time alone bounds their number: runs
     of one slice lie at least the gap apart, however many pings they hold.
     """
+    return episodes_of_runs(idle_runs(metrics_sliced, cfg), cfg)
+
+
+def _opens(previous: str, current: str, cfg: FleetConfig):
+    gap = elapsed_seconds(F.col(previous), F.col(current))
+    return (F.col(previous).isNull() | (gap > cfg.idle_gap_secs)).cast("long")
+
+
+def idle_runs(metrics_sliced: DataFrame, cfg: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The parts of idle episodes that lie in one time slice each; they depend on the pings of that slice only."""
     if SLICE not in metrics_sliced.columns:
         metrics_sliced = add_time_slice(
             metrics_sliced, "event_timestamp", cfg.sequence_bucket_secs
         )
     first_ping = ["event_timestamp", "event_id", "driver_id", "trip_id", "latitude", "longitude"]
-
-    def opens(previous: str, current: str):
-        gap = elapsed_seconds(F.col(previous), F.col(current))
-        return (F.col(previous).isNull() | (gap > cfg.idle_gap_secs)).cast("long")
-
     in_slice = Window.partitionBy("vehicle_id", SLICE).orderBy("event_timestamp", "event_id")
-    runs = (
+    return (
         metrics_sliced.where(is_idle())
         .select("vehicle_id", SLICE, *first_ping)
         .withColumn("_previous", F.lag("event_timestamp").over(in_slice))
-        .withColumn("_run", F.sum(opens("_previous", "event_timestamp")).over(in_slice))
+        .withColumn("_run", F.sum(_opens("_previous", "event_timestamp", cfg)).over(in_slice))
         .groupBy("vehicle_id", SLICE, "_run")
         .agg(
             F.min("event_timestamp").alias("start_time"),
             F.max("event_timestamp").alias("end_time"),
             F.count(F.lit(1)).alias("idle_pings"),
-            F.min(F.struct(*first_ping)).alias("_first"),
+            F.min(F.struct(*first_ping)).alias("first_ping"),
         )
+        .drop(SLICE, "_run")
     )
-    per_vehicle = Window.partitionBy("vehicle_id").orderBy(SLICE, "_run")
+
+
+def episodes_of_runs(runs: DataFrame, cfg: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Idle episodes from all :func:`idle_runs` of their vehicles."""
+    per_vehicle = Window.partitionBy("vehicle_id").orderBy("start_time")
     episodes = (
         runs.withColumn("_previous", F.lag("end_time").over(per_vehicle))
-        .withColumn("episode_num", F.sum(opens("_previous", "start_time")).over(per_vehicle))
+        .withColumn("episode_num", F.sum(_opens("_previous", "start_time", cfg)).over(per_vehicle))
         .groupBy("vehicle_id", "episode_num")
         .agg(
             F.min("start_time").alias("start_time"),
             F.max("end_time").alias("end_time"),
             F.sum("idle_pings").alias("idle_pings"),
-            F.min("_first").alias("_first"),
+            F.min("first_ping").alias("_first"),
         )
     )
     return episodes.select(

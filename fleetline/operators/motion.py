@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,15 @@ from fleetline.config import DEFAULT_CONFIG, FleetConfig
 from fleetline.functions.geo import haversine_km, implied_speed_kmph
 from fleetline.functions.states import is_stopped
 from fleetline.functions.timeparts import elapsed_seconds
-from fleetline.operators.sequence import SLICE, add_time_slice, previous_values
+from fleetline.operators.sequence import (
+    FIRST_IN_SLICE,
+    LAST_IN_SLICE,
+    SLICE,
+    add_time_slice,
+    previous_in_slice,
+    previous_of_first,
+    previous_values,
+)
 from fleetline.schemas import METRIC_COLUMNS
 
 PING_ORDER = ["event_timestamp", "event_id"]
@@ -36,6 +46,30 @@ def with_metrics_sliced(clean: DataFrame, cfg: FleetConfig = DEFAULT_CONFIG) ->
         prefix="_p_",
         key_may_be_null=False,  # clean pings always carry a vehicle id
     )
+    measured = _measured(lagged.withColumnRenamed("_p__stop_trip", PREV_STOP_TRIP), cfg)
+    return measured.select(*METRIC_COLUMNS, PREV_STOP_TRIP, SLICE)
+
+
+def written_metrics(
+    clean: DataFrame, columns: list[str], keep: Callable[[DataFrame, str], DataFrame], cfg: FleetConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """``columns`` of the metrics and of ``clean``, for callers that write them anyway.
+
+    ``keep`` writes a table under a name and reads it back.  The pings are read and
+    sorted once; only the first ping of each time slice is measured afterwards,
+    from the written ones.
+    """
+    position = ["latitude", "longitude", "event_timestamp"]
+    sliced = add_time_slice(clean, "event_timestamp", cfg.sequence_bucket_secs)
+    within = previous_in_slice(sliced, "vehicle_id", PING_ORDER, position, "_p_")
+    marked = keep(_measured(within, cfg).select(*columns, SLICE, FIRST_IN_SLICE, LAST_IN_SLICE), "metrics_in_slices")
+    first = previous_of_first(marked, "vehicle_id", position, "_p_")
+    first = keep(_measured(first, cfg).select(columns), "metrics_of_first")
+    return marked.where(~F.col(FIRST_IN_SLICE)).select(columns).unionByName(first)
+
+
+def _measured(lagged: DataFrame, cfg: FleetConfig) -> DataFrame:
+    """Distance, gap and speed of each ping from the previous position, given in the ``_p_`` columns."""
     raw_dist = F.when(
         F.col("prev_lat").isNotNull(),
         haversine_km(
@@ -50,7 +84,6 @@ def with_metrics_sliced(clean: DataFrame, cfg: FleetConfig = DEFAULT_CONFIG) ->
         lagged.withColumnRenamed("_p_latitude", "prev_lat")
         .withColumnRenamed("_p_longitude", "prev_lon")
         .withColumnRenamed("_p_event_timestamp", "prev_ts")
-        .withColumnRenamed("_p__stop_trip", PREV_STOP_TRIP)
         .withColumn("raw_dist_km", raw_dist)
         .withColumn(
             "time_to_prev_secs",
@@ -60,7 +93,7 @@ def with_metrics_sliced(clean: DataFrame, cfg: FleetConfig = DEFAULT_CONFIG) ->
             ).cast("long"),
         )
     )
-    out = out.withColumn(
+    return out.withColumn(
         "calc_speed_kmph",
         implied_speed_kmph(F.col("raw_dist_km"), F.col("time_to_prev_secs")),
     ).withColumn(
@@ -69,7 +102,6 @@ def with_metrics_sliced(clean: DataFrame, cfg: FleetConfig = DEFAULT_CONFIG) ->
             F.col("raw_dist_km")
         ),
     )
-    return out.select(*METRIC_COLUMNS, PREV_STOP_TRIP, SLICE)
 
 
 def telemetry_with_metrics(clean: DataFrame, cfg: FleetConfig = DEFAULT_CONFIG) -> DataFrame:

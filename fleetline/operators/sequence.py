@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fleetline.functions.timeparts import epoch_seconds, floor_div
 
 SLICE = "_slice"
+FIRST_IN_SLICE, LAST_IN_SLICE = "_first_in_slice", "_last_in_slice"
 
 
 def add_time_slice(df: DataFrame, ts_col: str, width_secs: int) -> DataFrame:
@@ -79,6 +80,29 @@ def previous_values(
     return out.drop("_carry", "_first_in_slice", *["_lag_" + v for v in values])
 
 
+def previous_in_slice(df: DataFrame, key: str, order: list[str], values: list[str], prefix: str) -> DataFrame:
+    """Add ``prefix + v`` holding ``v`` of the row before in the same key and slice, and mark where slices begin and end.
+
+    Once the result is written, :func:`previous_of_first` completes it without
+    reading all rows again.
+    """
+    in_slice = Window.partitionBy(key, SLICE).orderBy(*order)
+    return df.withColumns(
+        {prefix + v: F.lag(v).over(in_slice) for v in values}
+        | {
+            FIRST_IN_SLICE: F.row_number().over(in_slice) == 1,
+            LAST_IN_SLICE: F.lead(F.lit(True)).over(in_slice).isNull(),
+        }
+    )
+
+
+def previous_of_first(marked: DataFrame, key: str, values: list[str], prefix: str) -> DataFrame:
+    """The first row of every slice, with ``prefix + v`` taken from the last row of the key's slice before."""
+    per_key = Window.partitionBy(key).orderBy(SLICE, F.desc(FIRST_IN_SLICE))
+    edges = marked.where(F.col(FIRST_IN_SLICE) | F.col(LAST_IN_SLICE))
+    return edges.withColumns({prefix + v: F.lag(v).over(per_key) for v in values}).where(FIRST_IN_SLICE)
+
+
 def running_sum(
     df: DataFrame,
     key: str,

@@ -6,7 +6,8 @@ change are recomputed:
 
 * motion is measured anew on the vehicle-days the batch changed, the next day of
   the same vehicle, whose first gap changes too, and all days of the trips these
-  carry; idle episodes, which may span days, for the whole vehicle;
+  carry; idle runs on the same days, from which the episodes of the whole vehicle,
+  which may span days, are put together;
 * all tables of a batch go into one new folder, and a record in the commit log
   names that folder once it is complete.  Readers use the newest one.  A batch
   stopped halfway has changed nothing and can be run again.
@@ -25,6 +26,7 @@ from __future__ import annotations
 
 import uuid
 from functools import reduce
+from math import gcd
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,10 +35,11 @@ from pyspark.sql.utils import AnalysisException
 from fleetline.config import DEFAULT_CONFIG, FleetConfig
 from fleetline.functions.timeparts import date_key
 from fleetline.operators import cleaning
-from fleetline.operators.anomalies import fact_anomaly_events, idle_episodes_detail
+from fleetline.operators.anomalies import episodes_of_runs, fact_anomaly_events, idle_runs
 from fleetline.operators.facts import FACT_INPUTS, fact_daily_vehicle_summary
 from fleetline.operators.joins import bounded_broadcast
-from fleetline.operators.motion import PING_ORDER, with_metrics_sliced
+from fleetline.operators.motion import PING_ORDER, written_metrics
+from fleetline.operators.sequence import add_time_slice
 from fleetline.plans.model import FleetModel
 from fleetline.plans.publish import default_output_root
 from fleetline.schemas import (
@@ -72,6 +75,10 @@ TABLES = {
         " actual_end timestamp_ntz, actual_distance_km double, avg_speed double, max_speed double,"
         " idle_time_mins double, stoppage_count long"
     ),
+    "idle_runs": (
+        "vehicle_id string, start_time timestamp_ntz, end_time timestamp_ntz, idle_pings long, first_ping struct<"
+        "event_timestamp: timestamp_ntz, event_id: string, driver_id: string, trip_id: string, latitude: double, longitude: double>"
+    ),
 }
 
 
@@ -140,22 +147,26 @@ class IncrementalFleet:
     def merge_clean(self, raw_batch: DataFrame, folder: str) -> None:
         """Write the clean pings with the batch merged in, and what that can change.
 
-        Only events on both sides are compared; all other rows are copied as they
-        are.  Events are matched by a hash, so that ids are not shuffled; a chance
-        match merely sends more rows to the comparison.  ``touched`` gets the
-        vehicle, day and trip of the batch's rows and of the stored rows they may
-        replace.
+        Only events that come more than once are compared; all other rows are
+        copied as they are, without a shuffle.  Events are matched by a hash, so that
+        ids are not shuffled; a chance match merely sends more rows to the comparison.
+        ``touched`` gets the vehicle, day and trip of the batch's rows and of the
+        stored rows they may replace.
         """
-        new = cleaning.keep_earliest_per_event(cleaning.valid_pings(raw_batch, self.masters[0], self.cfg))
-        new = self._written(new.select(CLEAN_COLUMNS), f"{folder}/new").withColumn("_code", F.xxhash64("event_id"))
-        current = self.clean().withColumn("_code", F.xxhash64("event_id"))
-        both = current.select("_code").join(new.select("_code"), "_code", "left_semi").distinct()
-        both = bounded_broadcast(self._written(both, f"{folder}/in_both"), self.cfg.broadcast_row_limit)
-        replaced = current.join(both, "_code", "left_semi")
-        best = cleaning.keep_earliest_per_event(replaced.unionByName(new.join(both, "_code", "left_semi")))
-        alone = current.unionByName(new).join(both, "_code", "left_anti")
-        alone.select(CLEAN_COLUMNS).unionByName(best.select(CLEAN_COLUMNS)).write.parquet(f"{folder}/clean")
-        _days_and_trips(new.unionByName(replaced)).write.parquet(f"{folder}/touched")
+        code = F.xxhash64("event_id")
+        new = cleaning.valid_pings(raw_batch, self.masters[0], self.cfg).select(CLEAN_COLUMNS)
+        new = self._written(new, f"{folder}/new").withColumn("_code", code)
+        current = self.clean().withColumn("_code", code)
+        in_both = current.select("_code").join(new.select("_code"), "_code", "left_semi")
+        in_batch = new.groupBy("_code").count().where("count > 1").select("_code")
+        repeated = self._written(in_both.union(in_batch).distinct(), f"{folder}/repeated")
+        repeated = bounded_broadcast(repeated, self.cfg.broadcast_row_limit)
+        replaced = self._written(current.join(repeated, "_code", "left_semi").select(CLEAN_COLUMNS), f"{folder}/replaced")
+        again = new.join(repeated, "_code", "left_semi").select(CLEAN_COLUMNS)
+        best = cleaning.keep_earliest_per_event(replaced.unionByName(again))
+        alone = current.unionByName(new).join(repeated, "_code", "left_anti")
+        alone.select(CLEAN_COLUMNS).unionByName(best).write.parquet(f"{folder}/clean")
+        _days_and_trips(new.select(CLEAN_COLUMNS).unionByName(replaced)).write.parquet(f"{folder}/touched")
 
     def _written(self, df: DataFrame, path: str) -> DataFrame:
         df.write.parquet(path)
@@ -173,8 +184,8 @@ class IncrementalFleet:
         """
         carried = self._written(_days_and_trips(clean), f"{folder}/carried")
         last = self._last_commit()
-        # After batches without facts every vehicle is due.
-        all_due = last and "daily" not in last.tables
+        # After batches that left out a table every vehicle is due.
+        all_due = last and not set(TABLES) <= set(last.tables)
         touched = carried if all_due else self.spark.read.schema(carried.schema).parquet(f"{folder}/touched")
         in_order = Window.partitionBy("vehicle_id").orderBy("date_id")
         days = (
@@ -207,12 +218,18 @@ class IncrementalFleet:
         # The first ping of a due day is measured from the last one of the day before.
         order = PING_ORDER + [c for c in CLEAN_COLUMNS if c not in PING_ORDER]
         last_pings = dated.join(days_before, DAY, "left_semi").groupBy(*DAY).agg(F.max(F.struct(*order)).alias("_last"))
-        pings = dated.join(days, DAY, "left_semi").select(CLEAN_COLUMNS).unionByName(last_pings.select("_last.*"))
+        due = dated.join(days, DAY, "left_semi").select(*CLEAN_COLUMNS, F.lit(True).alias("due"))
+        pings = due.unionByName(last_pings.select("_last.*", F.lit(False).alias("due")))
         m = self._model_for(pings)
-        metrics = with_metrics_sliced(pings, self.cfg).withColumn("date_id", date_key("event_timestamp"))
-        m.metrics_sliced = m.stager.stage(metrics.join(days, DAY, "left_semi").select(FACT_INPUTS), "telemetry_with_metrics")
+        m.metrics_sliced = written_metrics(pings, [*FACT_INPUTS, "due"], m.stager.stage, self.cfg).where("due").drop("due")
+
+        # Slices that end with the day, so that a due day's runs replace its stored ones.
+        by_slice = add_time_slice(m.metrics_sliced, "event_timestamp", gcd(self.cfg.sequence_bucket_secs, 86400))
+        runs = self._read("idle_runs").withColumn("date_id", date_key("start_time")).join(days, DAY, "left_anti")
+        runs = runs.drop("date_id").unionByName(idle_runs(by_slice, self.cfg))
+        runs = self._written(runs, f"{folder}/idle_runs")
         m.idle_detail = m.stager.stage(
-            idle_episodes_detail(clean.join(vehicles, "vehicle_id", "left_semi"), self.cfg), "idle_episodes"
+            episodes_of_runs(runs.join(vehicles, "vehicle_id", "left_semi"), self.cfg), "idle_episodes"
         )
 
         stored, idling = self.anomaly_records(), F.col("anomaly_type") == "EXCESSIVE_IDLING"

@@ -9,6 +9,7 @@ import pytest
 
 from builders import model, ping, sources, ts, vehicle
 from fleetline import jobs
+from fleetline.operators.motion import telemetry_with_metrics, written_metrics
 from fleetline.plans.incremental import IncrementalFleet
 from fleetline.streaming import FleetStream, start_fleet_stream
 
@@ -132,3 +133,33 @@ def test_late_pings_make_only_their_days_and_trips_due(spark, tmp_path):
     assert sorted((r.vehicle_id, r.date_id) for r in due.collect()) == [("A", 20250112), ("A", 20250113), ("B", 20250115)]
     assert inc.daily().where("vehicle_id = 'B' and date_id = 20250114").first().anomaly_count == 1
     same_as_batch(spark, inc, early + late)
+
+
+def test_idling_past_midnight_is_joined_over_batches(spark, tmp_path):
+    """The second batch changes only the second day; the episode began on the first."""
+    idle = [ping(f"N{i}", "A", f"2025-01-26 23:{40 + 4 * i}:00", speed=0.0) for i in range(5)]
+    later = [
+        ping(f"M{i}", "A", f"2025-01-27 00:0{4 * i}:00", speed=0.0, ingested="2025-01-28 00:00:00") for i in range(3)
+    ]
+    inc = fleet(spark, tmp_path)
+    for batch_id, pings in enumerate((idle, later)):
+        inc.apply_batch(batch_id, sources(spark, pings).telemetry)
+    assert [r.duration_secs for r in FleetStream(inc).idle_episodes().collect()] == [28 * 60]
+
+
+def test_written_metrics_equal_the_lazy_ones(spark):
+    """Slices of one, two and three pings; pings are sorted once, so no second pass looks up the last of each slice."""
+    times = ["08:10", "09:00", "09:30", "11:00", "11:20", "11:40"]
+    pings = [ping(f"E{i}", "A", f"2025-01-26 {t}:00", lat=12 + i / 100) for i, t in enumerate(times)]
+    clean = model(spark, pings, vehicles=VEHICLES).clean_telemetry
+    columns = ["event_id", "time_to_prev_secs", "calc_speed_kmph", "dist_to_prev_km"]
+    kept = []
+
+    def keep(df, name):
+        kept.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return df.localCheckpoint()
+
+    assert rows(written_metrics(clean, [*columns, "vehicle_id", "event_timestamp", "latitude", "longitude"], keep).select(columns)) == rows(
+        telemetry_with_metrics(clean).select(columns)
+    )
+    assert "Join" not in kept[0] and "Aggregate" not in kept[0]
