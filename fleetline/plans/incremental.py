@@ -38,7 +38,7 @@ from fleetline.operators import cleaning
 from fleetline.operators.anomalies import episodes_of_runs, fact_anomaly_events, idle_runs
 from fleetline.operators.facts import FACT_INPUTS, fact_daily_vehicle_summary
 from fleetline.operators.joins import bounded_broadcast
-from fleetline.operators.motion import PING_ORDER, written_metrics
+from fleetline.operators.motion import written_metrics
 from fleetline.operators.sequence import add_time_slice
 from fleetline.plans.model import FleetModel
 from fleetline.plans.publish import default_output_root
@@ -178,9 +178,10 @@ class IncrementalFleet:
         return FleetModel(self.spark, FleetSources(raw, v, d, c, t), self.cfg, clean=clean)
 
     def _due(self, clean: DataFrame, folder: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-        """What the batch can change: vehicles, trips, vehicle-days, and the days just before those.
+        """What the batch can change: vehicles, trips and vehicle-days; then these with the days just before them.
 
-        All of it is told from the distinct days and trips of the vehicles.
+        All of it is told from the distinct days and trips of the vehicles.  The last
+        table says of each day whether it is ``due`` and when its last ping was sent.
         """
         carried = self._written(_days_and_trips(clean), f"{folder}/carried")
         last = self._last_commit()
@@ -189,37 +190,38 @@ class IncrementalFleet:
         touched = carried if all_due else self.spark.read.schema(carried.schema).parquet(f"{folder}/touched")
         in_order = Window.partitionBy("vehicle_id").orderBy("date_id")
         days = (
-            carried.select(*DAY, F.lit(False).alias("changed"))
-            .unionByName(touched.select(*DAY, F.lit(True).alias("changed")))
+            carried.select(*DAY, "last_time", F.lit(False).alias("changed"))
+            .unionByName(touched.select(*DAY, F.lit(None).alias("last_time"), F.lit(True).alias("changed")))
             .groupBy(*DAY)
-            .agg(F.max("changed").alias("changed"))
+            .agg(F.max("changed").alias("changed"), F.max("last_time").alias("last_time"))
             .withColumn("changed", F.col("changed") | F.lag("changed", 1, False).over(in_order))
         )
         changed = days.where("changed").select(*DAY)
         trips = carried.join(changed, DAY, "left_semi").select("trip_id").unionByName(touched.select("trip_id"))
         trips = self._written(trips.where(F.col("trip_id").isNotNull()).distinct(), f"{folder}/due_trips")
-        on_trips = carried.join(trips, "trip_id", "left_semi").select(*DAY, F.lit(True).alias("due"))
+        on_trips = carried.join(trips, "trip_id", "left_semi").select(*DAY, "last_time", F.lit(True).alias("due"))
         due = (
-            days.select(*DAY, F.col("changed").alias("due"))
+            days.select(*DAY, "last_time", F.col("changed").alias("due"))
             .unionByName(on_trips)
             .groupBy(*DAY)
-            .agg(F.max("due").alias("due"))
+            .agg(F.max("due").alias("due"), F.max("last_time").alias("last_time"))
             .withColumn("before_due", ~F.col("due") & F.lead("due", 1, False).over(in_order))
         )
         due = self._written(due.where("due or before_due"), f"{folder}/due_days")
-        parts = touched.select("vehicle_id").distinct(), trips, due.where("due").select(*DAY), due.where("before_due").select(*DAY)
+        parts = touched.select("vehicle_id").distinct(), trips, due.where("due").select(*DAY), due.select(*DAY, "due", "last_time")
         return tuple(bounded_broadcast(part, self.cfg.broadcast_row_limit) for part in parts)
 
     def upsert_facts(self, folder: str) -> None:
         """Recompute the daily fact, anomaly records and trip fact the batch can change."""
         clean = self.spark.read.schema(TABLES["clean"]).parquet(f"{folder}/clean")
-        vehicles, trips, days, days_before = self._due(clean, folder)
-        dated = clean.withColumn("date_id", date_key("event_timestamp"))
+        vehicles, trips, days, read_days = self._due(clean, folder)
         # The first ping of a due day is measured from the last one of the day before.
-        order = PING_ORDER + [c for c in CLEAN_COLUMNS if c not in PING_ORDER]
-        last_pings = dated.join(days_before, DAY, "left_semi").groupBy(*DAY).agg(F.max(F.struct(*order)).alias("_last"))
-        due = dated.join(days, DAY, "left_semi").select(*CLEAN_COLUMNS, F.lit(True).alias("due"))
-        pings = due.unionByName(last_pings.select("_last.*", F.lit(False).alias("due")))
+        pings = (
+            clean.withColumn("date_id", date_key("event_timestamp"))
+            .join(read_days, DAY)
+            .where(F.col("due") | (F.col("event_timestamp") == F.col("last_time")))
+            .select(*CLEAN_COLUMNS, "due")
+        )
         m = self._model_for(pings)
         m.metrics_sliced = written_metrics(pings, [*FACT_INPUTS, "due"], m.stager.stage, self.cfg).where("due").drop("due")
 
@@ -280,8 +282,9 @@ class IncrementalFleet:
 
 
 def _days_and_trips(pings: DataFrame) -> DataFrame:
-    """The distinct vehicle, day and trip of the pings."""
-    return pings.select("vehicle_id", date_key("event_timestamp").alias("date_id"), "trip_id").distinct()
+    """The distinct vehicle, day and trip of the pings, with the time of the last ping of each."""
+    per_trip = pings.groupBy("vehicle_id", date_key("event_timestamp").alias("date_id"), "trip_id")
+    return per_trip.agg(F.max("event_timestamp").alias("last_time"))
 
 
 def _unnumbered_records(m: FleetModel) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from builders import model, ping, sources, ts, vehicle
 from fleetline import jobs
 from fleetline.operators.motion import telemetry_with_metrics, written_metrics
+from fleetline.plans import incremental
 from fleetline.plans.incremental import IncrementalFleet
 from fleetline.streaming import FleetStream, start_fleet_stream
 
@@ -135,6 +136,25 @@ def test_late_pings_make_only_their_days_and_trips_due(spark, tmp_path):
     same_as_batch(spark, inc, early + late)
 
 
+def test_due_pings_are_read_in_one_pass(spark, tmp_path, monkeypatch):
+    """The new day is measured from the day before, whose last three pings were sent at the same time."""
+    plans = []
+
+    def noted(pings, *args):
+        plans.append(pings._jdf.queryExecution().optimizedPlan().toString())
+        return written_metrics(pings, *args)
+
+    monkeypatch.setattr(incremental, "written_metrics", noted)
+    last = [ping(f"E{i}", "A", "2025-01-26 23:59:00", lat=12 + i / 100, speed=9.0) for i in (1, 3, 2)]
+    early = [ping("E0", "A", "2025-01-26 10:00:00", speed=9.0), *last]
+    late = [ping("E4", "A", "2025-01-27 00:09:00", lat=12.04, speed=9.0, trip_id="T2")]
+    inc = fleet(spark, tmp_path)
+    for batch_id, pings in enumerate((early, late)):
+        inc.apply_batch(batch_id, sources(spark, pings).telemetry)
+    assert all(plan.count("Relation [") == 2 and "Aggregate" not in plan for plan in plans)  # pings and due days
+    same_as_batch(spark, inc, early + late)
+
+
 def test_idling_past_midnight_is_joined_over_batches(spark, tmp_path):
     """The second batch changes only the second day; the episode began on the first."""
     idle = [ping(f"N{i}", "A", f"2025-01-26 23:{40 + 4 * i}:00", speed=0.0) for i in range(5)]
