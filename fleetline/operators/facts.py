@@ -43,7 +43,7 @@ def trip_motion_stats(metrics: DataFrame) -> DataFrame:
     Unrounded sums are kept (``_dist_sum``) for reports that need them.
     """
     first = F.min(F.struct("event_timestamp", "event_id", "vehicle_id", "driver_id"))
-    return (
+    return _trip_columns(
         metrics.where(F.col("trip_id").isNotNull())
         .groupBy("trip_id")
         .agg(
@@ -57,20 +57,23 @@ def trip_motion_stats(metrics: DataFrame) -> DataFrame:
             F.count_if(is_stopped()).alias("stoppage_count"),
             F.count(F.lit(1)).alias("pings"),
         )
-        .select(
-            "trip_id",
-            F.col("_first.vehicle_id").alias("vehicle_id"),
-            F.col("_first.driver_id").alias("driver_id"),
-            "actual_start",
-            "actual_end",
-            round_half_up(F.col("_dist_sum"), 3).alias("actual_distance_km"),
-            round_half_up(F.col("_avg_speed"), 2).alias("avg_speed"),
-            round_half_up(F.col("_max_speed"), 2).alias("max_speed"),
-            round_half_up(F.col("_idle_secs") / 60.0, 2).alias("idle_time_mins"),
-            F.col("stoppage_count").cast("long").alias("stoppage_count"),
-            "pings",
-            "_dist_sum",
-        )
+    )
+
+
+def _trip_columns(measured: DataFrame) -> DataFrame:
+    return measured.select(
+        "trip_id",
+        F.col("_first.vehicle_id").alias("vehicle_id"),
+        F.col("_first.driver_id").alias("driver_id"),
+        "actual_start",
+        "actual_end",
+        round_half_up(F.col("_dist_sum"), 3).alias("actual_distance_km"),
+        round_half_up(F.col("_avg_speed"), 2).alias("avg_speed"),
+        round_half_up(F.col("_max_speed"), 2).alias("max_speed"),
+        round_half_up(F.col("_idle_secs") / 60.0, 2).alias("idle_time_mins"),
+        F.col("stoppage_count").cast("long").alias("stoppage_count"),
+        "pings",
+        "_dist_sum",
     )
 
 
@@ -89,7 +92,7 @@ def daily_motion_stats(metrics: DataFrame) -> DataFrame:
     distinct trip count is the only distinct aggregate, so Spark plans it
     without expanding the rows.
     """
-    return (
+    return _daily_columns(
         metrics.withColumn("date_id", date_key(F.col("event_timestamp")))
         .groupBy("date_id", "vehicle_id")
         .agg(
@@ -101,16 +104,72 @@ def daily_motion_stats(metrics: DataFrame) -> DataFrame:
             F.count_distinct("trip_id").alias("trip_count"),
             F.count(F.lit(1)).alias("pings"),
         )
-        .select(
-            "date_id",
-            "vehicle_id",
-            round_half_up(F.col("_dist"), 3).alias("total_distance_km"),
-            round_half_up(F.col("_run_secs") / 3600.0, 3).alias("running_hours"),
-            round_half_up(F.col("_idle_secs") / 3600.0, 3).alias("idle_hours"),
-            round_half_up(F.col("_avg"), 2).alias("avg_speed"),
-            round_half_up(F.col("_max"), 2).alias("max_speed"),
-            F.col("trip_count").cast("long").alias("trip_count"),
-            "pings",
+    )
+
+
+def _daily_columns(measured: DataFrame) -> DataFrame:
+    return measured.select(
+        "date_id",
+        "vehicle_id",
+        round_half_up(F.col("_dist"), 3).alias("total_distance_km"),
+        round_half_up(F.col("_run_secs") / 3600.0, 3).alias("running_hours"),
+        round_half_up(F.col("_idle_secs") / 3600.0, 3).alias("idle_hours"),
+        round_half_up(F.col("_avg"), 2).alias("avg_speed"),
+        round_half_up(F.col("_max"), 2).alias("max_speed"),
+        F.col("trip_count").cast("long").alias("trip_count"),
+        "pings",
+    )
+
+
+def day_trip_totals(metrics: DataFrame) -> DataFrame:
+    """Totals per vehicle, day and trip (null included), from which both facts can be put together.
+
+    A day or trip that changes in part is then summed from a few stored rows
+    instead of all its pings.
+    """
+    return metrics.groupBy("vehicle_id", date_key("event_timestamp").alias("date_id"), "trip_id").agg(
+        F.min(F.struct("event_timestamp", "event_id", "vehicle_id", "driver_id")).alias("first_ping"),
+        F.max("event_timestamp").alias("last_time"),
+        F.sum(zero_if_null(F.col("dist_to_prev_km"))).alias("distance_km"),
+        _gap_where(is_running()).alias("running_secs"),
+        _gap_where(is_idle()).alias("idle_secs"),
+        F.sum("speed_kmph").alias("speed_sum"),
+        F.max("speed_kmph").alias("max_speed"),
+        F.count_if(is_stopped()).alias("stops"),
+        F.count(F.lit(1)).alias("pings"),
+    )
+
+
+def trip_stats_of_totals(totals: DataFrame) -> DataFrame:
+    """What :func:`trip_motion_stats` gives, from all :func:`day_trip_totals` of the trips."""
+    return _trip_columns(
+        totals.where(F.col("trip_id").isNotNull())
+        .groupBy("trip_id")
+        .agg(
+            F.min("first_ping").alias("_first"),
+            F.min("first_ping.event_timestamp").alias("actual_start"),
+            F.max("last_time").alias("actual_end"),
+            F.sum("distance_km").alias("_dist_sum"),
+            (F.sum("speed_sum") / F.sum("pings")).alias("_avg_speed"),
+            F.max("max_speed").alias("_max_speed"),
+            F.sum("idle_secs").alias("_idle_secs"),
+            F.sum("stops").alias("stoppage_count"),
+            F.sum("pings").alias("pings"),
+        )
+    )
+
+
+def daily_stats_of_totals(totals: DataFrame) -> DataFrame:
+    """What :func:`daily_motion_stats` gives, from all :func:`day_trip_totals` of the days."""
+    return _daily_columns(
+        totals.groupBy("date_id", "vehicle_id").agg(
+            F.sum("distance_km").alias("_dist"),
+            F.sum("running_secs").alias("_run_secs"),
+            F.sum("idle_secs").alias("_idle_secs"),
+            (F.sum("speed_sum") / F.sum("pings")).alias("_avg"),
+            F.max("max_speed").alias("_max"),
+            F.count("trip_id").alias("trip_count"),
+            F.sum("pings").alias("pings"),
         )
     )
 

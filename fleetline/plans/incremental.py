@@ -4,10 +4,10 @@ Raw pings arrive in batches (contiguous ranges of ``ingested_at``).  Each
 batch is merged into the stored clean pings, and only the results it can
 change are recomputed:
 
-* motion is measured anew on the vehicle-days the batch changed, the next day of
-  the same vehicle, whose first gap changes too, and all days of the trips these
-  carry; idle runs on the same days, from which the episodes of the whole vehicle,
-  which may span days, are put together;
+* motion is measured anew on the vehicle-days the batch changed and the next day of
+  the same vehicle, whose first gap changes too.  Totals per vehicle, day and trip are
+  stored, from which trips that span other days are put together; idle runs likewise
+  give the episodes of the whole vehicle;
 * all tables of a batch go into one new folder, and a record in the commit log
   names that folder once it is complete.  Readers use the newest one.  A batch
   stopped halfway has changed nothing and can be run again.
@@ -36,7 +36,13 @@ from fleetline.config import DEFAULT_CONFIG, FleetConfig
 from fleetline.functions.timeparts import date_key
 from fleetline.operators import cleaning
 from fleetline.operators.anomalies import episodes_of_runs, fact_anomaly_events, idle_runs
-from fleetline.operators.facts import FACT_INPUTS, fact_daily_vehicle_summary
+from fleetline.operators.facts import (
+    FACT_INPUTS,
+    daily_stats_of_totals,
+    day_trip_totals,
+    fact_daily_vehicle_summary,
+    trip_stats_of_totals,
+)
 from fleetline.operators.joins import bounded_broadcast
 from fleetline.operators.motion import written_metrics
 from fleetline.operators.sequence import add_time_slice
@@ -79,6 +85,11 @@ TABLES = {
         "vehicle_id string, start_time timestamp_ntz, end_time timestamp_ntz, idle_pings long, first_ping struct<"
         "event_timestamp: timestamp_ntz, event_id: string, driver_id: string, trip_id: string, latitude: double, longitude: double>"
     ),
+    "day_trips": (
+        "vehicle_id string, date_id int, trip_id string, first_ping struct<event_timestamp: timestamp_ntz,"
+        " event_id: string, vehicle_id: string, driver_id: string>, last_time timestamp_ntz, distance_km double,"
+        " running_secs long, idle_secs long, speed_sum double, max_speed double, stops long, pings long"
+    ),
 }
 
 
@@ -180,35 +191,30 @@ class IncrementalFleet:
     def _due(self, clean: DataFrame, folder: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
         """What the batch can change: vehicles, trips and vehicle-days; then these with the days just before them.
 
-        All of it is told from the distinct days and trips of the vehicles.  The last
-        table says of each day whether it is ``due`` and when its last ping was sent.
+        All of it is told from the stored totals and from what the batch touched.  The
+        last table says of each day whether it is ``due``; of a day that is not, when
+        its last ping was sent.
         """
-        carried = self._written(_days_and_trips(clean), f"{folder}/carried")
-        last = self._last_commit()
-        # After batches that left out a table every vehicle is due.
-        all_due = last and not set(TABLES) <= set(last.tables)
-        touched = carried if all_due else self.spark.read.schema(carried.schema).parquet(f"{folder}/touched")
+        stored, last = self._read("day_trips"), self._last_commit()
+        everything = _days_and_trips(clean)
+        touched = self.spark.read.schema(everything.schema).parquet(f"{folder}/touched")
+        if last and not set(TABLES) <= set(last.tables):
+            # After batches that left out a table every vehicle is due.
+            touched = self._written(touched.unionByName(everything), f"{folder}/all_touched")
         in_order = Window.partitionBy("vehicle_id").orderBy("date_id")
         days = (
-            carried.select(*DAY, "last_time", F.lit(False).alias("changed"))
+            stored.select(*DAY, "last_time", F.lit(False).alias("changed"))
             .unionByName(touched.select(*DAY, F.lit(None).alias("last_time"), F.lit(True).alias("changed")))
             .groupBy(*DAY)
             .agg(F.max("changed").alias("changed"), F.max("last_time").alias("last_time"))
-            .withColumn("changed", F.col("changed") | F.lag("changed", 1, False).over(in_order))
-        )
-        changed = days.where("changed").select(*DAY)
-        trips = carried.join(changed, DAY, "left_semi").select("trip_id").unionByName(touched.select("trip_id"))
-        trips = self._written(trips.where(F.col("trip_id").isNotNull()).distinct(), f"{folder}/due_trips")
-        on_trips = carried.join(trips, "trip_id", "left_semi").select(*DAY, "last_time", F.lit(True).alias("due"))
-        due = (
-            days.select(*DAY, "last_time", F.col("changed").alias("due"))
-            .unionByName(on_trips)
-            .groupBy(*DAY)
-            .agg(F.max("due").alias("due"), F.max("last_time").alias("last_time"))
+            .withColumn("due", F.col("changed") | F.lag("changed", 1, False).over(in_order))
             .withColumn("before_due", ~F.col("due") & F.lead("due", 1, False).over(in_order))
         )
-        due = self._written(due.where("due or before_due"), f"{folder}/due_days")
-        parts = touched.select("vehicle_id").distinct(), trips, due.where("due").select(*DAY), due.select(*DAY, "due", "last_time")
+        due = self._written(days.where("due or before_due").drop("changed"), f"{folder}/due_days")
+        days = due.where("due").select(*DAY)
+        trips = stored.join(days, DAY, "left_semi").select("trip_id").unionByName(touched.select("trip_id"))
+        trips = self._written(trips.where(F.col("trip_id").isNotNull()).distinct(), f"{folder}/due_trips")
+        parts = touched.select("vehicle_id").distinct(), trips, days, due.select(*DAY, "due", "last_time")
         return tuple(bounded_broadcast(part, self.cfg.broadcast_row_limit) for part in parts)
 
     def upsert_facts(self, folder: str) -> None:
@@ -240,6 +246,11 @@ class IncrementalFleet:
         anomalies = kept.select(ANOMALY_COLUMNS).unionByName(_unnumbered_records(m).select(ANOMALY_COLUMNS))
         anomalies = self._written(anomalies, f"{folder}/anomalies")
 
+        totals = self._read("day_trips").join(days, DAY, "left_anti").unionByName(day_trip_totals(m.metrics_sliced))
+        totals = self._written(totals, f"{folder}/day_trips")
+        m.daily_stats = daily_stats_of_totals(totals.join(days, DAY, "left_semi"))
+        m.trip_stats = trip_stats_of_totals(totals.join(trips, "trip_id", "left_semi"))
+
         # An idle episode counts on the day it began, which may be none of the due days.
         motion = [c for c in DAILY_FACT_COLUMNS if c != "anomaly_count"]
         stats = self.daily().join(days, DAY, "left_anti").select(motion).unionByName(m.daily_stats.select(motion))

@@ -136,6 +136,20 @@ def test_late_pings_make_only_their_days_and_trips_due(spark, tmp_path):
     same_as_batch(spark, inc, early + late)
 
 
+def test_trip_is_put_together_from_stored_days(spark, tmp_path):
+    """The late ping adds a third day to a trip; the first two days are not measured again, but still count."""
+    early = [ping(f"A{d}{h}", "A", f"2025-01-{d} {h}:00:00", speed=h / 2, lat=12 + h / 100) for d in (10, 11) for h in (10, 11, 12)]
+    early += [ping("S1", "A", "2025-01-11 12:05:00", speed=0.0, lat=12.12), ping("N1", "A", "2025-01-11 13:00:00", speed=7.0, trip_id=None)]
+    late = [ping("L1", "A", "2025-01-13 09:00:00", speed=31.0, lat=12.5)]
+    inc = fleet(spark, tmp_path)
+    for batch_id, pings in enumerate((early, late)):
+        inc.apply_batch(batch_id, sources(spark, pings).telemetry)
+    due = spark.read.parquet(f"{inc._last_commit().folder}/due_days").where("due")
+    assert [(r.vehicle_id, r.date_id) for r in due.collect()] == [("A", 20250113)]
+    assert inc.trip_fact().count() == 1 and inc.daily().count() == 3
+    same_as_batch(spark, inc, early + late)
+
+
 def test_due_pings_are_read_in_one_pass(spark, tmp_path, monkeypatch):
     """The new day is measured from the day before, whose last three pings were sent at the same time."""
     plans = []
